@@ -43,7 +43,7 @@ def get_ignoring_case(payload: Column | str, key: str) -> Column:
     """
     wanted = key.lower()
     matches = F.map_filter(_col(payload), lambda k, v: (F.lower(k) == F.lit(wanted)) & v.isNotNull())
-    return F.element_at(F.map_values(matches), 1)
+    return F.try_element_at(F.map_values(matches), F.lit(1))
 
 
 def normalize_json(text: Column | str) -> Column:

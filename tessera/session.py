@@ -7,6 +7,8 @@ read from the session; this module never invents a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -46,3 +48,12 @@ def shared_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A deterministic location under the shared folder, so reruns replace it."""
     return "/".join([shared_root(spark), "tessera", *parts])
+
+
+def source_key(source_dir: str) -> str:
+    """Short stable name for an input folder.
+
+    Tables that merge or stream incrementally keep their state per input, so
+    rerunning on the same input is idempotent and other inputs do not mix in.
+    """
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
