@@ -8,22 +8,24 @@ Inputs are message envelopes from two exports:
 * catalog topics ``swords_md``, ``shields_md``, ``potions_md`` (item records,
   republished when a price changes).
 
-A message is ``(topic, partition, offset)``; exported replays are dropped
-first.  Payloads are parsed once to ``map<string,string>``: keys keep their
-case, ``Host`` is looked up in any case, and text that is not a JSON object
-gives NULL (see :mod:`tessera.functions.payloads`).
+A message is ``(topic, partition, offset)`` and exports may repeat it as an
+identical row.  Payloads are parsed on the map side to ``map<string,string>``
+(keys keep their case, ``Host`` is looked up in any case, text that is not a
+JSON object gives NULL); each query then projects the few scalar fields it
+needs, with the message key, and drops repeats with ``distinct()`` -- a hash
+aggregate whose exchange carries those fields only, not the payload bytes.
 
-Dimensions keep their latest record: per player id or per (category, item
-name), the greatest message timestamp, then offset.  Items are identified by
-category and name -- potions reuse shield inventory ids.
+Dimensions keep their latest record (greatest timestamp, then offset) per
+player id or per (category, item name); ``max_by`` is indifferent to repeats.
+Items are identified by category and name: potions reuse shield inventory ids.
 
 Billing follows the reports' definition: players with each guild they joined
 (a player in two guilds bills every purchase to both), attached to every
-purchase whose host is the player.  The row-level table is built with a
-skew-safe left join; the aggregates are computed from per-host purchase
-totals instead, which is the same arithmetic (a player's rows are that
-player's purchases once per join) without sending a heavy player's purchases
-through one join task.
+purchase whose host is the player.  The row-level table uses a skew-safe left
+join.  The aggregates never build those rows: they combine one-row-per-player
+totals (joins per player, spend per player), which is the same arithmetic and
+keeps a player who makes a large share of all purchases from funnelling them
+through a single join task.
 """
 
 from __future__ import annotations
@@ -36,10 +38,9 @@ from pyspark.sql import functions as F
 from tessera.functions.payloads import (get_ignoring_case, normalize_json, override_fields,
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
-from tessera.operators.ranking import extremes
 from tessera.operators.relations import (attach_events, broadcast_if_small, latest_by_key,
                                          union_all)
-from tessera.sources.messages import MESSAGE_KEY, distinct_messages
+from tessera.sources.messages import MESSAGE_KEY
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
 GAME_TOPICS = ("swords", "shields", "potions", "guilds", "players")
@@ -59,6 +60,12 @@ CATALOG_LAYOUT = {
     "potions_md": ("potions", "Potion_Name", ["Inventory_ID", "Potion_Name", "Price"]),
 }
 CATEGORY_TOPIC = {category: topic for topic, (category, _, _) in CATALOG_LAYOUT.items()}
+# Catalog attributes carried into the unified catalog's kind, length and weight columns.
+UNIFIED_ATTRIBUTES = {
+    "swords_md": ("sword_type", "sword_length", "sword_weight"),
+    "shields_md": ("shield_category", None, "shield_weight"),
+    "potions_md": (None, None, None),
+}
 
 
 def _price(text: Column) -> Column:
@@ -70,58 +77,67 @@ def _price(text: Column) -> Column:
 # Events and dimensions
 # --------------------------------------------------------------------------
 
-def events(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their parsed payload.
+def parsed_events(messages: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
+    """Messages with their parsed payload; repeats are still present.
 
     Columns: ``topic, partition, offset, timestamp, raw, payload`` (string map,
     NULL unless the value is a JSON object), ``event_type`` (exact key) and
-    ``host`` (key ``Host`` in any case).
+    ``host`` (key ``Host`` in any case).  The topic filter reaches the scan.
     """
-    raw = F.col("value").cast("string")
-    return (distinct_messages(messages)
-            .select(*MESSAGE_KEY, "timestamp", raw.alias("raw"))
+    df = messages if topics is None else messages.where(F.col("topic").isin(*topics))
+    return (df.select(*MESSAGE_KEY, "timestamp", F.col("value").cast("string").alias("raw"))
             .withColumn("payload", payload_map("raw"))
             .withColumn("event_type", F.col("payload")["event_type"])
             .withColumn("host", get_ignoring_case("payload", "Host")))
 
 
 def valid_events(messages: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
-    """Events whose value is a JSON object, optionally from some topics only."""
-    df = messages if topics is None else messages.where(F.col("topic").isin(*topics))
-    return events(df).where(F.col("payload").isNotNull())
+    """Parsed events whose value is a JSON object (repeats still present)."""
+    return parsed_events(messages, topics).where(F.col("payload").isNotNull())
 
 
-def purchases(messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS,
-              exclude_root: bool = True) -> DataFrame:
-    """Purchase events: non-null ``event_type``, root-page hits left out."""
-    df = valid_events(messages, topics).where(F.col("event_type").isNotNull())
+def _purchase_filter(exclude_root: bool = True) -> Column:
+    cond = F.col("event_type").isNotNull()
     if exclude_root:
-        df = df.where(F.col("event_type") != ROOT_EVENT)
-    return df
+        cond = cond & ~((F.col("topic") == "swords") & (F.col("event_type") == ROOT_EVENT))
+    return cond
+
+
+def purchases(messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS,
+              extra: Sequence[Column | str] = (), exclude_root: bool = True) -> DataFrame:
+    """Distinct purchase messages: ``topic, partition, offset, event_type, host`` and ``extra``.
+
+    A purchase has a non-null ``event_type``; root-page hits on ``swords`` are
+    left out.
+    """
+    return (valid_events(messages, topics).where(_purchase_filter(exclude_root))
+            .select(*MESSAGE_KEY, "event_type", "host", *extra).distinct())
 
 
 def sword_purchases(messages: DataFrame) -> DataFrame:
     """``partition, offset, timestamp, event_type, host`` of sword purchases."""
-    return purchases(messages, ["swords"]).select("partition", "offset", "timestamp",
-                                                   "event_type", "host")
+    return (purchases(messages, ["swords"], extra=["timestamp"])
+            .select("partition", "offset", "timestamp", "event_type", "host"))
 
 
 def default_hits(messages: DataFrame) -> DataFrame:
     """``partition, offset, timestamp, host, user_agent`` of root-page hits."""
     return (valid_events(messages, ["swords"]).where(F.col("event_type") == ROOT_EVENT)
             .select("partition", "offset", "timestamp", "host",
-                    F.col("payload")["User-Agent"].alias("user_agent")))
+                    F.col("payload")["User-Agent"].alias("user_agent"))
+            .distinct())
 
 
 def guild_joins(messages: DataFrame) -> DataFrame:
-    """``partition, offset, timestamp, guild_name, host`` of guild joins.
+    """``partition, offset, timestamp, guild_name, host`` of distinct guild joins.
 
     A leave does not end an earlier membership; it is simply not a join.
     """
     return (valid_events(messages, ["guilds"])
             .where(F.col("event_type").isNotNull() & (F.col("event_type") != LEAVE_EVENT))
             .select("partition", "offset", "timestamp",
-                    F.col("event_type").alias("guild_name"), "host"))
+                    F.col("event_type").alias("guild_name"), "host")
+            .distinct())
 
 
 def players(messages: DataFrame) -> DataFrame:
@@ -161,19 +177,16 @@ def catalog(catalog_messages: DataFrame) -> DataFrame:
     item_weight, price, updated_at, source_offset``.
     """
     def unified(topic: str) -> DataFrame:
-        category, name_key, keys = CATALOG_LAYOUT[topic]
-        rec = catalog_records(catalog_messages, topic)
-        kind = {"swords_md": "sword_type", "shields_md": "shield_category"}.get(topic)
-        length = "sword_length" if topic == "swords_md" else None
-        weight = {"swords_md": "sword_weight", "shields_md": "shield_weight"}.get(topic)
+        category, name_key, _ = CATALOG_LAYOUT[topic]
+        kind, length, weight = UNIFIED_ATTRIBUTES[topic]
 
-        def pick(name):
+        def pick(name: str | None) -> Column:
             return F.col(name) if name else F.lit(None).cast("string")
-        return rec.select(F.lit(category).alias("category"), F.col(name_key.lower()).alias("item_name"),
-                          F.col("inventory_id"), pick(kind).alias("item_kind"),
-                          pick(length).alias("item_length"), pick(weight).alias("item_weight"),
-                          _price(F.col("price")).alias("price"), F.col("timestamp").alias("updated_at"),
-                          F.col("offset").alias("source_offset"))
+        return catalog_records(catalog_messages, topic).select(
+            F.lit(category).alias("category"), F.col(name_key.lower()).alias("item_name"),
+            "inventory_id", pick(kind).alias("item_kind"), pick(length).alias("item_length"),
+            pick(weight).alias("item_weight"), _price(F.col("price")).alias("price"),
+            F.col("timestamp").alias("updated_at"), F.col("offset").alias("source_offset"))
     return union_all(*[unified(t) for t in CATALOG_TOPICS])
 
 
@@ -181,24 +194,29 @@ def catalog(catalog_messages: DataFrame) -> DataFrame:
 # Pricing and billing
 # --------------------------------------------------------------------------
 
-def priced(messages: DataFrame, catalog_messages: DataFrame, category: str) -> DataFrame:
-    """``host, item_name, price`` for one category's purchases, one row per purchase.
+def priced_purchases(messages: DataFrame, catalog_messages: DataFrame,
+                     topics: Sequence[str] = PURCHASE_TOPICS) -> DataFrame:
+    """``host, item_name, price`` per purchase, matched within its own category.
 
-    An item is matched by exact name against the category's latest catalog
-    record; unknown items keep their row with NULL name and price.
+    One scan of the purchase topics and one broadcast join against the
+    current catalog (checked small first) on ``(category, exact name)``;
+    unknown items keep their row with NULL name and price.
     """
-    topic = CATEGORY_TOPIC[category]
-    name_key = CATALOG_LAYOUT[topic][1].lower()
-    items = catalog_records(catalog_messages, topic).select(
-        F.col(name_key).alias("item_name"), _price(F.col("price")).alias("price"))
-    bought = purchases(messages, [category], exclude_root=(category == "swords"))
-    return (bought.join(broadcast_if_small(items), F.col("event_type") == F.col("item_name"), "left")
-            .select("host", "item_name", "price"))
+    items = (catalog(catalog_messages).where(F.col("category").isin(*topics))
+             .select(F.col("category").alias("_category"), "item_name", "price"))
+    bought = purchases(messages, topics)
+    on = (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("item_name"))
+    return bought.join(broadcast_if_small(items), on, "left").select("host", "item_name", "price")
+
+
+def priced(messages: DataFrame, catalog_messages: DataFrame, category: str) -> DataFrame:
+    """One category's ledger: ``host, item_name, price`` per purchase."""
+    return priced_purchases(messages, catalog_messages, [category])
 
 
 def all_prices(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """Bag union of the three category ledgers."""
-    return union_all(*[priced(messages, catalog_messages, c) for c in PURCHASE_TOPICS])
+    """Every priced purchase across the three categories; repeats of an item all kept."""
+    return priced_purchases(messages, catalog_messages, PURCHASE_TOPICS)
 
 
 def players_full(messages: DataFrame) -> DataFrame:
@@ -217,66 +235,101 @@ def billings(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
 
 
 def spend_per_host(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """``host, spend, priced, bought``: sum and count of non-null prices, all purchases.
+    """``_spender, spend, priced, bought``: sum and count of prices, and all purchases.
 
-    A map-side partial aggregate: a host with a large share of purchases sends
-    one row per task through the shuffle.
+    A partial aggregate: a host with a large share of purchases sends one row
+    per map task through the shuffle.
     """
-    return (all_prices(messages, catalog_messages).groupBy("host")
+    return (all_prices(messages, catalog_messages).groupBy(F.col("host").alias("_spender"))
             .agg(F.sum("price").cast("bigint").alias("spend"),
                  F.count("price").alias("priced"),
                  F.count(F.lit(1)).alias("bought")))
 
 
-def _billed(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """Players-with-guild rows carrying their player's purchase totals."""
-    return players_full(messages).join(spend_per_host(messages, catalog_messages),
-                                       F.col("player_id") == F.col("host"), "left")
+def joins_per_host(messages: DataFrame) -> DataFrame:
+    """``_member, joins``: number of guild joins per host (partial aggregate)."""
+    return guild_joins(messages).groupBy(F.col("host").alias("_member")).agg(
+        F.count(F.lit(1)).alias("joins"))
+
+
+def player_totals(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
+    """One row per player: keys, ``joins``, ``spend``, ``priced`` and ``bought``.
+
+    Every join here has one row per key on each side, so no key can skew it.
+    """
+    return (players(messages).select(*PLAYER_KEYS)
+            .join(joins_per_host(messages), F.col("player_id") == F.col("_member"), "left")
+            .join(spend_per_host(messages, catalog_messages),
+                  F.col("player_id") == F.col("_spender"), "left")
+            .select(*PLAYER_KEYS, F.coalesce("joins", F.lit(0)).alias("joins"), "spend",
+                    F.coalesce("priced", F.lit(0)).alias("priced"),
+                    F.coalesce("bought", F.lit(0)).alias("bought")))
+
+
+def _billed_spend() -> Column:
+    """A player's billed total: spend once per guild join (once without joins)."""
+    return F.when(F.col("priced") > 0,
+                  F.col("spend") * F.greatest(F.col("joins"), F.lit(1))).cast("bigint")
 
 
 def bill_by_player(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``player_id, player_name, player_location, total_bill`` over billing rows."""
-    return (_billed(messages, catalog_messages).groupBy(*PLAYER_KEYS)
-            .agg(F.sum(F.when(F.col("priced") > 0, F.col("spend"))).cast("bigint")
-                 .alias("total_bill")))
+    return player_totals(messages, catalog_messages).select(
+        *PLAYER_KEYS, _billed_spend().alias("total_bill"))
 
 
 def avg_purchase_by_player(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """``player_id, player_name, player_location, average_purchase_cost`` (2 places, half up)."""
-    per_player = (_billed(messages, catalog_messages).groupBy(*PLAYER_KEYS)
-                  .agg(F.sum("spend").alias("_s"), F.sum("priced").alias("_n")))
-    return per_player.select(*PLAYER_KEYS, mean_half_up(F.col("_s"), F.col("_n"), 2)
-                             .alias("average_purchase_cost"))
+    """``player_id, player_name, player_location, average_purchase_cost`` (2 places, half up).
+
+    Repeating a player's purchases once per join leaves the mean unchanged.
+    """
+    return player_totals(messages, catalog_messages).select(
+        *PLAYER_KEYS, mean_half_up(F.col("spend"), F.col("priced"), 2).alias("average_purchase_cost"))
 
 
 def bill_by_guild(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``guild_name, total_bill``; players without joins form the NULL guild."""
-    return (_billed(messages, catalog_messages).groupBy("guild_name")
+    totals = player_totals(messages, catalog_messages)
+    members = (guild_joins(messages).select(F.col("host").alias("_guild_member"), "guild_name")
+               .join(totals.where(F.col("joins") > 0),
+                     F.col("_guild_member") == F.col("player_id"), "inner")
+               .select("guild_name", "spend", "priced"))
+    loners = totals.where(F.col("joins") == 0).select(
+        F.lit(None).cast("string").alias("guild_name"), "spend", "priced")
+    return (members.unionByName(loners).groupBy("guild_name")
             .agg(F.sum(F.when(F.col("priced") > 0, F.col("spend"))).cast("bigint")
                  .alias("total_bill")))
 
 
 def billing_row_count(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``all_events``: number of billing rows, without building them."""
-    rows = F.greatest(F.coalesce(F.col("bought"), F.lit(0)), F.lit(1))
-    return _billed(messages, catalog_messages).agg(F.sum(rows).cast("bigint").alias("all_events"))
+    rows = F.greatest(F.col("joins"), F.lit(1)) * F.greatest(F.col("bought"), F.lit(1))
+    return player_totals(messages, catalog_messages).agg(
+        F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("all_events"))
 
 
 def spend_extremes(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """``extreme, player keys, total_bill`` for every top and bottom spender, ties included."""
+    """``extreme, player keys, total_bill`` for every top and bottom spender, ties included.
+
+    One pass finds both bounds; a broadcast one-row join then keeps the
+    players on either bound, and a player on both appears under both.
+    """
     bills = bill_by_player(messages, catalog_messages).where(F.col("total_bill").isNotNull())
-    cols = [*PLAYER_KEYS, "total_bill"]
-    high = extremes(bills, "total_bill", highest=True).select(F.lit("highest").alias("extreme"), *cols)
-    low = extremes(bills, "total_bill", highest=False).select(F.lit("lowest").alias("extreme"), *cols)
-    return high.unionByName(low)
+    bounds = bills.agg(F.max("total_bill").alias("_hi"), F.min("total_bill").alias("_lo"))
+    on_bound = (F.col("total_bill") == F.col("_hi")) | (F.col("total_bill") == F.col("_lo"))
+    labels = F.filter(F.array(F.when(F.col("total_bill") == F.col("_hi"), F.lit("highest")),
+                              F.when(F.col("total_bill") == F.col("_lo"), F.lit("lowest"))),
+                      lambda e: e.isNotNull())
+    return (bills.join(F.broadcast(bounds), on_bound, "inner")
+            .select(F.explode(labels).alias("extreme"), *PLAYER_KEYS, "total_bill"))
 
 
 def guild_spend_gap(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``guild_name, total_bill, pct_over_lowest`` for guilds with spend."""
     bills = bill_by_guild(messages, catalog_messages).where(
         F.col("guild_name").isNotNull() & F.col("total_bill").isNotNull())
-    lowest = bills.agg(F.min("total_bill").alias("_lowest"), F.lit(1).alias("_one"))
-    return (bills.withColumn("_one", F.lit(1)).join(F.broadcast(lowest), "_one")
+    lowest = bills.agg(F.min("total_bill").alias("_lowest"))
+    return (bills.join(F.broadcast(lowest), F.col("_lowest").isNotNull(), "inner")
             .select("guild_name", "total_bill",
                     F.when(F.col("_lowest") != 0,
                            percent(F.col("total_bill") - F.col("_lowest"), F.col("_lowest")))
@@ -284,19 +337,17 @@ def guild_spend_gap(messages: DataFrame, catalog_messages: DataFrame) -> DataFra
 
 
 def latest_guild(messages: DataFrame) -> DataFrame:
-    """``host, guild_name``: each player's most recent join (ties to the greater name)."""
-    joins = guild_joins(messages)
-    return (joins.groupBy("host")
+    """``_member, guild_name``: each player's most recent join (ties to the greater name)."""
+    return (guild_joins(messages).groupBy(F.col("host").alias("_member"))
             .agg(F.max_by("guild_name", F.struct("timestamp", "guild_name")).alias("guild_name")))
 
 
 def bill_by_player_latest_guild(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``player_id, guild_name, total_bill``: each purchase billed once, latest guild only."""
-    guild = latest_guild(messages).withColumnRenamed("host", "_guild_host")
-    spend = spend_per_host(messages, catalog_messages)
     return (players(messages).select("player_id")
-            .join(guild, F.col("player_id") == F.col("_guild_host"), "left")
-            .join(spend, F.col("player_id") == F.col("host"), "left")
+            .join(latest_guild(messages), F.col("player_id") == F.col("_member"), "left")
+            .join(spend_per_host(messages, catalog_messages),
+                  F.col("player_id") == F.col("_spender"), "left")
             .select("player_id", "guild_name",
                     F.when(F.col("priced") > 0, F.col("spend")).cast("bigint").alias("total_bill")))
 
@@ -310,9 +361,8 @@ def item_details(messages: DataFrame, catalog_messages: DataFrame, category: str
     topic = CATEGORY_TOPIC[category]
     name_key = CATALOG_LAYOUT[topic][1].lower()
     keys = [k.lower() for k in CATALOG_LAYOUT[topic][2]]
-    items = catalog_records(catalog_messages, topic)
-    bought = purchases(messages, [category], exclude_root=(category == "swords")).select(
-        "host", F.col("event_type").alias("_bought"))
+    items = catalog_records(catalog_messages, topic).drop("offset")
+    bought = purchases(messages, [category]).select("host", F.col("event_type").alias("_bought"))
     return (bought.join(broadcast_if_small(items), F.col("_bought") == F.col(name_key), "left")
             .select("host", *keys, "timestamp"))
 
@@ -335,7 +385,11 @@ def popularity_extreme(messages: DataFrame, catalog_messages: DataFrame, categor
 
 
 def item_popularity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """``category, item_name, purchases, rank`` for every catalog item, unsold ones included."""
+    """``category, item_name, purchases, rank`` for every catalog item, unsold ones included.
+
+    Purchases are counted per (topic, name) before the join, so the join and
+    the per-category rank see one row per item.
+    """
     counts = (purchases(messages, PURCHASE_TOPICS, exclude_root=False)
               .groupBy(F.col("topic").alias("_topic"), F.col("event_type").alias("_name"))
               .agg(F.count(F.lit(1)).alias("_n")))
@@ -348,9 +402,11 @@ def item_popularity(messages: DataFrame, catalog_messages: DataFrame) -> DataFra
 
 
 def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``players_estimate``: HyperLogLog++ estimate of distinct buying hosts."""
-    hosts = valid_events(messages, PURCHASE_TOPICS).where(
-        F.col("event_type").isNotNull() & (F.col("event_type") != ROOT_EVENT)).select("host")
+    """``players_estimate``: HyperLogLog++ estimate of distinct buying hosts.
+
+    Repeats do not change a distinct count, so no de-duplication pass is needed.
+    """
+    hosts = valid_events(messages, PURCHASE_TOPICS).where(_purchase_filter()).select("host")
     return approx_distinct_count(hosts, "host", name="players_estimate", rsd=rsd)
 
 
@@ -358,26 +414,29 @@ def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame
 # Message hygiene
 # --------------------------------------------------------------------------
 
+def distinct_envelopes(messages: DataFrame) -> DataFrame:
+    """One row per message: ``topic, partition, offset, timestamp, value``."""
+    return messages.select(*MESSAGE_KEY, "timestamp", "value").distinct()
+
+
 def topic_counts(messages: DataFrame, expected: Sequence[str] = ALL_TOPICS) -> DataFrame:
     """``topic, messages, empty`` for the expected topics plus any other present."""
     spark = messages.sparkSession
-    present = distinct_messages(messages.select(*MESSAGE_KEY)).groupBy("topic").agg(
+    present = messages.select(*MESSAGE_KEY).distinct().groupBy("topic").agg(
         F.count(F.lit(1)).alias("_n"))
     wanted = spark.createDataFrame([(t,) for t in expected], "topic string")
-    counted = wanted.join(present, "topic", "full")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return counted.select("topic", n.alias("messages"), (n == 0).alias("empty"))
+    return wanted.join(present, "topic", "full").select("topic", n.alias("messages"),
+                                                       (n == 0).alias("empty"))
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """``topic, partition, offset, timestamp, reason, raw`` for unparseable messages."""
     raw = F.col("value").cast("string")
-    df = distinct_messages(messages).select(*MESSAGE_KEY, "timestamp", raw.alias("raw"),
-                                            F.col("value").isNull().alias("_null"))
-    good = F.is_valid_utf8(F.col("raw")) & payload_map(F.col("raw")).isNotNull()
-    reason = F.when(F.col("_null"), F.lit("null_value")).when(~good, F.lit("malformed"))
-    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(*MESSAGE_KEY, "timestamp", "reason", "raw"))
+    good = F.is_valid_utf8(raw) & payload_map(raw).isNotNull()
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(~good, F.lit("malformed"))
+    return (messages.select(*MESSAGE_KEY, "timestamp", reason.alias("reason"), raw.alias("raw"))
+            .where(F.col("reason").isNotNull()).distinct())
 
 
 def raw_archive(messages: DataFrame, keep_time: bool = False) -> DataFrame:
@@ -389,12 +448,13 @@ def raw_archive(messages: DataFrame, keep_time: bool = False) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     extra = [F.col("timestamp").alias("message_time")] if keep_time else []
-    return (distinct_messages(messages)
+    return (distinct_envelopes(messages)
             .select(*MESSAGE_KEY, raw.alias("raw"), utc_text("timestamp").alias("timestamp"),
                     normalize_json(raw).alias("munged"), *extra))
 
 
 def mask_payloads(messages: DataFrame, values: Mapping[str, str] = DEFAULT_MASK) -> DataFrame:
     """``topic, partition, offset, payload`` with chosen keys set or added."""
-    df = valid_events(messages)
-    return df.select(*MESSAGE_KEY, override_fields(F.col("raw"), values).alias("payload"))
+    return (valid_events(messages)
+            .select(*MESSAGE_KEY, override_fields(F.col("raw"), values).alias("payload"))
+            .distinct())

@@ -27,8 +27,13 @@ PURCHASE_COLUMNS = ["topic", "partition", "offset", "timestamp", "event_type", "
 
 
 def purchase_events(stream: DataFrame) -> DataFrame:
-    """Typed purchases from an envelope stream (or batch): one row per message."""
-    df = game.purchases(stream, game.PURCHASE_TOPICS, exclude_root=True)
+    """Typed purchases from an envelope stream (or batch); repeats still present.
+
+    A purchase has a non-null ``event_type`` other than the root-page hit.
+    """
+    event_type = F.col("event_type")
+    df = game.valid_events(stream, game.PURCHASE_TOPICS).where(
+        event_type.isNotNull() & (event_type != game.ROOT_EVENT))
     return df.select("topic", "partition", "offset", "timestamp", "event_type", "host",
                      F.col("payload")["User-Agent"].alias("user_agent"),
                      F.col("payload")["Accept"].alias("accept"))

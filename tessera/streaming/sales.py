@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans import game
+from tessera.streaming.landing import purchase_events
 from tessera.sources.messages import MESSAGE_KEY
 
 
 def item_sales(stream: DataFrame) -> DataFrame:
     """``topic, event_type, purchases`` over distinct purchase messages."""
-    bought = game.purchases(stream, game.PURCHASE_TOPICS, exclude_root=True)
+    bought = purchase_events(stream)
     return (bought.select(*MESSAGE_KEY, "event_type").dropDuplicates(MESSAGE_KEY)
             .groupBy("topic", "event_type").agg(F.count(F.lit(1)).alias("purchases")))
 
