@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import json
+from collections.abc import Iterable
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,59 +45,72 @@ def flatten(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     return df.select(*columns)
 
 
-# JSON kinds reported for a key path, from the variant type of its value.
-def _kind(value: Column) -> Column:
-    schema = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(F.is_variant_null(value), F.lit("null"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .otherwise(F.lit("number")))
+# JSON kinds in sorted order; a path's kinds travel as a bit mask over this list.
+JSON_KINDS = ["array", "boolean", "null", "number", "object", "string"]
+_KIND_BIT = {kind: 1 << i for i, kind in enumerate(JSON_KINDS)}
+
+
+def _json_kind(value: object) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, (int, float)):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "array" if isinstance(value, list) else "object"
+
 
+def _key_paths(text: str | None) -> list[dict[str, object]] | None:
+    """Each key path of one JSON object with a mask of its kinds; None for non-objects."""
+    if text is None:
+        return None
+    try:
+        root = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(root, dict):
+        return None
+    masks: dict[str, int] = {}
+    stack: list[tuple[object, str]] = [(root, "")]
+    while stack:
+        value, path = stack.pop()
+        if isinstance(value, dict):
+            for key, child in value.items():
+                child_path = f"{path}.{key}" if path else key
+                masks[child_path] = masks.get(child_path, 0) | _KIND_BIT[_json_kind(child)]
+                stack.append((child, child_path))
+        elif isinstance(value, list):
+            stack.extend((child, f"{path}[]") for child in value)
+    return [{"path": p, "kinds": m} for p, m in masks.items()]
 
-def json_key_paths(df: DataFrame, text: str, id_cols: Sequence[str]) -> DataFrame:
-    """Every key path in a set of JSON objects, with its kinds and payload count.
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
+                                        T.StructField("kinds", T.IntegerType())])))
+def key_paths(texts: pd.Series) -> pd.Series:
+    """Arrow-batched: each JSON object's key paths, once each, with a kinds mask."""
+    return texts.map(_key_paths)
+
+
+def json_key_paths(df: DataFrame, text: str) -> DataFrame:
+    """Every key path in a set of JSON objects, with its kinds and record count.
 
     Paths join keys with ``.``; stepping into array elements appends ``[]`` to
-    the array's key.  Output: ``path``, ``kinds`` (sorted distinct kinds of the
-    values found there) and ``payloads`` (number of records containing the
-    path).  Records that are not JSON objects are skipped.
-
-    The walk goes one nesting level per step, entirely in the JVM: objects are
-    exploded as ``map<string,variant>`` and arrays as ``array<variant>``.  The
-    loop stops at the first level holding no containers; each step's test is a
-    ``take(1)`` that stops at the first container it meets, so only the last,
-    empty level is scanned in full before the final aggregation.
+    the array's key.  Output: ``path``, ``kinds`` (sorted distinct JSON kinds
+    of the values found there) and ``payloads`` (records containing the path).
+    Text that is not a JSON object is skipped.
+
+    Nesting depth is unbounded, which no single built-in expression walks, so
+    one Arrow-batched helper lists each record's key paths in a single pass,
+    each path once with a bit mask of the kinds seen under it.  The rest is a
+    hash aggregate (``count`` and ``bit_or``), partial on the map side, so a
+    path present in every record costs one row per task in the shuffle.
     """
-    ids = [F.col(c) for c in id_cols]
-    parsed = df.select(*ids, F.try_parse_json(F.col(text)).alias("v"))
-    frontier = (parsed.where(_kind(F.col("v")) == "object")
-                .select(*id_cols, F.lit("").alias("path"), F.lit("object").alias("kind"), "v"))
-    levels: list[DataFrame] = []
-    while True:
-        from_objects = (frontier.where(F.col("kind") == "object")
-                        .select(*id_cols, "path", F.explode(
-                            F.variant_get(F.col("v"), "$", "map<string,variant>")).alias("key", "child"))
-                        .select(*id_cols,
-                                F.when(F.col("path") == "", F.col("key"))
-                                .otherwise(F.concat_ws(".", F.col("path"), F.col("key"))).alias("path"),
-                                F.lit(True).alias("is_key"), F.col("child").alias("v")))
-        from_arrays = (frontier.where(F.col("kind") == "array")
-                       .select(*id_cols, F.concat(F.col("path"), F.lit("[]")).alias("path"),
-                               F.lit(False).alias("is_key"),
-                               F.explode(F.variant_get(F.col("v"), "$", "array<variant>")).alias("v")))
-        children = from_objects.unionByName(from_arrays).withColumn("kind", _kind(F.col("v")))
-        levels.append(children.where(F.col("is_key")).select(*id_cols, "path", "kind"))
-        frontier = children.where(F.col("kind").isin("object", "array"))
-        if frontier.isEmpty():
-            break
-    found = reduce(DataFrame.unionByName, levels)
-    # Distinct (path, kind, record) first: a path repeated inside arrays then
-    # costs one row per record, and the per-path aggregate below is partial.
-    per_record = found.distinct()
-    payload_id = F.struct(*[F.col(c) for c in id_cols])
-    return (per_record.groupBy("path")
-            .agg(F.array_sort(F.collect_set("kind")).alias("kinds"),
-                 F.count_distinct(payload_id).alias("payloads")))
+    rows = df.select(F.explode(key_paths(F.col(text))).alias("p")).select("p.path", "p.kinds")
+    summary = rows.groupBy("path").agg(F.count(F.lit(1)).alias("payloads"),
+                                       F.bit_or("kinds").alias("_mask"))
+    flagged = F.array(*[F.when(F.col("_mask").bitwiseAND(bit) != 0, F.lit(kind))
+                        for kind, bit in _KIND_BIT.items()])
+    kinds = F.filter(flagged, lambda k: k.isNotNull())
+    return summary.select("path", kinds.alias("kinds"), "payloads")

@@ -210,8 +210,7 @@ def attempts_for(messages: DataFrame, name: str = DEFAULT_EXAM) -> DataFrame:
 
 def payload_structure(messages: DataFrame) -> DataFrame:
     """``path, kinds, payloads`` for every key path found in any attempt payload."""
-    df = messages.select(*MESSAGE_KEY, as_text("value").alias("raw"))
-    return json_key_paths(df, "raw", MESSAGE_KEY)
+    return json_key_paths(messages.select(as_text("value").alias("raw")), "raw")
 
 
 def read_json_records(spark, path: str) -> DataFrame:
