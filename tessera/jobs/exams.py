@@ -157,7 +157,7 @@ EXAMS_ATTEMPTS_FOR_SQL = ATTEMPTS_CTE + (
 
 def exams_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fully flattened table of all attempts."""
-    return plan.flat_attempts(plan.distinct_attempts(load(spark, source_dir)))
+    return plan.flat_distinct_attempts(load(spark, source_dir))
 
 
 EXAMS_FLAT_SQL = ATTEMPTS_CTE + f"SELECT {FLAT_SELECT} FROM distinct_attempts"

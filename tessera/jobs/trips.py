@@ -287,3 +287,28 @@ def trips_weekend_by_rider_type(spark: SparkSession, source_dir: str) -> DataFra
 
 TRIPS_WEEKEND_BY_RIDER_TYPE_SQL = (TRIPS_CTE + "SELECT subscriber_type, CAST(count(*) AS BIGINT) AS trip_freq "
                                    "FROM t WHERE dow IN (1, 7) GROUP BY 1")
+
+
+def trips_by_landmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per city of the start station, busiest first."""
+    return plan.trips_by_landmark(load(spark, source_dir),
+                                  read_table(spark, source_dir, "bike_stations"))
+
+
+TRIPS_BY_LANDMARK_SQL = (
+    TRIPS_CTE + "SELECT s.landmark, CAST(count(*) AS BIGINT) AS trips FROM t "
+    "LEFT JOIN bike_stations s ON t.start_station_id = s.station_id "
+    "GROUP BY 1 ORDER BY trips DESC, landmark NULLS LAST")
+
+
+def station_name_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exported start-station names that differ from the stations' current names."""
+    return plan.station_name_drift(load(spark, source_dir),
+                                   read_table(spark, source_dir, "bike_stations"))
+
+
+STATION_NAME_DRIFT_SQL = (
+    TRIPS_CTE + "SELECT t.start_station_id AS station_id, s.name AS current_name, "
+    "t.start_station_name AS trip_name, CAST(count(*) AS BIGINT) AS trips FROM t "
+    "LEFT JOIN bike_stations s ON t.start_station_id = s.station_id "
+    "WHERE s.name IS DISTINCT FROM t.start_station_name GROUP BY 1, 2, 3 ORDER BY 1, 3")

@@ -118,14 +118,28 @@ def attempts(messages: DataFrame) -> DataFrame:
                     "raw", F.col("attempt").alias("a")))
 
 
-def distinct_attempts(messages: DataFrame) -> DataFrame:
-    """Valid attempts with resends removed: one row per ``user_exam_id``.
-
-    An attempt without an id is kept once per distinct payload text.  The
-    exchange hashes the id, so a popular exam does not concentrate rows.
+def distinct_attempts(messages: DataFrame, *fields: Column) -> DataFrame:
+    """Valid attempts with resends removed, as the given ``fields`` (default: ``a``).
+
+    A resend repeats the payload under the same ``user_exam_id``, so the
+    selected fields plus a key -- the id, or a digest of the payload for an
+    attempt without one -- are ``distinct()``: a hash aggregate over just
+    those columns.  The exchange hashes the key, so a popular exam does not
+    concentrate rows.
     """
-    df = attempts(messages).withColumn("_dedupe", F.coalesce(F.col("a.user_exam_id"), F.col("raw")))
-    return df.dropDuplicates(["_dedupe"]).drop("_dedupe")
+    fields = fields or (F.col("a"),)
+    return attempts(messages).select(_attempt_key(), *fields).distinct().drop("_attempt_key")
+
+
+def _attempt_key() -> Column:
+    return F.coalesce(F.col("a.user_exam_id"), F.sha2(F.col("raw"), 256)).alias("_attempt_key")
+
+
+def flat_distinct_attempts(messages: DataFrame) -> DataFrame:
+    """The flat table with resends removed; flattened before the de-duplication
+    so that only the 17 scalar columns travel through the exchange."""
+    keyed = attempts(messages).select(_attempt_key(), "a.*")
+    return flatten(keyed, exclude=NESTED_ONLY).distinct().drop("_attempt_key")
 
 
 def nested_attempts(attempt_rows: DataFrame) -> DataFrame:
@@ -140,7 +154,8 @@ def flat_attempts(attempt_rows: DataFrame) -> DataFrame:
 
 def questions_preview(messages: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` attempts with the smallest ``user_exam_id`` and their question ids."""
-    df = distinct_attempts(messages).select(
+    df = distinct_attempts(
+        messages,
         F.col("a.user_exam_id").alias("user_exam_id"), F.col("a.base_exam_id").alias("base_exam_id"),
         F.col("a.exam_name").alias("exam_name"), F.col("a.started_at").alias("started_at"),
         F.transform(F.col("a.sequences.questions"), lambda q: q["id"]).alias("question_ids"))
@@ -150,7 +165,8 @@ def questions_preview(messages: DataFrame, n: int = 15) -> DataFrame:
 def counts_preview(messages: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` attempts with the smallest ``user_exam_id`` and their answer counts."""
     questions = F.col("a.sequences.questions")
-    df = distinct_attempts(messages).select(
+    df = distinct_attempts(
+        messages,
         F.col("a.user_exam_id").alias("user_exam_id"), F.col("a.base_exam_id").alias("base_exam_id"),
         F.col("a.exam_name").alias("exam_name"), F.col("a.max_attempts").alias("max_attempts"),
         F.when(questions.isNotNull(), F.size(questions)).cast("int").alias("question_count"),
@@ -160,7 +176,8 @@ def counts_preview(messages: DataFrame, n: int = 15) -> DataFrame:
 
 def scores(messages: DataFrame) -> DataFrame:
     """Score breakdown of every attempt: id, name, attempt number and the seven counts."""
-    return distinct_attempts(messages).select(
+    return distinct_attempts(
+        messages,
         F.col("a.user_exam_id").alias("user_exam_id"), F.col("a.exam_name").alias("exam_name"),
         F.col("a.sequences.attempt").alias("attempt"),
         *[F.col(f"a.sequences.counts.{c}").alias(c) for c in COUNT_FIELDS])
@@ -187,7 +204,7 @@ def distinct_pairs(messages: DataFrame) -> DataFrame:
 
 def attempts_per_exam(messages: DataFrame) -> DataFrame:
     """``exam_name, total_count``; attempts without a name form a NULL row counting 0."""
-    df = distinct_attempts(messages).select(F.col("a.exam_name").alias("exam_name"))
+    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"))
     return df.groupBy("exam_name").agg(F.count("exam_name").alias("total_count"))
 
 
@@ -204,7 +221,7 @@ def least_taken(messages: DataFrame) -> DataFrame:
 
 def attempts_for(messages: DataFrame, name: str = DEFAULT_EXAM) -> DataFrame:
     """``total_count``: attempts at one exam (0 when none)."""
-    df = distinct_attempts(messages).select(F.col("a.exam_name").alias("exam_name"))
+    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"))
     return count_rows(df, F.col("exam_name") == name, name="total_count")
 
 

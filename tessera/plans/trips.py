@@ -25,6 +25,7 @@ from tessera.functions.temporal import (AFTERNOON, MORNING, day_name, day_number
 from tessera.operators.metrics import (approx_distinct_count, count_rows, distinct_count,
                                        frequency, percent, time_span)
 from tessera.operators.ranking import order_by, top_k
+from tessera.operators.relations import broadcast_if_small
 
 ROUTE = ["start_station_name", "end_station_name"]
 DEFAULT_STATION = "Harborgate Transit Hall"
@@ -32,17 +33,26 @@ DEFAULT_STATION = "Harborgate Transit Hall"
 
 def distinct_trips(trips: DataFrame, cols: Sequence[str], where: Column | None = None
                    ) -> DataFrame:
-    """One row per trip_id with the given columns, optionally filtered first."""
+    """One row per trip_id with the given columns, optionally filtered first.
+
+    Copies of a trip are identical rows, so ``distinct()`` over the projected
+    columns equals de-duplication on ``trip_id``; it plans as a hash
+    aggregate on those columns (partial first, then one exchange hashed on
+    values that include the unique ``trip_id``).
+    """
     needed = ["trip_id", *[c for c in cols if c != "trip_id"]]
     df = trips.select(*needed)
     if where is not None:
         df = df.where(where)
-    return df.dropDuplicates(["trip_id"])
+    return df.distinct()
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """The trips table: one row per trip_id, every column and value as exported."""
-    return trips.dropDuplicates(["trip_id"])
+    """The trips table: one row per trip_id, every column and value as exported.
+
+    Copies are identical rows, so a plain ``distinct()`` keeps one of each.
+    """
+    return trips.distinct()
 
 
 def land_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
@@ -214,3 +224,37 @@ def weekend_by_rider_type(trips: DataFrame) -> DataFrame:
     """``subscriber_type, trip_freq``: weekend trips per rider type; NULL is a type."""
     df = distinct_trips(trips, ["start_date", "subscriber_type"], is_weekend("start_date"))
     return frequency(df, ["subscriber_type"], name="trip_freq")
+
+
+def trips_by_landmark(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """``landmark, trips``: distinct trips per city of their start station, busiest first.
+
+    The station table is a small lookup (one row per station id), broadcast
+    after a row-count check; trips whose station id is not in it form the
+    NULL landmark row.
+    """
+    starts = distinct_trips(trips, ["start_station_id"])
+    cities = broadcast_if_small(stations.select(F.col("station_id").alias("_station_id"),
+                                                "landmark"))
+    joined = starts.join(cities, F.col("start_station_id") == F.col("_station_id"), "left")
+    return order_by(frequency(joined, ["landmark"], name="trips"),
+                    F.col("trips").desc(), "landmark")
+
+
+def station_name_drift(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Start-station names in trips that differ from the station table's current name.
+
+    ``station_id, current_name, trip_name, trips``: one row per (id, exported
+    name) pair whose name is not exactly the current one -- renamed stations,
+    names with stray blanks, and ids missing from the table (NULL current
+    name).  Trips are counted once per trip_id.
+    """
+    names = frequency(distinct_trips(trips, ["start_station_id", "start_station_name"]),
+                      ["start_station_id", "start_station_name"], name="trips")
+    current = broadcast_if_small(stations.select(F.col("station_id").alias("_station_id"),
+                                                 F.col("name").alias("current_name")))
+    joined = names.join(current, F.col("start_station_id") == F.col("_station_id"), "left")
+    return (joined.where(~F.col("start_station_name").eqNullSafe(F.col("current_name")))
+            .select(F.col("start_station_id").alias("station_id"), "current_name",
+                    F.col("start_station_name").alias("trip_name"), "trips")
+            .orderBy("station_id", "trip_name"))

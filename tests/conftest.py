@@ -1,102 +1,20 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test exports.
-
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Session-wide fixtures for the test suite."""
 
 from __future__ import annotations
 
-import contextlib
-import datetime as dt
-import decimal
-import io
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ["bike_trips", "bike_stations", "game_messages", "catalog_messages",
-          "exam_messages", "web_requests", "game_routes"]
-
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+from helpers import make_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[4]").appName("tessera-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true")
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-ckpt-"))
-    yield session
+    yield make_spark()
 
 
 @pytest.fixture(scope="session")
 def scratch(spark):
     """A fresh folder for outputs of this test run."""
     return tempfile.mkdtemp(prefix="tessera-test-")
-
-
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with each exported table registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(source_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, bytes | bytearray):
-        return bytes(v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, repr(type(x)), x) if not isinstance(x, tuple) else (False, "t", repr(x))
-                 for x in row)
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same(got: list[tuple], want: list[tuple], ordered: bool = False) -> None:
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    assert len(got) == len(want), f"{len(got)} rows != {len(want)} rows"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
-
-
-def plan_text(df) -> str:
-    """The formatted physical plan, as ``explain`` prints it."""
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
-    return buf.getvalue()

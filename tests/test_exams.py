@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
+from helpers import assert_same, data_dir, duck, duck_rows, spark_rows
 from tessera.jobs import exams as jobs
 from tessera.plans import exams as plan
 from tessera.sources.tables import MESSAGE_SCHEMA

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
+from helpers import assert_same, data_dir, duck, duck_rows, spark_rows
 from tessera.jobs import game as jobs
 
 CASES = [

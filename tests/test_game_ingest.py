@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck, duck_rows
+from helpers import data_dir, duck, duck_rows
 from tessera.jobs import game as jobs
 from tessera.jobs import ingest as ingest_jobs
 from tessera.plans import game as plan

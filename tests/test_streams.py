@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
+from helpers import assert_same, data_dir, duck, duck_rows, spark_rows
 from tessera.jobs import streams
 from tessera.sources.messages import stream_topic
 from tessera.streaming.landing import land_purchases

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same, data_dir, duck, duck_rows, plan_text, spark_rows
+from helpers import assert_same, data_dir, duck, duck_rows, plan_text, spark_rows
 from tessera.jobs import trips as jobs
 from tessera.plans import trips as plan
 from tessera.sources.tables import BIKE_TRIPS_SCHEMA
@@ -38,6 +38,8 @@ CASES = [
     ("trips_commuter_subscriber_share", jobs.TRIPS_COMMUTER_SUBSCRIBER_SHARE_SQL, False),
     ("trips_station_by_day", jobs.TRIPS_STATION_BY_DAY_SQL, True),
     ("trips_weekend_by_rider_type", jobs.TRIPS_WEEKEND_BY_RIDER_TYPE_SQL, False),
+    ("trips_by_landmark", jobs.TRIPS_BY_LANDMARK_SQL, True),
+    ("station_name_drift", jobs.STATION_NAME_DRIFT_SQL, True),
 ]
 
 
