@@ -38,8 +38,7 @@ from pyspark.sql import functions as F
 from tessera.functions.payloads import (get_ignoring_case, normalize_json, override_fields,
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
-from tessera.operators.relations import (attach_events, broadcast_if_small, latest_by_key,
-                                         union_all)
+from tessera.operators.relations import attach_events, broadcast_if_small, latest_by_key
 from tessera.sources.messages import MESSAGE_KEY
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
@@ -60,10 +59,10 @@ CATALOG_LAYOUT = {
     "potions_md": ("potions", "Potion_Name", ["Inventory_ID", "Potion_Name", "Price"]),
 }
 CATEGORY_TOPIC = {category: topic for topic, (category, _, _) in CATALOG_LAYOUT.items()}
-# Catalog attributes carried into the unified catalog's kind, length and weight columns.
+# Payload keys carried into the unified catalog's kind, length and weight columns.
 UNIFIED_ATTRIBUTES = {
-    "swords_md": ("sword_type", "sword_length", "sword_weight"),
-    "shields_md": ("shield_category", None, "shield_weight"),
+    "swords_md": ("Sword_Type", "Sword_Length", "Sword_Weight"),
+    "shields_md": ("Shield_Category", None, "Shield_Weight"),
     "potions_md": (None, None, None),
 }
 
@@ -170,24 +169,40 @@ def catalog_records(catalog_messages: DataFrame, topic: str) -> DataFrame:
     return latest.select(*[k.lower() for k in keys], "timestamp", "offset")
 
 
+def _by_topic(values: Mapping[str, Column]) -> Column:
+    """``CASE topic WHEN t THEN values[t] ... END``."""
+    expr = None
+    for topic, value in values.items():
+        cond = F.col("topic") == topic
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr
+
+
 def catalog(catalog_messages: DataFrame) -> DataFrame:
     """One current row per (category, item name) across the three catalogs.
 
     Columns: ``category, item_name, inventory_id, item_kind, item_length,
-    item_weight, price, updated_at, source_offset``.
+    item_weight, price, updated_at, source_offset``.  One scan of the three
+    catalog topics and one latest-record aggregate on (category, name).
     """
-    def unified(topic: str) -> DataFrame:
-        category, name_key, _ = CATALOG_LAYOUT[topic]
-        kind, length, weight = UNIFIED_ATTRIBUTES[topic]
-
-        def pick(name: str | None) -> Column:
-            return F.col(name) if name else F.lit(None).cast("string")
-        return catalog_records(catalog_messages, topic).select(
-            F.lit(category).alias("category"), F.col(name_key.lower()).alias("item_name"),
-            "inventory_id", pick(kind).alias("item_kind"), pick(length).alias("item_length"),
-            pick(weight).alias("item_weight"), _price(F.col("price")).alias("price"),
-            F.col("timestamp").alias("updated_at"), F.col("offset").alias("source_offset"))
-    return union_all(*[unified(t) for t in CATALOG_TOPICS])
+    payload = F.col("payload")
+
+    def field(position: int) -> Column:
+        return _by_topic({t: payload[UNIFIED_ATTRIBUTES[t][position]] if UNIFIED_ATTRIBUTES[t][position]
+                          else F.lit(None).cast("string") for t in CATALOG_TOPICS})
+
+    records = (valid_events(catalog_messages, CATALOG_TOPICS)
+               .select(_by_topic({t: F.lit(CATALOG_LAYOUT[t][0]) for t in CATALOG_TOPICS}).alias("category"),
+                       _by_topic({t: payload[CATALOG_LAYOUT[t][1]] for t in CATALOG_TOPICS}).alias("item_name"),
+                       payload["Inventory_ID"].alias("inventory_id"), field(0).alias("item_kind"),
+                       field(1).alias("item_length"), field(2).alias("item_weight"),
+                       payload["Price"].alias("price"), "timestamp", "offset")
+               .where(F.col("item_name").isNotNull()))
+    latest = latest_by_key(records, ["category", "item_name"], ("timestamp", "offset"))
+    return latest.select("category", "item_name", "inventory_id", "item_kind", "item_length",
+                         "item_weight", _price(F.col("price")).alias("price"),
+                         F.col("timestamp").alias("updated_at"),
+                         F.col("offset").alias("source_offset"))
 
 
 # --------------------------------------------------------------------------
