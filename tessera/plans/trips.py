@@ -31,20 +31,19 @@ ROUTE = ["start_station_name", "end_station_name"]
 DEFAULT_STATION = "Harborgate Transit Hall"
 
 
-def distinct_trips(trips: DataFrame, cols: Sequence[str], where: Column | None = None
-                   ) -> DataFrame:
-    """One row per trip_id with the given columns, optionally filtered first.
-
-    Copies of a trip are identical rows, so ``distinct()`` over the projected
-    columns equals de-duplication on ``trip_id``; it plans as a hash
-    aggregate on those columns (partial first, then one exchange hashed on
-    values that include the unique ``trip_id``).
+def distinct_trips(trips: DataFrame, cols: Sequence[Column | str],
+                   where: Column | None = None) -> DataFrame:
+    """One row per trip_id with the given columns, filtered first by ``where``.
+
+    Copies of a trip are identical rows, so once filtered (on any column)
+    ``distinct()`` over ``trip_id`` and the output columns equals
+    de-duplication on ``trip_id``.  It plans as a hash aggregate: partial on
+    the map side, then one exchange hashed on values that include the unique
+    ``trip_id`` and carry only the columns the query outputs.
     """
-    needed = ["trip_id", *[c for c in cols if c != "trip_id"]]
-    df = trips.select(*needed)
-    if where is not None:
-        df = df.where(where)
-    return df.distinct()
+    df = trips if where is None else trips.where(where)
+    outputs = [c for c in cols if not (isinstance(c, str) and c == "trip_id")]
+    return df.select("trip_id", *outputs).distinct()
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def fleet_size_estimate(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def rider_count(trips: DataFrame, rider_type: str = "Subscriber") -> DataFrame:
     """``trips``: distinct trips by one rider type (exact, case-sensitive)."""
-    df = distinct_trips(trips, ["subscriber_type"], F.col("subscriber_type") == rider_type)
+    df = distinct_trips(trips, [], F.col("subscriber_type") == rider_type)
     return count_rows(df, name="trips")
 
 
@@ -119,33 +118,30 @@ def _and(*conds: Column | None) -> Column | None:
 
 def trips_by_day(trips: DataFrame, rider_type: str | None = None) -> DataFrame:
     """``day``, ``frequency``: trips per day number (Sunday 1), in day order."""
-    cols = ["start_date"] + (["subscriber_type"] if rider_type else [])
-    df = distinct_trips(trips, cols, _rider_filter(rider_type))
-    counted = frequency(df, [day_number("start_date").alias("day")])
+    df = distinct_trips(trips, [day_number("start_date").alias("day")], _rider_filter(rider_type))
+    counted = frequency(df, ["day"])
     return counted.select(F.col("day").cast("int"), "frequency").orderBy("day")
 
 
 def trips_by_hour(trips: DataFrame, weekdays_only: bool = False,
                   rider_type: str | None = None, hour_order: bool = False) -> DataFrame:
     """``hour``, ``frequency``: trips per start hour, busiest first (or in hour order)."""
-    cols = ["start_date"] + (["subscriber_type"] if rider_type else [])
     cond = _and(is_weekday("start_date") if weekdays_only else None, _rider_filter(rider_type))
-    df = distinct_trips(trips, cols, cond)
-    counted = frequency(df, [hour_of_day("start_date").alias("hour")])
+    df = distinct_trips(trips, [hour_of_day("start_date").alias("hour")], cond)
+    counted = frequency(df, ["hour"])
     counted = counted.select(F.col("hour").cast("int"), "frequency")
     if hour_order:
         return counted.orderBy("hour")
     return counted.orderBy(F.col("frequency").desc(), F.col("hour").asc())
 
 
-def top_routes(trips: DataFrame, k: int = 5, where: Column | None = None,
-               extra_cols: Sequence[str] = ()) -> DataFrame:
+def top_routes(trips: DataFrame, k: int = 5, where: Column | None = None) -> DataFrame:
     """``start_station_name, end_station_name, trip_freq`` for the ``k`` busiest directed routes.
 
     Round trips are routes; a NULL end name is its own route.  Ties go to the
     smaller start name, then end name, NULLs last.
     """
-    df = distinct_trips(trips, [*ROUTE, *extra_cols], where)
+    df = distinct_trips(trips, ROUTE, where)
     counted = frequency(df, ROUTE, name="trip_freq")
     return top_k(counted, "trip_freq", k, ROUTE)
 
@@ -156,18 +152,18 @@ def commuter_filter() -> Column:
 
 def commuter_top_routes(trips: DataFrame, k: int = 5) -> DataFrame:
     """Top routes among commuter trips (weekday, commute band, 120-50400 s)."""
-    return top_routes(trips, k, commuter_filter(), ["start_date", "duration_sec"])
+    return top_routes(trips, k, commuter_filter())
 
 
 def weekend_top_routes(trips: DataFrame, k: int = 5) -> DataFrame:
     """Top routes among trips starting on Saturday or Sunday."""
-    return top_routes(trips, k, is_weekend("start_date"), ["start_date"])
+    return top_routes(trips, k, is_weekend("start_date"))
 
 
 def weekday_rider_top_routes(trips: DataFrame, rider_type: str, k: int = 5) -> DataFrame:
     """Top routes among one rider type's weekday trips."""
     cond = (F.col("subscriber_type") == rider_type) & is_weekday("start_date")
-    return top_routes(trips, k, cond, ["start_date", "subscriber_type"])
+    return top_routes(trips, k, cond)
 
 
 def round_trip_filter() -> Column:
@@ -177,13 +173,12 @@ def round_trip_filter() -> Column:
 
 def round_trip_count(trips: DataFrame) -> DataFrame:
     """``trip_freq``: trips ending at the station where they started."""
-    df = distinct_trips(trips, ROUTE, round_trip_filter())
-    return count_rows(df, name="trip_freq")
+    return count_rows(distinct_trips(trips, [], round_trip_filter()), name="trip_freq")
 
 
 def round_trips_by_station(trips: DataFrame) -> DataFrame:
     """``start_station_name, trip_freq``: round trips per station, busiest first."""
-    df = distinct_trips(trips, ROUTE, round_trip_filter())
+    df = distinct_trips(trips, ["start_station_name"], round_trip_filter())
     return order_by(frequency(df, ["start_station_name"], name="trip_freq"),
                     F.col("trip_freq").desc(), "start_station_name")
 
@@ -191,14 +186,12 @@ def round_trips_by_station(trips: DataFrame) -> DataFrame:
 def commuter_subscriber_count(trips: DataFrame, rider_type: str = "Subscriber") -> DataFrame:
     """``trip_freq``: commuter trips by one rider type."""
     cond = commuter_filter() & (F.col("subscriber_type") == rider_type)
-    df = distinct_trips(trips, ["start_date", "duration_sec", "subscriber_type"], cond)
-    return count_rows(df, name="trip_freq")
+    return count_rows(distinct_trips(trips, [], cond), name="trip_freq")
 
 
 def commuter_subscriber_share(trips: DataFrame, rider_type: str = "Subscriber") -> DataFrame:
     """``subscriber_trips, commuter_trips, pct`` over commuter trips, in one scan."""
-    df = distinct_trips(trips, ["start_date", "duration_sec", "subscriber_type"],
-                        commuter_filter())
+    df = distinct_trips(trips, ["subscriber_type"], commuter_filter())
     counts = df.agg(F.count_if(F.col("subscriber_type") == rider_type).cast("bigint")
                     .alias("subscriber_trips"),
                     F.count(F.lit(1)).cast("bigint").alias("commuter_trips"))
@@ -212,7 +205,7 @@ def station_by_day(trips: DataFrame, station: str = DEFAULT_STATION) -> DataFram
     missing day leaves no gap in the naming.
     """
     cond = (F.col("start_station_name") == station) | (F.col("end_station_name") == station)
-    df = distinct_trips(trips, [*ROUTE, "start_date"], cond)
+    df = distinct_trips(trips, ["start_date"], cond)
     counted = df.groupBy(day_number("start_date").alias("day")).agg(
         F.count(F.lit(1)).alias("trip_freq"), F.min("start_date").alias("_any_date"))
     return (counted.select(F.col("day").cast("int"), day_name("_any_date").alias("day_name"),
@@ -222,7 +215,7 @@ def station_by_day(trips: DataFrame, station: str = DEFAULT_STATION) -> DataFram
 
 def weekend_by_rider_type(trips: DataFrame) -> DataFrame:
     """``subscriber_type, trip_freq``: weekend trips per rider type; NULL is a type."""
-    df = distinct_trips(trips, ["start_date", "subscriber_type"], is_weekend("start_date"))
+    df = distinct_trips(trips, ["subscriber_type"], is_weekend("start_date"))
     return frequency(df, ["subscriber_type"], name="trip_freq")
 
 
