@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.payloads import get_ignoring_case
+
 
 def flatten(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     """Lift every struct leaf to a top-level column named after the leaf.
@@ -114,3 +116,40 @@ def json_key_paths(df: DataFrame, text: str) -> DataFrame:
                         for kind, bit in _KIND_BIT.items()])
     kinds = F.filter(flagged, lambda k: k.isNotNull())
     return summary.select("path", kinds.alias("kinds"), "payloads")
+
+
+def json_object_keys(df: DataFrame, text: str, by: str, lower: bool = True
+                     ) -> dict[object, list[str]]:
+    """Sorted distinct top-level keys of the JSON objects in ``text``, per value of ``by``.
+
+    One aggregate; only the key names reach the driver (a schema, not data).
+    Keys are lower-cased unless ``lower`` is false.
+    """
+    exploded = df.select(F.col(by), F.explode(F.map_keys(F.from_json(F.col(text), "map<string,string>")))
+                         .alias("_key"))
+    if lower:
+        exploded = exploded.withColumn("_key", F.lower("_key"))
+    names = exploded.distinct()
+    found: dict[object, set[str]] = {}
+    for row in names.collect():
+        found.setdefault(row[0], set()).add(row[1])
+    return {group: sorted(keys) for group, keys in found.items()}
+
+
+def promote_json_keys(df: DataFrame, text: str, keys: Iterable[str], keep: Iterable[str] = ()
+                      ) -> DataFrame:
+    """Payload keys as columns named in lower case, plus the ``keep`` columns.
+
+    Each key is matched in any letter case, so spellings that differ only in
+    case share one column, taking the non-null value.  Non-object text gives
+    NULL in every key column.  A key that lower-cases onto a ``keep`` column
+    is an error rather than a silent overwrite.
+    """
+    keep = list(keep)
+    keys = sorted({k.lower() for k in keys})
+    clash = sorted(set(keys) & {c.lower() for c in keep})
+    if clash:
+        raise ValueError(f"payload key(s) {', '.join(clash)} clash with column(s) kept alongside")
+    payload = F.from_json(F.col(text), "map<string,string>")
+    columns = [get_ignoring_case(payload, key).alias(key) for key in keys]
+    return df.select(*columns, *keep)

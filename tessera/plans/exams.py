@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tessera.operators.metrics import count_rows, distinct_count
 from tessera.operators.ranking import extremes, order_by
 from tessera.operators.reshape import flatten, json_key_paths
+from tessera.sources import json_files
 from tessera.sources.messages import MESSAGE_KEY, as_text
 
 CORRUPT = "_corrupt_record"
@@ -233,11 +234,10 @@ def payload_structure(messages: DataFrame) -> DataFrame:
 def read_json_records(spark, path: str) -> DataFrame:
     """Attempts from JSON-array files, one record per array element.
 
-    A multi-line JSON file is read whole by one task, so this scales with the
-    number of files, not their size.  Returns rows shaped like :func:`attempts`.
+    Returns rows shaped like :func:`attempts` (typed struct ``a``).
     """
     schema = T.StructType([f for f in TEXT_SCHEMA.fields if f.name != CORRUPT])
-    parsed = spark.read.schema(schema).option("multiLine", True).json(path)
+    parsed = json_files.read_json_records(spark, path, schema)
     return parsed.select(_typed(F.struct(*[F.col(f.name) for f in schema.fields])).alias("a"))
 
 

@@ -24,7 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.payloads import get_ignoring_case, payload_map
+from tessera.functions.payloads import payload_map
+from tessera.operators.reshape import json_object_keys, promote_json_keys
 from tessera.operators.relations import latest_by_key
 from tessera.plans.game import ALL_TOPICS, LEAVE_EVENT, ROOT_EVENT, raw_archive
 from tessera.sources.tables import publish_table
@@ -61,33 +62,32 @@ def check_topics(messages: DataFrame, expected: Sequence[str] = ALL_TOPICS) -> N
 
 def topic_keys(archive: DataFrame, topics: Sequence[str]) -> dict[str, list[str]]:
     """Lower-cased payload keys per topic, sorted (a schema, not data)."""
-    keys = (archive.where(F.col("topic").isin(*topics))
-            .select("topic", F.explode(F.map_keys(payload_map(F.col("raw")))).alias("key"))
-            .select("topic", F.lower("key").alias("key")).distinct().collect())
-    found: dict[str, set[str]] = {t: set() for t in topics}
-    for row in keys:
-        found[row["topic"]].add(row["key"])
-    return {t: sorted(k) for t, k in found.items()}
+    found = json_object_keys(archive.where(F.col("topic").isin(*topics)), "raw", by="topic")
+    return {t: found.get(t, []) for t in topics}
 
 
 def parsed_table(archive: DataFrame, topic: str, keys: list[str], excluded: str | None,
                  latest_key: str | None) -> DataFrame:
-    """One topic's valid payloads as lower-case columns plus ``timestamp``."""
-    if "timestamp" in keys:
-        raise ValueError(f"topic {topic!r}: payload key 'timestamp' clashes with the message "
-                         "timestamp column")
+    """One topic's valid payloads as lower-case columns plus ``timestamp``.
+
+    A payload key spelled ``timestamp`` in any case clashes with the message
+    time and is reported as an error.
+    """
     df = (archive.where(F.col("topic") == topic)
-          .select("offset", "message_time", payload_map(F.col("raw")).alias("_p"))
+          .select("offset", "message_time", "raw", payload_map(F.col("raw")).alias("_p"))
           .where(F.col("_p").isNotNull()))
     if excluded is not None:
         event_type = F.col("_p")["event_type"]
         df = df.where(event_type.isNotNull() & (event_type != excluded))
     if latest_key is not None:
         df = df.withColumn("_key", F.col("_p")[latest_key]).where(F.col("_key").isNotNull())
-        df = latest_by_key(df.select("_key", "message_time", "offset", "_p"), ["_key"],
+        df = latest_by_key(df.select("_key", "message_time", "offset", "raw"), ["_key"],
                            ("message_time", "offset"))
-    return df.select(*[get_ignoring_case("_p", k).alias(k) for k in keys],
-                     F.col("message_time").alias("timestamp"))
+    try:
+        return promote_json_keys(df.withColumnRenamed("message_time", "timestamp"), "raw", keys,
+                                 keep=["timestamp"])
+    except ValueError as err:
+        raise ValueError(f"topic {topic!r}: {err}") from None
 
 
 def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
