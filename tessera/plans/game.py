@@ -249,6 +249,38 @@ def billings(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
             .select(*PLAYER_KEYS, "guild_name", "item_name", "price"))
 
 
+def host_activity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
+    """``_host, joins, spend, priced, bought`` per host, from one pass over the events.
+
+    Guild joins and purchases come from a single scan of their topics and a
+    single de-duplication; purchases are priced by a broadcast join against
+    the current catalog (checked small first).  The per-host aggregate uses
+    only counts and sums, so it is a hash aggregate, partial on the map side:
+    a host with a large share of all events sends one row per task through
+    the shuffle.
+
+    ``joins`` counts guild joins; ``spend`` and ``priced`` are the sum and
+    count of known prices; ``bought`` counts all purchases.
+    """
+    topics = (*PURCHASE_TOPICS, "guilds")
+    rows = (valid_events(messages, topics)
+            .where(F.col("event_type").isNotNull())
+            .select(*MESSAGE_KEY, "event_type", "host").distinct())
+    items = (catalog(catalog_messages)
+             .select(F.col("category").alias("_category"), F.col("item_name").alias("_item"), "price"))
+    priced_rows = rows.join(broadcast_if_small(items),
+                            (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("_item")),
+                            "left")
+    is_join = (F.col("topic") == "guilds") & (F.col("event_type") != LEAVE_EVENT)
+    is_purchase = F.col("topic").isin(*PURCHASE_TOPICS) & _purchase_filter()
+    price = F.when(is_purchase, F.col("price"))
+    return (priced_rows.groupBy(F.col("host").alias("_host"))
+            .agg(F.count_if(is_join).alias("joins"),
+                 F.sum(price).cast("bigint").alias("spend"),
+                 F.count(price).alias("priced"),
+                 F.count_if(is_purchase).alias("bought")))
+
+
 def spend_per_host(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``_spender, spend, priced, bought``: sum and count of prices, and all purchases.
 
@@ -261,21 +293,14 @@ def spend_per_host(messages: DataFrame, catalog_messages: DataFrame) -> DataFram
                  F.count(F.lit(1)).alias("bought")))
 
 
-def joins_per_host(messages: DataFrame) -> DataFrame:
-    """``_member, joins``: number of guild joins per host (partial aggregate)."""
-    return guild_joins(messages).groupBy(F.col("host").alias("_member")).agg(
-        F.count(F.lit(1)).alias("joins"))
-
-
 def player_totals(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """One row per player: keys, ``joins``, ``spend``, ``priced`` and ``bought``.
 
-    Every join here has one row per key on each side, so no key can skew it.
+    The join has one row per key on each side, so no key can skew it.
     """
     return (players(messages).select(*PLAYER_KEYS)
-            .join(joins_per_host(messages), F.col("player_id") == F.col("_member"), "left")
-            .join(spend_per_host(messages, catalog_messages),
-                  F.col("player_id") == F.col("_spender"), "left")
+            .join(host_activity(messages, catalog_messages),
+                  F.col("player_id") == F.col("_host"), "left")
             .select(*PLAYER_KEYS, F.coalesce("joins", F.lit(0)).alias("joins"), "spend",
                     F.coalesce("priced", F.lit(0)).alias("priced"),
                     F.coalesce("bought", F.lit(0)).alias("bought")))
