@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.relations import latest_by_key
 from tessera.plans import game
+from tessera.plans.ingest import row_counts
 
 CATALOG_COLUMNS = ["category", "item_name", "inventory_id", "item_kind", "item_length",
                    "item_weight", "price", "updated_at"]
@@ -95,9 +95,6 @@ def publish_views(spark: SparkSession, database: str | None = None) -> DataFrame
     """
     if database:
         spark.sql(f"USE {database}")
-    counts = []
     for name, body in VIEW_SQL.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
-        counts.append((name, spark.table(name).count()))
-    return spark.createDataFrame(counts, "view_name string, row_count bigint").select(
-        "view_name", F.col("row_count").cast("bigint"))
+    return row_counts(spark, list(VIEW_SQL), "view_name")

@@ -20,6 +20,7 @@ Reruns overwrite every output with the same content.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +105,14 @@ def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
 
     keys = topic_keys(archived, [spec[0] for spec in TABLES.values()])
-    counts = []
     for table, (topic, excluded, latest_key) in TABLES.items():
         df = parsed_table(archived, topic, keys[topic], excluded, latest_key)
         publish_table(df, table, f"{out_dir}/tables/{table}")
-        counts.append((table, spark.table(table).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return row_counts(spark, list(TABLES), "table_name")
+
+
+def row_counts(spark: SparkSession, names: Sequence[str], label: str) -> DataFrame:
+    """``<label>, row_count`` of catalog tables or views, counted in one job."""
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias(label), "row_count") for n in names]
+    return reduce(DataFrame.unionByName, counts)
