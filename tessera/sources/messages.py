@@ -45,6 +45,21 @@ def read_topic(spark: SparkSession, source: str, topics: Iterable[str] | None =
     return df
 
 
+def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
+    """Envelope rows from a raw archive written partitioned by topic.
+
+    The archive keeps each distinct message's text and typed ``message_time``;
+    reading it back as envelopes lets reports run on it unchanged, and a topic
+    filter becomes partition pruning instead of a scan of every topic.
+    """
+    df = spark.read.parquet(path)
+    if topics is not None:
+        df = df.where(F.col("topic").isin(list(topics)))
+    return df.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"),
+                     F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
+                     F.col("raw").cast("binary").alias("value"))
+
+
 def stream_topic(spark: SparkSession, source: str, topics: Iterable[str] | None = None,
                  fmt: str = "parquet", starting: str = "earliest",
                  file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -74,8 +89,13 @@ def stream_topic(spark: SparkSession, source: str, topics: Iterable[str] | None
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message; exported copies share topic, partition and offset."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per message of a batch export.
+
+    Exported copies of a message are identical rows, so a whole-row
+    ``distinct()`` keeps one of each as a hash aggregate.  Streams use
+    ``dropDuplicates(MESSAGE_KEY)`` instead, which keeps its keys in state.
+    """
+    return df.distinct()
 
 
 def as_text(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_dir, duck, duck_rows
+from helpers import data_dir, duck, duck_rows, plan_text
 from tessera.jobs import game as jobs
 from tessera.jobs import ingest as ingest_jobs
 from tessera.plans import game as plan
@@ -162,3 +162,18 @@ def test_request_routing_job_lands_messages(spark):
     out = ingest_jobs.request_routing(spark, data_dir("odd"))
     assert set(out.columns) == {"request_id", "received_at", "topic", "event_type", "host", "payload"}
     assert out.count() > 0
+
+
+def test_reports_read_the_archive_like_the_export(spark):
+    from tessera.sources.messages import read_archive
+    source = data_dir("odd")
+    jobs.game_raw_archive(spark, source)
+    from tessera.session import output_path
+    archived = read_archive(spark, output_path(spark, "raw_archive"))
+    game_topics = archived.where(F.col("topic").isin(*plan.GAME_TOPICS))
+    catalog = archived.where(F.col("topic").isin(*plan.CATALOG_TOPICS))
+    got = sorted(tuple(r) for r in plan.bill_by_player(game_topics, catalog).collect())
+    want = sorted(tuple(r) for r in jobs.game_bill_by_player(spark, source).collect())
+    assert got == want
+    text = plan_text(plan.guild_joins(archived))
+    assert "PartitionFilters: [isnotnull(topic" in text
