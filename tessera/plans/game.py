@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from tessera.functions.payloads import (get_ignoring_case, normalize_json, override_fields,
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
-from tessera.operators.relations import attach_events, broadcast_if_small, latest_by_key
+from tessera.operators.relations import attach_events, enrich, latest_by_key
 from tessera.sources.messages import MESSAGE_KEY
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
@@ -221,7 +221,7 @@ def priced_purchases(messages: DataFrame, catalog_messages: DataFrame,
              .select(F.col("category").alias("_category"), "item_name", "price"))
     bought = purchases(messages, topics)
     on = (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("item_name"))
-    return bought.join(broadcast_if_small(items), on, "left").select("host", "item_name", "price")
+    return enrich(bought, items, on).select("host", "item_name", "price")
 
 
 def priced(messages: DataFrame, catalog_messages: DataFrame, category: str) -> DataFrame:
@@ -268,9 +268,8 @@ def host_activity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
             .select(*MESSAGE_KEY, "event_type", "host").distinct())
     items = (catalog(catalog_messages)
              .select(F.col("category").alias("_category"), F.col("item_name").alias("_item"), "price"))
-    priced_rows = rows.join(broadcast_if_small(items),
-                            (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("_item")),
-                            "left")
+    priced_rows = enrich(rows, items, (F.col("topic") == F.col("_category"))
+                         & (F.col("event_type") == F.col("_item")))
     is_join = (F.col("topic") == "guilds") & (F.col("event_type") != LEAVE_EVENT)
     is_purchase = F.col("topic").isin(*PURCHASE_TOPICS) & _purchase_filter()
     price = F.when(is_purchase, F.col("price"))
@@ -351,25 +350,31 @@ def billing_row_count(messages: DataFrame, catalog_messages: DataFrame) -> DataF
 def spend_extremes(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``extreme, player keys, total_bill`` for every top and bottom spender, ties included.
 
-    One pass finds both bounds; a broadcast one-row join then keeps the
-    players on either bound, and a player on both appears under both.
+    One pass finds both bounds; the one-row result becomes two labelled rows
+    (``highest``, ``lowest``) that are broadcast into an equi-join on the
+    bill, so a player on both bounds appears under both.
     """
     bills = bill_by_player(messages, catalog_messages).where(F.col("total_bill").isNotNull())
-    bounds = bills.agg(F.max("total_bill").alias("_hi"), F.min("total_bill").alias("_lo"))
-    on_bound = (F.col("total_bill") == F.col("_hi")) | (F.col("total_bill") == F.col("_lo"))
-    labels = F.filter(F.array(F.when(F.col("total_bill") == F.col("_hi"), F.lit("highest")),
-                              F.when(F.col("total_bill") == F.col("_lo"), F.lit("lowest"))),
-                      lambda e: e.isNotNull())
-    return (bills.join(F.broadcast(bounds), on_bound, "inner")
-            .select(F.explode(labels).alias("extreme"), *PLAYER_KEYS, "total_bill"))
+    bounds = (bills.agg(F.max("total_bill").alias("_hi"), F.min("total_bill").alias("_lo"))
+              .select(F.explode(F.array(
+                  F.struct(F.lit("highest").alias("extreme"), F.col("_hi").alias("_bound")),
+                  F.struct(F.lit("lowest").alias("extreme"), F.col("_lo").alias("_bound")))).alias("b"))
+              .select("b.extreme", "b._bound")
+              .where(F.col("_bound").isNotNull()))
+    return (bills.join(F.broadcast(bounds), F.col("total_bill") == F.col("_bound"), "inner")
+            .select("extreme", *PLAYER_KEYS, "total_bill"))
 
 
 def guild_spend_gap(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """``guild_name, total_bill, pct_over_lowest`` for guilds with spend."""
+    """``guild_name, total_bill, pct_over_lowest`` for guilds with spend.
+
+    The lowest bill is a one-row aggregate, broadcast into an equi-join on a
+    constant key.
+    """
     bills = bill_by_guild(messages, catalog_messages).where(
         F.col("guild_name").isNotNull() & F.col("total_bill").isNotNull())
-    lowest = bills.agg(F.min("total_bill").alias("_lowest"))
-    return (bills.join(F.broadcast(lowest), F.col("_lowest").isNotNull(), "inner")
+    lowest = bills.agg(F.min("total_bill").alias("_lowest")).withColumn("_one", F.lit(1))
+    return (bills.withColumn("_one", F.lit(1)).join(F.broadcast(lowest), "_one", "inner")
             .select("guild_name", "total_bill",
                     F.when(F.col("_lowest") != 0,
                            percent(F.col("total_bill") - F.col("_lowest"), F.col("_lowest")))
@@ -403,7 +408,7 @@ def item_details(messages: DataFrame, catalog_messages: DataFrame, category: str
     keys = [k.lower() for k in CATALOG_LAYOUT[topic][2]]
     items = catalog_records(catalog_messages, topic).drop("offset")
     bought = purchases(messages, [category]).select("host", F.col("event_type").alias("_bought"))
-    return (bought.join(broadcast_if_small(items), F.col("_bought") == F.col(name_key), "left")
+    return (enrich(bought, items, F.col("_bought") == F.col(name_key))
             .select("host", *keys, "timestamp"))
 
 

@@ -8,8 +8,9 @@ request header under its logged name.  A header wins a clash (a header named
 one wins.
 
 The route table is a small lookup: it is broadcast after its size is checked,
-so the request log is never shuffled for the join.  Repeated log lines
-(same ``request_id``) are dropped first.
+so the request log is never shuffled for the join.  Repeated log lines (same
+``request_id``, identical rows) are dropped after the join, so only routed
+requests reach the de-duplication exchange.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.payloads import get_ignoring_case
-from tessera.operators.relations import broadcast_if_small
+from tessera.operators.relations import enrich
 
 ROUTED_METHODS = ("GET", "HEAD")
 
@@ -42,12 +43,12 @@ def build_payload(event_type: Column, headers: Column) -> Column:
 
 def route_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """``request_id, received_at, topic, event_type, host, payload`` for routed requests."""
-    lookup = broadcast_if_small(routes.select(F.col("path").alias("_route_path"),
-                                              F.col("event_type").alias("_route_event"),
-                                              F.col("topic")))
-    routed = (requests.dropDuplicates(["request_id"])
-              .where(F.col("method").isin(*ROUTED_METHODS))
-              .join(lookup, F.col("path") == F.col("_route_path"), "inner")
+    lookup = routes.select(F.col("path").alias("_route_path"),
+                           F.col("event_type").alias("_route_event"), F.col("topic"))
+    candidates = requests.where(F.col("method").isin(*ROUTED_METHODS))
+    routed = (enrich(candidates, lookup, F.col("path") == F.col("_route_path"), how="inner")
+              .select("request_id", "received_at", "topic", "_route_event", "headers")
+              .distinct()
               .withColumn("_payload", build_payload(F.col("_route_event"), F.col("headers"))))
     return routed.select("request_id", "received_at", "topic",
                          F.col("_payload")["event_type"].alias("event_type"),

@@ -25,7 +25,7 @@ from tessera.functions.temporal import (AFTERNOON, MORNING, day_name, day_number
 from tessera.operators.metrics import (approx_distinct_count, count_rows, distinct_count,
                                        frequency, percent, time_span)
 from tessera.operators.ranking import order_by, top_k
-from tessera.operators.relations import broadcast_if_small
+from tessera.operators.relations import enrich
 
 ROUTE = ["start_station_name", "end_station_name"]
 DEFAULT_STATION = "Harborgate Transit Hall"
@@ -227,9 +227,8 @@ def trips_by_landmark(trips: DataFrame, stations: DataFrame) -> DataFrame:
     NULL landmark row.
     """
     starts = distinct_trips(trips, ["start_station_id"])
-    cities = broadcast_if_small(stations.select(F.col("station_id").alias("_station_id"),
-                                                "landmark"))
-    joined = starts.join(cities, F.col("start_station_id") == F.col("_station_id"), "left")
+    cities = stations.select(F.col("station_id").alias("_station_id"), "landmark")
+    joined = enrich(starts, cities, F.col("start_station_id") == F.col("_station_id"))
     return order_by(frequency(joined, ["landmark"], name="trips"),
                     F.col("trips").desc(), "landmark")
 
@@ -244,9 +243,9 @@ def station_name_drift(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """
     names = frequency(distinct_trips(trips, ["start_station_id", "start_station_name"]),
                       ["start_station_id", "start_station_name"], name="trips")
-    current = broadcast_if_small(stations.select(F.col("station_id").alias("_station_id"),
-                                                 F.col("name").alias("current_name")))
-    joined = names.join(current, F.col("start_station_id") == F.col("_station_id"), "left")
+    current = stations.select(F.col("station_id").alias("_station_id"),
+                              F.col("name").alias("current_name"))
+    joined = enrich(names, current, F.col("start_station_id") == F.col("_station_id"))
     return (joined.where(~F.col("start_station_name").eqNullSafe(F.col("current_name")))
             .select(F.col("start_station_id").alias("station_id"), "current_name",
                     F.col("start_station_name").alias("trip_name"), "trips")
