@@ -51,3 +51,23 @@ def test_restart_with_new_files_neither_loses_nor_repeats(spark, scratch):
     assert_same(spark_rows(spark.read.parquet(out)), want)
     want_sales = duck_rows(duck(source), streams.GAME_STREAM_ITEM_SALES_SQL)
     assert_same(spark_rows(spark.read.parquet(sales)), want_sales)
+
+
+def test_exam_stream_resumes_across_new_files(spark, scratch):
+    # Split the exam export into two files: the stream sees the first, stops, then the second.
+    from tessera.streaming.landing import land_exam_attempts
+    source = data_dir("odd")
+    staged = tempfile.mkdtemp(prefix="exam-staged-", dir=scratch)
+    messages = spark.read.parquet(source + "/exam_messages.parquet")
+    first, second = messages.randomSplit([0.5, 0.5], seed=11)
+    out, ckpt = scratch + "/exam_landed", scratch + "/exam_landed_ckpt"
+    for part, df in (("part1", first), ("part2", second)):
+        tmp = tempfile.mkdtemp(prefix=part, dir=scratch)
+        df.write.mode("overwrite").parquet(tmp + "/data")
+        for f in os.listdir(tmp + "/data"):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(tmp, "data", f), os.path.join(staged, f"{part}-{f}"))
+        land_exam_attempts(stream_topic(spark, staged), out, ckpt).awaitTermination()
+    landed = spark.read.parquet(out)
+    assert landed.count() == landed.select("offset").distinct().count()
+    assert_same(spark_rows(landed), duck_rows(duck(source), streams.EXAM_STREAM_LANDING_SQL))
