@@ -46,11 +46,14 @@ def _j(path: str) -> str:
 
 
 # Decoded distinct messages, valid events, dimensions, ledgers and billing rows.
-GAME_CTE = f"""WITH gm AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM game_messages),
+# Message times are given as UTC wall-clock values without a zone.
+GAME_CTE = f"""WITH gm AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+              value FROM game_messages),
 g AS (SELECT topic, "partition", "offset", "timestamp", decode(value) AS raw FROM gm WHERE value IS NOT NULL),
 ge AS (SELECT *, json_extract_string(raw, '$.event_type') AS event_type, {_host()} AS host
        FROM (SELECT * FROM g WHERE {_is_object()}) o),
-cmsg AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM catalog_messages),
+cmsg AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+                value FROM catalog_messages),
 c AS (SELECT * FROM (SELECT topic, "offset", "timestamp", decode(value) AS raw FROM cmsg
       WHERE value IS NOT NULL) d WHERE {_is_object()}),
 sw AS ({_latest("c", _j("Sword_Name"),
@@ -347,7 +350,8 @@ def game_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 GAME_BAD_MESSAGES_SQL = (
-    "WITH m AS (SELECT DISTINCT topic, \"partition\", \"offset\", \"timestamp\", value FROM ("
+    "WITH m AS (SELECT DISTINCT topic, \"partition\", \"offset\", timezone('UTC', \"timestamp\") AS \"timestamp\", "
+    "value FROM ("
     "SELECT topic, \"partition\", \"offset\", \"timestamp\", value FROM game_messages UNION ALL "
     "SELECT topic, \"partition\", \"offset\", \"timestamp\", value FROM catalog_messages) u), "
     "d AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", "
