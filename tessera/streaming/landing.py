@@ -58,10 +58,25 @@ def start_parquet_sink(rows: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+def drop_replays(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop repeated messages (same topic, partition and offset) from a stream.
+
+    By default every key is remembered, which is exact whatever the delay
+    between a message and its replay, but the state grows with the number of
+    messages.  ``within`` (e.g. ``"1 hour"``) bounds the state instead: keys
+    are forgotten once the message-time watermark passes them by that much.
+    Rows arriving later than the watermark are then dropped by Spark, so only
+    use it when broker times lag by less than ``within``.
+    """
+    if within is None:
+        return rows.dropDuplicates(MESSAGE_KEY)
+    return rows.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+
 def land_purchases(stream: DataFrame, path: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, replay_window: str | None = None) -> StreamingQuery:
     """Land purchase events from a game-topic stream, each message once."""
-    rows = purchase_events(stream).dropDuplicates(MESSAGE_KEY)
+    rows = drop_replays(purchase_events(stream), replay_window)
     return start_parquet_sink(rows, path, checkpoint, available_now)
 
 

@@ -71,3 +71,14 @@ def test_exam_stream_resumes_across_new_files(spark, scratch):
     landed = spark.read.parquet(out)
     assert landed.count() == landed.select("offset").distinct().count()
     assert_same(spark_rows(landed), duck_rows(duck(source), streams.EXAM_STREAM_LANDING_SQL))
+
+
+def test_bounded_replay_window_still_lands_each_message_once(spark, scratch):
+    # Replays in this export share the original's broker time, so a window suffices.
+    source = data_dir("odd")
+    out, ckpt = scratch + "/windowed", scratch + "/windowed_ckpt"
+    land_purchases(stream_topic(spark, source, file_glob="game_messages.parquet"), out, ckpt,
+                   replay_window="365 days").awaitTermination()
+    landed = spark.read.parquet(out)
+    assert landed.count() == landed.select("topic", "partition", "offset").distinct().count()
+    assert landed.count() == len(duck_rows(duck(source), streams.GAME_STREAM_LANDING_SQL))
