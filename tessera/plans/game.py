@@ -305,16 +305,26 @@ def player_totals(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
                     F.coalesce("bought", F.lit(0)).alias("bought")))
 
 
-def _billed_spend() -> Column:
-    """A player's billed total: spend once per guild join (once without joins)."""
-    return F.when(F.col("priced") > 0,
-                  F.col("spend") * F.greatest(F.col("joins"), F.lit(1))).cast("bigint")
+MEMBERSHIPS = ("all", "latest")
 
 
-def bill_by_player(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
+def _billed_spend(membership: str = "all") -> Column:
+    """A player's billed total.
+
+    ``all`` (the reports' rule): spend once per guild join, once without
+    joins.  ``latest``: every purchase once, whatever the number of joins.
+    """
+    if membership not in MEMBERSHIPS:
+        raise ValueError(f"membership must be one of {MEMBERSHIPS}, not {membership!r}")
+    factor = F.greatest(F.col("joins"), F.lit(1)) if membership == "all" else F.lit(1)
+    return F.when(F.col("priced") > 0, F.col("spend") * factor).cast("bigint")
+
+
+def bill_by_player(messages: DataFrame, catalog_messages: DataFrame,
+                   membership: str = "all") -> DataFrame:
     """``player_id, player_name, player_location, total_bill`` over billing rows."""
     return player_totals(messages, catalog_messages).select(
-        *PLAYER_KEYS, _billed_spend().alias("total_bill"))
+        *PLAYER_KEYS, _billed_spend(membership).alias("total_bill"))
 
 
 def avg_purchase_by_player(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
@@ -326,10 +336,21 @@ def avg_purchase_by_player(messages: DataFrame, catalog_messages: DataFrame) ->
         *PLAYER_KEYS, mean_half_up(F.col("spend"), F.col("priced"), 2).alias("average_purchase_cost"))
 
 
-def bill_by_guild(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """``guild_name, total_bill``; players without joins form the NULL guild."""
+def bill_by_guild(messages: DataFrame, catalog_messages: DataFrame,
+                  membership: str = "all") -> DataFrame:
+    """``guild_name, total_bill``; players without joins form the NULL guild.
+
+    ``membership='latest'`` bills each player's purchases once, to the guild
+    they joined last.
+    """
     totals = player_totals(messages, catalog_messages)
-    members = (guild_joins(messages).select(F.col("host").alias("_guild_member"), "guild_name")
+    if membership == "latest":
+        memberships = latest_guild(messages).withColumnRenamed("_member", "_guild_member")
+    elif membership == "all":
+        memberships = guild_joins(messages).select(F.col("host").alias("_guild_member"), "guild_name")
+    else:
+        raise ValueError(f"membership must be one of {MEMBERSHIPS}, not {membership!r}")
+    members = (memberships
                .join(totals.where(F.col("joins") > 0),
                      F.col("_guild_member") == F.col("player_id"), "inner")
                .select("guild_name", "spend", "priced"))

@@ -108,3 +108,36 @@ def test_keys_differing_in_case_share_a_column(spark):
     archive = game.raw_archive(msgs, keep_time=True)
     table = parsed_table(archive, "swords", ["event_type", "host"], None, None)
     assert sorted(r["host"] for r in table.collect()) == ["p1", "p2"]
+
+
+def test_catalog_merge_keeps_newest_across_batches_and_reruns(spark, scratch):
+    from tessera.plans.catalog import merge_catalog
+    path = scratch + "/catalog_merge"
+    newer = _catalog(spark, "12", 100).withColumn("offset", F.lit(5).cast("bigint"))
+    older = _catalog(spark, "10", 0)
+    assert merge_catalog(spark, newer, path).first()["price"] == 12
+    # An older record arriving later, or a replay, does not replace the newer one.
+    assert merge_catalog(spark, older, path).first()["price"] == 12
+    assert merge_catalog(spark, newer.unionByName(newer), path).collect() == \
+        merge_catalog(spark, newer, path).collect()
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_players_merge_takes_the_latest_record(spark, scratch):
+    from tessera.plans.catalog import merge_players
+    path = scratch + "/players_merge"
+    merge_players(spark, _messages(spark, [_player("p1", 0, loc="US")]), path)
+    moved = _messages(spark, [_player("p1", 50, loc="KR")]).withColumn("offset", F.lit(9).cast("bigint"))
+    rows = merge_players(spark, moved, path).collect()
+    assert [(r["player_id"], r["player_location"]) for r in rows] == [("p1", "KR")]
+
+
+def test_latest_membership_bills_each_purchase_once(spark):
+    msgs = _messages(spark, [_player("p1"), ("guilds", {"event_type": "g1", "Host": "p1"}, 1),
+                             ("guilds", {"event_type": "g2", "Host": "p1"}, 2),
+                             ("swords", {"event_type": "blade", "Host": "p1"}, 3)])
+    cat = _catalog(spark)
+    assert game.bill_by_player(msgs, cat, membership="latest").first()["total_bill"] == 10
+    assert [tuple(r) for r in game.bill_by_guild(msgs, cat, membership="latest").collect()] == [("g2", 10)]
+    with pytest.raises(ValueError):
+        game.bill_by_player(msgs, cat, membership="first")
