@@ -188,12 +188,15 @@ def catalog(catalog_messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
 
     def field(position: int) -> Column:
-        return _by_topic({t: payload[UNIFIED_ATTRIBUTES[t][position]] if UNIFIED_ATTRIBUTES[t][position]
-                          else F.lit(None).cast("string") for t in CATALOG_TOPICS})
+        def value(topic: str) -> Column:
+            key = UNIFIED_ATTRIBUTES[topic][position]
+            return payload[key] if key else F.lit(None).cast("string")
+        return _by_topic({t: value(t) for t in CATALOG_TOPICS})
 
+    category = _by_topic({t: F.lit(CATALOG_LAYOUT[t][0]) for t in CATALOG_TOPICS})
+    item_name = _by_topic({t: payload[CATALOG_LAYOUT[t][1]] for t in CATALOG_TOPICS})
     records = (valid_events(catalog_messages, CATALOG_TOPICS)
-               .select(_by_topic({t: F.lit(CATALOG_LAYOUT[t][0]) for t in CATALOG_TOPICS}).alias("category"),
-                       _by_topic({t: payload[CATALOG_LAYOUT[t][1]] for t in CATALOG_TOPICS}).alias("item_name"),
+               .select(category.alias("category"), item_name.alias("item_name"),
                        payload["Inventory_ID"].alias("inventory_id"), field(0).alias("item_kind"),
                        field(1).alias("item_length"), field(2).alias("item_weight"),
                        payload["Price"].alias("price"), "timestamp", "offset")

@@ -124,9 +124,9 @@ def write_topic(df: DataFrame, sink: str, payload: Column, topic: str | Column |
         topic_col = F.lit(topic)
     else:
         topic_col = topic
+    carried = [c for c in df.columns if c in ("partition", "offset", "timestamp")]
     messages = df.select(topic_col.alias("topic"), F.lit(None).cast("binary").alias("key"),
-                         payload.cast("binary").alias("value"), *[c for c in df.columns
-                                                                 if c in ("partition", "offset", "timestamp")])
+                         payload.cast("binary").alias("value"), *carried)
     if fmt == "kafka":
         (messages.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", sink).save())
