@@ -3,7 +3,7 @@
 Order of work, all from one scan of the messages:
 
 1. Count messages per topic (one aggregate; only the per-topic counts reach
-   the driver).  If an expected topic is empty the job stops, naming
+   the Spark driver).  If an expected topic is empty the job stops, naming
    it, before anything is written.
 2. Write the raw archive -- every distinct message with its text, UTC time and
    re-serialised payload -- partitioned by topic.  Later steps read the
@@ -53,7 +53,7 @@ def check_topics(messages: DataFrame, expected: Sequence[str] = ALL_TOPICS) -> N
     """Raise :class:`EmptyTopicError` naming every expected topic without messages.
 
     Emptiness needs no de-duplication: a partial count per topic over the
-    topic column alone, so only one small row per topic reaches the driver.
+    topic column alone, so only one small row per topic reaches the Spark driver.
     """
     present = {r["topic"] for r in messages.groupBy("topic").count().select("topic").collect()}
     empty = sorted(t for t in expected if t not in present)
