@@ -7,9 +7,11 @@ Two rules shape these operators:
   still pick a broadcast at runtime from measured sizes).
 * One entity (a player, a station) may own a large share of all events.  A
   left outer join cannot split a skewed partition on its non-preserved side,
-  so :func:`attach_events` writes the left join as an inner join (whose skewed
-  partitions adaptive execution splits) plus an anti join against
-  pre-aggregated keys.
+  so :func:`attach_events` writes the left join as an inner join plus an anti
+  join against pre-aggregated keys, and salts the inner join: every event
+  gets a bucket from a hash of its unique key (deterministic, so a retried
+  task sends each row to the same place) and every entity row is repeated
+  once per bucket.  A hot entity's events then spread over all buckets.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Lookup tables (catalogs, routes) above this many rows are joined by shuffle.
 BROADCAST_MAX_ROWS = 1_000_000
+# Buckets a hot entity's events are spread over in a salted join.
+SALT_BUCKETS = 16
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -37,14 +41,28 @@ def enrich(events: DataFrame, dim: DataFrame, on: Column, how: str = "left",
     return events.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
 
 
-def attach_events(entities: DataFrame, events: DataFrame, entity_key: str,
-                  event_key: str) -> DataFrame:
+def attach_events(entities: DataFrame, events: DataFrame, entity_key: str, event_key: str,
+                  salt_columns: Sequence[str] = (), buckets: int = SALT_BUCKETS) -> DataFrame:
     """``entities LEFT JOIN events ON entity_key = event_key``, skew-safe.
 
     Entities with no event keep one row with NULL event columns.  The event
-    columns must not share names with the entity columns.
+    columns must not share names with the entity columns.  ``salt_columns``
+    name event columns that identify an event uniquely; when given, the
+    matched part is a salted join over ``buckets`` buckets, so no single
+    entity's events land in one task.  Events stream through the join and
+    the entity side, a few rows per key, is the buffered side.
     """
-    matched = entities.join(events, F.col(entity_key) == F.col(event_key), "inner")
+    key_match = F.col(event_key) == F.col(entity_key)
+    if salt_columns:
+        salted_events = events.withColumn(
+            "_event_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(buckets)))
+        salted_entities = entities.withColumn(
+            "_entity_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        matched = (salted_events.join(salted_entities,
+                                      key_match & (F.col("_event_salt") == F.col("_entity_salt")), "inner")
+                   .drop("_event_salt", "_entity_salt"))
+    else:
+        matched = events.join(entities, key_match, "inner")
     seen = events.select(F.col(event_key).alias("_seen_key")).distinct()
     lonely = entities.join(seen, F.col(entity_key) == F.col("_seen_key"), "left_anti")
     for field in events.schema.fields:

@@ -213,18 +213,20 @@ def catalog(catalog_messages: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def priced_purchases(messages: DataFrame, catalog_messages: DataFrame,
-                     topics: Sequence[str] = PURCHASE_TOPICS) -> DataFrame:
+                     topics: Sequence[str] = PURCHASE_TOPICS, keep_key: bool = False) -> DataFrame:
     """``host, item_name, price`` per purchase, matched within its own category.
 
     One scan of the purchase topics and one broadcast join against the
     current catalog (checked small first) on ``(category, exact name)``;
-    unknown items keep their row with NULL name and price.
+    unknown items keep their row with NULL name and price.  ``keep_key``
+    also returns the message key (``topic, partition, offset``).
     """
     items = (catalog(catalog_messages).where(F.col("category").isin(*topics))
              .select(F.col("category").alias("_category"), "item_name", "price"))
     bought = purchases(messages, topics)
     on = (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("item_name"))
-    return enrich(bought, items, on).select("host", "item_name", "price")
+    keys = MESSAGE_KEY if keep_key else []
+    return enrich(bought, items, on).select(*keys, "host", "item_name", "price")
 
 
 def priced(messages: DataFrame, catalog_messages: DataFrame, category: str) -> DataFrame:
@@ -239,16 +241,25 @@ def all_prices(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
 
 def players_full(messages: DataFrame) -> DataFrame:
     """Every player with each guild joined (NULL guild for players without joins)."""
-    joins = guild_joins(messages).select(F.col("host").alias("_join_host"), "guild_name")
-    return (attach_events(players(messages).select(*PLAYER_KEYS), joins, "player_id", "_join_host")
+    joins = guild_joins(messages).select(F.col("host").alias("_join_host"), "guild_name",
+                                         F.col("partition").alias("_join_partition"),
+                                         F.col("offset").alias("_join_offset"))
+    return (attach_events(players(messages).select(*PLAYER_KEYS), joins, "player_id", "_join_host",
+                          salt_columns=["_join_partition", "_join_offset"])
             .select(*PLAYER_KEYS, "guild_name"))
 
 
 def billings(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """One row per player, guild join and purchase; the base of the billing reports."""
-    ledger = all_prices(messages, catalog_messages).select(
-        F.col("host").alias("_buyer"), "item_name", "price")
-    return (attach_events(players_full(messages), ledger, "player_id", "_buyer")
+    """One row per player, guild join and purchase; the base of the billing reports.
+
+    Purchases are attached by a salted join keyed on each message, so a
+    player with a large share of purchases is spread over many tasks.
+    """
+    ledger = priced_purchases(messages, catalog_messages, keep_key=True).select(
+        F.col("host").alias("_buyer"), "item_name", "price", F.col("topic").alias("_bought_topic"),
+        F.col("partition").alias("_bought_partition"), F.col("offset").alias("_bought_offset"))
+    return (attach_events(players_full(messages), ledger, "player_id", "_buyer",
+                          salt_columns=["_bought_topic", "_bought_partition", "_bought_offset"])
             .select(*PLAYER_KEYS, "guild_name", "item_name", "price"))
 
 

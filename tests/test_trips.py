@@ -119,3 +119,26 @@ def test_duration_filter_reaches_the_scan(spark):
     text = plan_text(plan.commuter_subscriber_count(jobs.load(spark, data_dir("sf0.01"))))
     assert "GreaterThanOrEqual(duration_sec,120)" in text
     assert "ReadSchema: struct<trip_id:bigint,duration_sec:bigint,start_date:timestamp_ntz,subscriber_type:string>" in text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_agree_with_each_other(spark, folder):
+    source = data_dir(folder)
+    trips_n = jobs.trips_count(spark, source).first()["trips"]
+
+    def total(df, col):
+        return sum(r[col] for r in df.collect())
+
+    assert total(jobs.trips_by_day(spark, source), "frequency") == trips_n
+    assert total(jobs.trips_by_hour(spark, source), "frequency") == trips_n
+    assert total(jobs.trips_by_start_station(spark, source), "frequency") == trips_n
+    assert total(jobs.trips_by_end_station(spark, source), "frequency") == trips_n
+    assert total(jobs.trips_by_landmark(spark, source), "trips") == trips_n
+    weekday = total(jobs.trips_weekday_by_hour(spark, source), "frequency")
+    weekend = total(jobs.trips_weekend_by_rider_type(spark, source), "trip_freq")
+    assert weekday + weekend == trips_n
+    assert total(jobs.trips_round_trips_by_station(spark, source), "trip_freq") == \
+        jobs.trips_round_trip_count(spark, source).first()["trip_freq"]
+    share = jobs.trips_commuter_subscriber_share(spark, source).first()
+    assert share["subscriber_trips"] == jobs.trips_commuter_subscriber_count(spark, source).first()["trip_freq"]
+    assert 0 <= share["pct"] <= 100
