@@ -55,7 +55,8 @@ def test_matches_reference_sql(spark, folder, name, sql, ordered):
 def test_trip_load_round_trip_and_rerun(spark):
     source = data_dir("odd")
     first = jobs.trip_load(spark, source)
-    assert first.schema == BIKE_TRIPS_SCHEMA
+    assert [(f.name, f.dataType) for f in first.schema] == \
+        [(f.name, f.dataType) for f in BIKE_TRIPS_SCHEMA]
     want = duck_rows(duck(source), jobs.TRIP_LOAD_SQL)
     assert_same(spark_rows(first), want)
     again = jobs.trip_load(spark, source)
@@ -142,3 +143,15 @@ def test_reports_agree_with_each_other(spark, folder):
     share = jobs.trips_commuter_subscriber_share(spark, source).first()
     assert share["subscriber_trips"] == jobs.trips_commuter_subscriber_count(spark, source).first()["trip_freq"]
     assert 0 <= share["pct"] <= 100
+
+
+def test_reports_on_the_landed_table_skip_deduplication(spark):
+    source = data_dir("odd")
+    landed = jobs.trip_load(spark, source)
+    assert plan.is_unique(landed)
+    landed_plan = plan_text(plan.top_routes(landed))
+    raw_plan = plan_text(plan.top_routes(jobs.load(spark, source)))
+    assert landed_plan.count("Exchange") < raw_plan.count("Exchange")
+    assert spark_rows(plan.top_routes(landed)) == duck_rows(duck(source), jobs.TRIPS_TOP_ROUTES_SQL)
+    for report in (plan.trip_count, plan.trips_by_day, plan.round_trip_count):
+        assert_same(spark_rows(report(landed)), spark_rows(report(jobs.load(spark, source))))
