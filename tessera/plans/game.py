@@ -39,7 +39,7 @@ from tessera.functions.payloads import (get_ignoring_case, normalize_json, overr
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
 from tessera.operators.relations import attach_events, enrich, latest_by_key
-from tessera.sources.messages import MESSAGE_KEY
+from tessera.sources.messages import MESSAGE_KEY, are_distinct
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
 GAME_TOPICS = ("swords", "shields", "potions", "guilds", "players")
@@ -95,6 +95,11 @@ def valid_events(messages: DataFrame, topics: Sequence[str] | None = None) -> Da
     return parsed_events(messages, topics).where(F.col("payload").isNotNull())
 
 
+def _once(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Drop repeated messages from ``rows`` unless ``messages`` are declared distinct."""
+    return rows if are_distinct(messages) else rows.distinct()
+
+
 def _purchase_filter(exclude_root: bool = True) -> Column:
     cond = F.col("event_type").isNotNull()
     if exclude_root:
@@ -109,8 +114,9 @@ def purchases(messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS,
     A purchase has a non-null ``event_type``; root-page hits on ``swords`` are
     left out.
     """
-    return (valid_events(messages, topics).where(_purchase_filter(exclude_root))
-            .select(*MESSAGE_KEY, "event_type", "host", *extra).distinct())
+    rows = (valid_events(messages, topics).where(_purchase_filter(exclude_root))
+            .select(*MESSAGE_KEY, "event_type", "host", *extra))
+    return _once(rows, messages)
 
 
 def sword_purchases(messages: DataFrame) -> DataFrame:
@@ -121,10 +127,10 @@ def sword_purchases(messages: DataFrame) -> DataFrame:
 
 def default_hits(messages: DataFrame) -> DataFrame:
     """``partition, offset, timestamp, host, user_agent`` of root-page hits."""
-    return (valid_events(messages, ["swords"]).where(F.col("event_type") == ROOT_EVENT)
+    rows = (valid_events(messages, ["swords"]).where(F.col("event_type") == ROOT_EVENT)
             .select("partition", "offset", "timestamp", "host",
-                    F.col("payload")["User-Agent"].alias("user_agent"))
-            .distinct())
+                    F.col("payload")["User-Agent"].alias("user_agent")))
+    return _once(rows, messages)
 
 
 def guild_joins(messages: DataFrame) -> DataFrame:
@@ -132,11 +138,11 @@ def guild_joins(messages: DataFrame) -> DataFrame:
 
     A leave does not end an earlier membership; it is simply not a join.
     """
-    return (valid_events(messages, ["guilds"])
+    rows = (valid_events(messages, ["guilds"])
             .where(F.col("event_type").isNotNull() & (F.col("event_type") != LEAVE_EVENT))
             .select("partition", "offset", "timestamp",
-                    F.col("event_type").alias("guild_name"), "host")
-            .distinct())
+                    F.col("event_type").alias("guild_name"), "host"))
+    return _once(rows, messages)
 
 
 def players(messages: DataFrame) -> DataFrame:
@@ -277,9 +283,8 @@ def host_activity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
     count of known prices; ``bought`` counts all purchases.
     """
     topics = (*PURCHASE_TOPICS, "guilds")
-    rows = (valid_events(messages, topics)
-            .where(F.col("event_type").isNotNull())
-            .select(*MESSAGE_KEY, "event_type", "host").distinct())
+    rows = _once(valid_events(messages, topics).where(F.col("event_type").isNotNull())
+                 .select(*MESSAGE_KEY, "event_type", "host"), messages)
     items = (catalog(catalog_messages)
              .select(F.col("category").alias("_category"), F.col("item_name").alias("_item"), "price"))
     priced_rows = enrich(rows, items, (F.col("topic") == F.col("_category"))
@@ -496,13 +501,13 @@ def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
     """One row per message: ``topic, partition, offset, timestamp, value``."""
-    return messages.select(*MESSAGE_KEY, "timestamp", "value").distinct()
+    return _once(messages.select(*MESSAGE_KEY, "timestamp", "value"), messages)
 
 
 def topic_counts(messages: DataFrame, expected: Sequence[str] = ALL_TOPICS) -> DataFrame:
     """``topic, messages, empty`` for the expected topics plus any other present."""
     spark = messages.sparkSession
-    present = messages.select(*MESSAGE_KEY).distinct().groupBy("topic").agg(
+    present = _once(messages.select(*MESSAGE_KEY), messages).groupBy("topic").agg(
         F.count(F.lit(1)).alias("_n"))
     wanted = spark.createDataFrame([(t,) for t in expected], "topic string")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
@@ -515,8 +520,9 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     raw = F.col("value").cast("string")
     good = F.is_valid_utf8(raw) & payload_map(raw).isNotNull()
     reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(~good, F.lit("malformed"))
-    return (messages.select(*MESSAGE_KEY, "timestamp", reason.alias("reason"), raw.alias("raw"))
-            .where(F.col("reason").isNotNull()).distinct())
+    rows = (messages.select(*MESSAGE_KEY, "timestamp", reason.alias("reason"), raw.alias("raw"))
+            .where(F.col("reason").isNotNull()))
+    return _once(rows, messages)
 
 
 def raw_archive(messages: DataFrame, keep_time: bool = False) -> DataFrame:
@@ -535,6 +541,6 @@ def raw_archive(messages: DataFrame, keep_time: bool = False) -> DataFrame:
 
 def mask_payloads(messages: DataFrame, values: Mapping[str, str] = DEFAULT_MASK) -> DataFrame:
     """``topic, partition, offset, payload`` with chosen keys set or added."""
-    return (valid_events(messages)
-            .select(*MESSAGE_KEY, override_fields(F.col("raw"), values).alias("payload"))
-            .distinct())
+    rows = valid_events(messages).select(*MESSAGE_KEY,
+                                         override_fields(F.col("raw"), values).alias("payload"))
+    return _once(rows, messages)

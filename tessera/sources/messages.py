@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import MESSAGE_SCHEMA
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+# Column metadata on ``offset`` declaring that each message appears once.
+DISTINCT_MESSAGES = {"distinct_messages": True}
+
+
+def are_distinct(messages: DataFrame) -> bool:
+    """True when the envelope rows declare one row per message (e.g. the raw archive)."""
+    return bool(messages.schema["offset"].metadata.get("distinct_messages"))
 
 
 def read_topic(spark: SparkSession, source: str, topics: Iterable[str] | None = None,
@@ -50,12 +57,14 @@ def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None =
 
     The archive keeps each distinct message's text and typed ``message_time``;
     reading it back as envelopes lets reports run on it unchanged, and a topic
-    filter becomes partition pruning instead of a scan of every topic.
+    filter becomes partition pruning instead of a scan of every topic.  The
+    rows declare themselves distinct, so reports skip their de-duplication.
     """
     df = spark.read.parquet(path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"),
+    offset = F.col("offset").alias("offset", metadata=DISTINCT_MESSAGES)
+    return df.select("topic", "partition", offset, F.col("message_time").alias("timestamp"),
                      F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
                      F.col("raw").cast("binary").alias("value"))
 

@@ -177,3 +177,6 @@ def test_reports_read_the_archive_like_the_export(spark):
     assert got == want
     text = plan_text(plan.guild_joins(archived))
     assert "PartitionFilters: [isnotnull(topic" in text
+    # The archive holds each message once, so no de-duplication exchange remains.
+    assert "Exchange" not in plan_text(plan.sword_purchases(archived))
+    assert "Exchange" in plan_text(plan.sword_purchases(jobs.load_game(spark, source)))
