@@ -2,11 +2,13 @@
 
 Input is the raw trip export (see ``tessera.sources.tables.BIKE_TRIPS_SCHEMA``).
 The export repeats about 0.3% of trips as identical rows, so every count is of
-distinct ``trip_id``: :func:`distinct_trips` projects the columns a query needs,
-applies its filter (valid before de-duplication because copies are identical)
-and keeps one row per ``trip_id``.  The de-duplication exchange is hashed on
-``trip_id``, which is unique, so a station holding a large share of trips does
-not concentrate work; the grouping after it aggregates map-side first.
+distinct ``trip_id``: :func:`distinct_trips` applies a query's filter (valid
+before de-duplication because copies are identical), projects the columns the
+query outputs and keeps one row per ``trip_id``.  The de-duplication exchange
+is hashed on values that include the unique ``trip_id``, so a station holding
+a large share of trips does not concentrate work; the grouping after it
+aggregates map-side first.  A trips table landed by :func:`land_trips`
+declares ``trip_id`` unique and skips the de-duplication altogether.
 
 Names are compared as exact text: a renamed station or one with a trailing
 blank forms its own group.
