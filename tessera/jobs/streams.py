@@ -17,8 +17,13 @@ from tessera.streaming.landing import land_exam_attempts, land_purchases
 from tessera.streaming.sales import maintain_item_sales
 
 
+# Bumped whenever a stream's state or output layout changes, so a new layout
+# never resumes from a checkpoint written by an older one.
+STREAM_LAYOUT = "v1"
+
+
 def _locations(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
-    root = output_path(spark, "streams", name, source_key(source_dir))
+    root = output_path(spark, "streams", STREAM_LAYOUT, name, source_key(source_dir))
     return f"{root}/data", f"{root}/checkpoint"
 
 
