@@ -96,7 +96,9 @@ def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
     """Run the ingest into ``out_dir``; returns ``table_name, row_count`` per published table."""
     check_topics(messages, expected)
     archive_path = f"{out_dir}/raw"
-    (raw_archive(messages, keep_time=True)
+    # Rebalancing by topic lets adaptive execution size the files of each
+    # topic folder, splitting a large topic and merging small ones.
+    (raw_archive(messages, keep_time=True).hint("rebalance", "topic")
      .write.mode("overwrite").partitionBy("topic").parquet(archive_path))
     archived = spark.read.parquet(archive_path)
 

@@ -145,4 +145,5 @@ def write_topic(df: DataFrame, sink: str, payload: Column, topic: str | Column |
             messages = messages.withColumn(name, F.lit(None).cast(dtype))
     messages = messages.withColumn("timestampType", F.lit(0))
     (messages.select("partition", "offset", "timestamp", "timestampType", "key", "value", "topic")
+     .hint("rebalance", "topic")
      .write.mode("append").partitionBy("topic").parquet(sink))
