@@ -10,10 +10,12 @@ array or a bare scalar), which doubles as the validity test.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STRING_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
@@ -79,3 +81,20 @@ def utc_text(ts: Column | str) -> Column:
     """
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
     return wall.cast("string")
+
+
+def normalize_payload(df: DataFrame, text: str, fn: Callable[[str], str] | None = None,
+                      out: str = "munged") -> DataFrame:
+    """Add ``out``: each payload re-serialised, by default with built-in JSON functions.
+
+    ``fn`` replaces the default with a caller's own text-to-text function,
+    applied in Arrow batches (NULL in, NULL out); the default stays in the JVM.
+    """
+    if fn is None:
+        return df.withColumn(out, normalize_json(text))
+
+    @F.pandas_udf(T.StringType())
+    def apply(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else fn(t))
+
+    return df.withColumn(out, apply(F.col(text)))

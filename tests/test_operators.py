@@ -121,3 +121,13 @@ def test_json_array_files(spark, scratch):
     got = read_json_records(spark, path, T.StructType([T.StructField("a", T.LongType()),
                                                        T.StructField("b", T.StringType())]))
     assert sorted(tuple(r) for r in got.collect()) == [(1, None), (2, None), (3, "x")]
+
+
+def test_normalize_payload_default_and_custom(spark):
+    from tessera.functions.payloads import normalize_payload
+    df = spark.createDataFrame([('{"b": 1,  "a": "x"}',), (None,)], "s string")
+    default = [r["munged"] for r in normalize_payload(df, "s").collect()]
+    assert json.loads(default[0]) == {"b": 1, "a": "x"} and default[1] is None
+    custom = [r["munged"] for r in normalize_payload(df, "s", fn=lambda t: json.dumps(json.loads(t),
+                                                                                      sort_keys=True)).collect()]
+    assert custom == ['{"a": "x", "b": 1}', None]
