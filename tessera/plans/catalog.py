@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators.relations import latest_by_key
 from tessera.plans import game
 from tessera.plans.ingest import row_counts
+from tessera.session import ensure_checkpoint_dir
 
 CATALOG_COLUMNS = ["category", "item_name", "inventory_id", "item_kind", "item_length",
                    "item_weight", "price", "updated_at"]
@@ -34,6 +35,7 @@ def _existing(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | No
 def merge_latest(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
                  order: tuple[str, ...]) -> DataFrame:
     """Merge ``incoming`` into the Parquet table at ``path``; newest row per key wins."""
+    ensure_checkpoint_dir(spark)
     current = _existing(spark, path, incoming)
     candidates = incoming if current is None else current.unionByName(incoming)
     merged = latest_by_key(candidates, keys, order).select(*incoming.columns).checkpoint()

@@ -45,6 +45,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when only the setting names it.
+
+    Spark reads ``spark.checkpoint.dir`` when the context starts; a session
+    configured later still has the setting but no checkpoint folder yet.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_root(spark)}/tessera/checkpoints")
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A deterministic location under the shared folder, so reruns replace it."""
     return "/".join([shared_root(spark), "tessera", *parts])
