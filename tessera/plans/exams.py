@@ -104,9 +104,10 @@ def parse_attempts(messages: DataFrame, text: Column | None = None) -> DataFrame
     keep = [c for c in [*MESSAGE_KEY, "timestamp"] if c in messages.columns]
     parsed = messages.select(*keep, raw.alias("raw")).withColumn(
         "_j", F.from_json("raw", TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))
-    valid = (F.col("raw").isNotNull() & (F.length(F.trim("raw")) > 0)
-             & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
-             & F.ltrim("raw").startswith("{"))
+    # An object starts with "{" after any whitespace; arrays, scalars and
+    # truncated text are flagged by the parser's corrupt-record column.
+    valid = (F.col("raw").rlike(r"^\s*\{") & F.col("_j").isNotNull()
+             & F.col(f"_j.{CORRUPT}").isNull())
     return (parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumn("attempt", F.when(F.col("valid"), _typed(F.col("_j"))))
             .drop("_j"))

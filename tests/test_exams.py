@@ -143,3 +143,9 @@ def test_ingest_refuses_to_overwrite(spark, scratch):
     assert "questions" in nested.schema["sequences"].dataType.fieldNames()
     with pytest.raises(Exception):
         plan.ingest(spark, messages, out)
+
+
+def test_object_after_leading_whitespace_is_valid(spark):
+    # Made-up payloads: an object after a newline and tab, and blank text.
+    df = plan.parse_attempts(_messages(spark, ["\n\t" + _attempt(1), "  \n", "\t[1]"]))
+    assert [r["valid"] for r in df.orderBy("offset").collect()] == [True, False, False]
