@@ -39,7 +39,7 @@ from tessera.functions.payloads import (get_ignoring_case, normalize_json, overr
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
 from tessera.operators.relations import attach_events, enrich, latest_by_key
-from tessera.sources.messages import MESSAGE_KEY, are_distinct
+from tessera.sources.messages import MESSAGE_KEY, are_distinct, as_text
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
 GAME_TOPICS = ("swords", "shields", "potions", "guilds", "players")
@@ -84,7 +84,8 @@ def parsed_events(messages: DataFrame, topics: Sequence[str] | None = None) -> D
     ``host`` (key ``Host`` in any case).  The topic filter reaches the scan.
     """
     df = messages if topics is None else messages.where(F.col("topic").isin(*topics))
-    return (df.select(*MESSAGE_KEY, "timestamp", F.col("value").cast("string").alias("raw"))
+    # Bytes that are not valid UTF-8 decode to NULL, so they never parse.
+    return (df.select(*MESSAGE_KEY, "timestamp", as_text("value").alias("raw"))
             .withColumn("payload", payload_map("raw"))
             .withColumn("event_type", F.col("payload")["event_type"])
             .withColumn("host", get_ignoring_case("payload", "Host")))

@@ -141,3 +141,11 @@ def test_latest_membership_bills_each_purchase_once(spark):
     assert [tuple(r) for r in game.bill_by_guild(msgs, cat, membership="latest").collect()] == [("g2", 10)]
     with pytest.raises(ValueError):
         game.bill_by_player(msgs, cat, membership="first")
+
+
+def test_invalid_utf8_payload_is_bad_not_a_purchase(spark):
+    # Made-up message whose bytes are deliberately not valid UTF-8.
+    row = ("swords", 0, 0, T0, 0, None, b'{"event_type": "blade", "Host": "p\xff"}')
+    msgs = spark.createDataFrame([row], MESSAGE_SCHEMA)
+    assert game.sword_purchases(msgs).count() == 0
+    assert [r["reason"] for r in game.bad_messages(msgs).collect()] == ["malformed"]
