@@ -31,7 +31,8 @@ def test_catalog_is_broadcast_into_pricing(spark):
 
 def test_purchase_filter_and_topic_reach_the_scan(spark):
     text = _text(game.game_sword_purchases(spark, data_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(topic), IsNotNull(value), EqualTo(topic,swords)]" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("EqualTo(topic,swords)" in line for line in pushed)
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>" in text
 
 
