@@ -492,7 +492,9 @@ def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame
 
     Repeats do not change a distinct count, so no de-duplication pass is needed.
     """
-    hosts = valid_events(messages, PURCHASE_TOPICS).where(_purchase_filter()).select("host")
+    event_type = F.col("event_type")
+    hosts = (valid_events(messages, PURCHASE_TOPICS)
+             .where(event_type.isNotNull() & (event_type != ROOT_EVENT)).select("host"))
     return approx_distinct_count(hosts, "host", name="players_estimate", rsd=rsd)
 
 
