@@ -175,3 +175,18 @@ def exam_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 EXAM_INGEST_SQL = f"WITH {VALID_CTE} SELECT {FLAT_SELECT} FROM valid"
+
+
+def exams_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempts, all-correct attempts and share of correct answers per exam name."""
+    return plan.outcomes(load(spark, source_dir))
+
+
+EXAMS_OUTCOMES_SQL = ATTEMPTS_CTE + (
+    f"SELECT {_s('exam_name')} AS exam_name, CAST(count(*) AS BIGINT) AS attempts, "
+    f"CAST(count(*) FILTER (WHERE {_s('sequences.counts.all_correct')} = 'true') AS BIGINT) AS all_correct, "
+    f"CAST(sum({_i('sequences.counts.correct')}) AS BIGINT) AS correct, "
+    f"CAST(sum({_i('sequences.counts.total')}) AS BIGINT) AS total, "
+    f"CASE WHEN sum({_i('sequences.counts.total')}) = 0 THEN NULL ELSE "
+    f"100.0 * sum({_i('sequences.counts.correct')}) / sum({_i('sequences.counts.total')}) END AS pct_correct "
+    "FROM distinct_attempts GROUP BY 1 ORDER BY attempts DESC, exam_name NULLS LAST")

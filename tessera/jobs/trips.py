@@ -312,3 +312,15 @@ STATION_NAME_DRIFT_SQL = (
     "t.start_station_name AS trip_name, CAST(count(*) AS BIGINT) AS trips FROM t "
     "LEFT JOIN bike_stations s ON t.start_station_id = s.station_id "
     "WHERE s.name IS DISTINCT FROM t.start_station_name GROUP BY 1, 2, 3 ORDER BY 1, 3")
+
+
+def trips_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per rider type and duration band (short, commute range, long)."""
+    return plan.duration_profile(load(spark, source_dir))
+
+
+TRIPS_DURATION_PROFILE_SQL = (
+    TRIPS_CTE + "SELECT subscriber_type, CASE WHEN duration_sec < 120 THEN 'short' "
+    "WHEN duration_sec <= 50400 THEN 'commute_range' ELSE 'long' END AS band, "
+    "CAST(count(*) AS BIGINT) AS trips FROM t GROUP BY 1, 2 "
+    "ORDER BY subscriber_type NULLS LAST, band")

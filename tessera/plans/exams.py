@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.metrics import count_rows, distinct_count
+from tessera.operators.metrics import count_rows, distinct_count, percent
 from tessera.operators.ranking import extremes, order_by
 from tessera.operators.reshape import flatten, json_key_paths
 from tessera.sources import json_files
@@ -227,6 +227,27 @@ def attempts_for(messages: DataFrame, name: str = DEFAULT_EXAM) -> DataFrame:
     return count_rows(df, F.col("exam_name") == name, name="total_count")
 
 
+def outcomes(messages: DataFrame) -> DataFrame:
+    """``exam_name, attempts, all_correct, correct, total, pct_correct`` per exam name.
+
+    Over distinct attempts: how many attempts, how many had every answer
+    right, the summed correct and total answer counts, and
+    ``100 * correct / total`` (NULL when no answer counts are known).
+    Attempts without a name form the NULL row.
+    """
+    counts = F.col("a.sequences.counts")
+    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"),
+                           (counts["all_correct"] == "true").alias("_all"),
+                           counts["correct"].alias("_correct"), counts["total"].alias("_total"))
+    summary = df.groupBy("exam_name").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("_all")).cast("bigint").alias("all_correct"),
+        F.sum("_correct").cast("bigint").alias("correct"),
+        F.sum("_total").cast("bigint").alias("total"))
+    return (summary.withColumn("pct_correct", percent(F.col("correct"), F.col("total")))
+            .orderBy(F.col("attempts").desc(), F.col("exam_name").asc_nulls_last()))
+
+
 def payload_structure(messages: DataFrame) -> DataFrame:
     """``path, kinds, payloads`` for every key path found in any attempt payload."""
     return json_key_paths(messages.select(as_text("value").alias("raw")), "raw")

@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.temporal import (AFTERNOON, MORNING, day_name, day_number,
-                                        hour_of_day, in_time_bands, is_commute,
-                                        is_weekday, is_weekend)
+from tessera.functions.temporal import (AFTERNOON, COMMUTE_MAX_SEC, COMMUTE_MIN_SEC, MORNING,
+                                        day_name, day_number, hour_of_day, in_time_bands,
+                                        is_commute, is_weekday, is_weekend)
 from tessera.operators.metrics import (approx_distinct_count, count_rows, distinct_count,
                                        frequency, percent, time_span)
 from tessera.operators.ranking import order_by, top_k
@@ -272,3 +272,34 @@ def station_name_drift(trips: DataFrame, stations: DataFrame) -> DataFrame:
             .select(F.col("start_station_id").alias("station_id"), "current_name",
                     F.col("start_station_name").alias("trip_name"), "trips")
             .orderBy("station_id", "trip_name"))
+
+
+# Duration bands: shorter than a commute, within the commute bounds, longer.
+DURATION_BANDS = (("short", None, COMMUTE_MIN_SEC - 1),
+                  ("commute_range", COMMUTE_MIN_SEC, COMMUTE_MAX_SEC),
+                  ("long", COMMUTE_MAX_SEC + 1, None))
+
+
+def duration_band() -> Column:
+    """Band name of ``duration_sec`` (inclusive bounds as in :data:`DURATION_BANDS`)."""
+    expr = None
+    for name, lo, hi in DURATION_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("duration_sec") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("duration_sec") <= hi)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
+def duration_profile(trips: DataFrame) -> DataFrame:
+    """``subscriber_type, band, trips``: distinct trips per rider type and duration band.
+
+    The bands are the commuter duration bounds (120 and 50,400 seconds
+    inclusive), so the report shows how much of each rider type's traffic the
+    commuter definition keeps out on duration alone.
+    """
+    df = distinct_trips(trips, ["subscriber_type", duration_band().alias("band")])
+    return (frequency(df, ["subscriber_type", "band"], name="trips")
+            .orderBy(F.col("subscriber_type").asc_nulls_last(), "band"))

@@ -23,6 +23,7 @@ CASES = [
     ("exams_attempts_for", jobs.EXAMS_ATTEMPTS_FOR_SQL, False),
     ("exams_flat", jobs.EXAMS_FLAT_SQL, False),
     ("exam_ingest", jobs.EXAM_INGEST_SQL, False),
+    ("exams_outcomes", jobs.EXAMS_OUTCOMES_SQL, False),
 ]
 
 

@@ -40,6 +40,7 @@ CASES = [
     ("trips_weekend_by_rider_type", jobs.TRIPS_WEEKEND_BY_RIDER_TYPE_SQL, False),
     ("trips_by_landmark", jobs.TRIPS_BY_LANDMARK_SQL, True),
     ("station_name_drift", jobs.STATION_NAME_DRIFT_SQL, True),
+    ("trips_duration_profile", jobs.TRIPS_DURATION_PROFILE_SQL, True),
 ]
 
 
