@@ -113,8 +113,22 @@ def parse_attempts(messages: DataFrame, text: Column | None = None) -> DataFrame
             .drop("_j"))
 
 
+def is_landed(attempt_source: DataFrame) -> bool:
+    """True for the nested dataset that :func:`ingest` lands (typed columns, no payload bytes)."""
+    return "value" not in attempt_source.columns and "sequences" in attempt_source.columns
+
+
 def attempts(messages: DataFrame) -> DataFrame:
-    """Valid attempts, one typed struct column ``a`` per message (resends kept)."""
+    """Valid attempts, one typed struct column ``a`` per message (resends kept).
+
+    Accepts exam-topic envelopes (parsed here) or the landed nested dataset,
+    which is already typed: reports then read Parquet columns and parse no
+    JSON at all.
+    """
+    if is_landed(messages):
+        fields = [F.col(f.name) for f in ATTEMPT_SCHEMA.fields]
+        typed = F.struct(*fields)
+        return messages.select(F.to_json(typed).alias("raw"), typed.alias("a"))
     return (parse_attempts(messages).where("valid")
             .select(*[c for c in [*MESSAGE_KEY, "timestamp"] if c in messages.columns],
                     "raw", F.col("attempt").alias("a")))
@@ -273,6 +287,8 @@ def ingest(spark, messages: DataFrame, out_dir: str) -> DataFrame:
 
     Outputs are never overwritten: writing into an existing folder fails
     before anything is written, the nested dataset being written first.
+    The reports in this module also run on the nested dataset read back
+    (``spark.read.parquet(f"{out_dir}/nested")``) without parsing any JSON.
     """
     parsed = parse_attempts(messages)
     nested_path, flat_path = f"{out_dir}/nested", f"{out_dir}/flat"

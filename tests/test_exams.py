@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from helpers import assert_same, data_dir, duck, duck_rows, spark_rows
+from helpers import assert_same, data_dir, duck, duck_rows, plan_text, spark_rows
 from tessera.jobs import exams as jobs
 from tessera.plans import exams as plan
 from tessera.sources.tables import MESSAGE_SCHEMA
@@ -150,3 +150,16 @@ def test_object_after_leading_whitespace_is_valid(spark):
     # Made-up payloads: an object after a newline and tab, and blank text.
     df = plan.parse_attempts(_messages(spark, ["\n\t" + _attempt(1), "  \n", "\t[1]"]))
     assert [r["valid"] for r in df.orderBy("offset").collect()] == [True, False, False]
+
+
+def test_reports_run_on_the_landed_nested_dataset(spark, scratch):
+    source = data_dir("odd")
+    messages = jobs.load(spark, source)
+    out = scratch + "/exam_landed_reports"
+    plan.ingest(spark, messages, out)
+    nested = spark.read.parquet(out + "/nested")
+    assert plan.is_landed(nested) and not plan.is_landed(messages)
+    for report in (plan.most_taken, plan.scores, plan.counts_preview, plan.least_taken,
+                   plan.distinct_pairs, plan.outcomes, plan.flat_distinct_attempts):
+        assert_same(spark_rows(report(nested)), spark_rows(report(messages)))
+    assert "from_json" not in plan_text(plan.most_taken(nested))
