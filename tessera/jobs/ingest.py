@@ -9,7 +9,7 @@ from tessera.jobs.game import load_catalog, load_game
 from tessera.plans.catalog import publish_views
 from tessera.plans.ingest import ingest_game
 from tessera.plans.routing import route_requests
-from tessera.session import output_path
+from tessera.session import output_path, source_key
 from tessera.sources.messages import write_topic
 from tessera.sources.tables import read_table
 
@@ -26,12 +26,26 @@ def game_catalog_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_views(spark)
 
 
+def routed_sink(spark: SparkSession, source_dir: str) -> str:
+    """Topic folder the routed events of one request log are appended to.
+
+    A rerun appends the same messages again; with the same topic, partition
+    and offset they are replays, which every reader drops.
+    """
+    return output_path(spark, "routed_events", "v1", source_key(source_dir))
+
+
 def request_routing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Route the request log into topic events; append them as keyless JSON messages."""
+    """Route the request log into topic events; append them as keyless JSON messages.
+
+    A broker numbers messages itself; the Parquet topic folder numbers them by
+    request id (partition 0), so the appended messages stay distinct when read
+    back as a topic.
+    """
     events = route_requests(read_table(spark, source_dir, "web_requests"),
                             read_table(spark, source_dir, "game_routes"))
-    sink = output_path(spark, "routed_events")
-    landed = events.select("request_id", "received_at", "topic", "event_type", "host", "payload")
-    write_topic(landed.withColumnRenamed("received_at", "timestamp"), sink,
-                payload=F.col("payload"))
+    sink = routed_sink(spark, source_dir)
+    messages = events.select("topic", F.lit(0).alias("partition"), F.col("request_id").alias("offset"),
+                             F.col("received_at").alias("timestamp"), "payload")
+    write_topic(messages, sink, payload=F.col("payload"))
     return events

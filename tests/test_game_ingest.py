@@ -180,3 +180,12 @@ def test_reports_read_the_archive_like_the_export(spark):
     # The archive holds each message once, so no de-duplication exchange remains.
     assert "Exchange" not in plan_text(plan.sword_purchases(archived))
     assert "Exchange" in plan_text(plan.sword_purchases(jobs.load_game(spark, source)))
+
+
+def test_routed_messages_read_back_as_distinct_topic_messages(spark):
+    from tessera.sources.messages import read_topic
+    routed = ingest_jobs.request_routing(spark, data_dir("odd"))
+    n = routed.count()
+    back = read_topic(spark, ingest_jobs.routed_sink(spark, data_dir("odd")))
+    assert back.where(F.col("offset").isNull()).count() == 0
+    assert back.select("topic", "partition", "offset").distinct().count() == n
