@@ -301,6 +301,18 @@ TRIPS_BY_LANDMARK_SQL = (
     "GROUP BY 1 ORDER BY trips DESC, landmark NULLS LAST")
 
 
+def trips_by_end_landmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per city of the end station, busiest first; undocked trips form the NULL row."""
+    return plan.trips_by_landmark(load(spark, source_dir),
+                                  read_table(spark, source_dir, "bike_stations"), "end_station_id")
+
+
+TRIPS_BY_END_LANDMARK_SQL = (
+    TRIPS_CTE + "SELECT s.landmark, CAST(count(*) AS BIGINT) AS trips FROM t "
+    "LEFT JOIN bike_stations s ON t.end_station_id = s.station_id "
+    "GROUP BY 1 ORDER BY trips DESC, landmark NULLS LAST")
+
+
 def station_name_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exported start-station names that differ from the stations' current names."""
     return plan.station_name_drift(load(spark, source_dir),

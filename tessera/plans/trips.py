@@ -241,16 +241,18 @@ def weekend_by_rider_type(trips: DataFrame) -> DataFrame:
     return frequency(df, ["subscriber_type"], name="trip_freq")
 
 
-def trips_by_landmark(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """``landmark, trips``: distinct trips per city of their start station, busiest first.
+def trips_by_landmark(trips: DataFrame, stations: DataFrame,
+                      station_col: str = "start_station_id") -> DataFrame:
+    """``landmark, trips``: distinct trips per city of their start (or end) station.
 
     The station table is a small lookup (one row per station id), broadcast
-    after a row-count check; trips whose station id is not in it form the
-    NULL landmark row.
+    after a row-count check; trips whose station id is not in it -- or, for
+    end stations, trips never docked -- form the NULL landmark row.  Busiest
+    first.
     """
-    starts = distinct_trips(trips, ["start_station_id"])
+    ends = distinct_trips(trips, [F.col(station_col).alias("_trip_station")])
     cities = stations.select(F.col("station_id").alias("_station_id"), "landmark")
-    joined = enrich(starts, cities, F.col("start_station_id") == F.col("_station_id"))
+    joined = enrich(ends, cities, F.col("_trip_station") == F.col("_station_id"))
     return order_by(frequency(joined, ["landmark"], name="trips"),
                     F.col("trips").desc(), "landmark")
 

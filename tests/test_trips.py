@@ -41,6 +41,7 @@ CASES = [
     ("trips_by_landmark", jobs.TRIPS_BY_LANDMARK_SQL, True),
     ("station_name_drift", jobs.STATION_NAME_DRIFT_SQL, True),
     ("trips_duration_profile", jobs.TRIPS_DURATION_PROFILE_SQL, True),
+    ("trips_by_end_landmark", jobs.TRIPS_BY_END_LANDMARK_SQL, True),
 ]
 
 
