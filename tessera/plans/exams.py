@@ -26,6 +26,7 @@ from tessera.operators.ranking import extremes, order_by
 from tessera.operators.reshape import flatten, json_key_paths
 from tessera.sources import json_files
 from tessera.sources.messages import MESSAGE_KEY, as_text
+from tessera.sources.tables import write_parquet
 
 CORRUPT = "_corrupt_record"
 COUNT_FIELDS = ["incomplete", "submitted", "incorrect", "all_correct", "correct", "total",
@@ -292,9 +293,9 @@ def ingest(spark, messages: DataFrame, out_dir: str) -> DataFrame:
     """
     parsed = parse_attempts(messages)
     nested_path, flat_path = f"{out_dir}/nested", f"{out_dir}/flat"
-    parsed.where("valid").select("attempt.*").write.mode("errorifexists").parquet(nested_path)
-    (parsed.where(~F.col("valid")).select(*MESSAGE_KEY, "timestamp", "raw")
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    write_parquet(parsed.where("valid").select("attempt.*"), nested_path)
+    write_parquet(parsed.where(~F.col("valid")).select(*MESSAGE_KEY, "timestamp", "raw"),
+                  f"{out_dir}/quarantine")
     nested = spark.read.parquet(nested_path)
-    flatten(nested, exclude=NESTED_ONLY).write.mode("errorifexists").parquet(flat_path)
+    write_parquet(flatten(nested, exclude=NESTED_ONLY), flat_path)
     return spark.read.parquet(flat_path)

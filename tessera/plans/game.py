@@ -32,12 +32,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.payloads import (get_ignoring_case, normalize_json, override_fields,
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
+from tessera.operators.ranking import rank_within
 from tessera.operators.relations import attach_events, enrich, latest_by_key
 from tessera.sources.messages import MESSAGE_KEY, are_distinct, as_text
 
@@ -482,9 +483,8 @@ def item_popularity(messages: DataFrame, catalog_messages: DataFrame) -> DataFra
     items = catalog(catalog_messages).select("category", "item_name")
     joined = items.join(counts, (F.col("category") == F.col("_topic"))
                         & (F.col("item_name") == F.col("_name")), "left")
-    w = Window.partitionBy("category").orderBy(F.col("purchases").desc())
-    return (joined.select("category", "item_name", F.coalesce("_n", F.lit(0)).alias("purchases"))
-            .withColumn("rank", F.rank().over(w).cast("int")))
+    counted = joined.select("category", "item_name", F.coalesce("_n", F.lit(0)).alias("purchases"))
+    return rank_within(counted, ["category"], "purchases")
 
 
 def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame:

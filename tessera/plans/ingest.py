@@ -20,14 +20,13 @@ Reruns overwrite every output with the same content.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.payloads import payload_map
 from tessera.operators.reshape import json_object_keys, promote_json_keys
-from tessera.operators.relations import latest_by_key
+from tessera.operators.relations import latest_by_key, union_all
 from tessera.plans.game import ALL_TOPICS, LEAVE_EVENT, ROOT_EVENT, raw_archive
 from tessera.sources.tables import publish_table
 
@@ -117,4 +116,4 @@ def row_counts(spark: SparkSession, names: Sequence[str], label: str) -> DataFra
     """``<label>, row_count`` of catalog tables or views, counted in one job."""
     counts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias(label), "row_count") for n in names]
-    return reduce(DataFrame.unionByName, counts)
+    return union_all(*counts)

@@ -131,3 +131,22 @@ def test_normalize_payload_default_and_custom(spark):
     custom = [r["munged"] for r in normalize_payload(df, "s", fn=lambda t: json.dumps(json.loads(t),
                                                                                       sort_keys=True)).collect()]
     assert custom == ['{"a": "x", "b": 1}', None]
+
+
+def test_total_by_rank_within_and_message_decoding(spark):
+    from tessera.functions.payloads import is_json_object
+    from tessera.operators.metrics import total_by
+    from tessera.operators.ranking import rank_within
+    from tessera.sources.messages import decode_messages
+    df = spark.createDataFrame([("a", "x", 3), ("a", "y", 3), ("a", "z", 1), ("b", "w", None)],
+                               "g string, k string, v int")
+    assert {r["g"]: r["total"] for r in total_by(df, ["g"], "v").collect()} == {"a": 7, "b": None}
+    ranks = {r["k"]: r["rank"] for r in rank_within(df.where("v is not null"), ["g"], "v").collect()}
+    assert ranks == {"x": 1, "y": 1, "z": 3}
+    envelopes = spark.createDataFrame([("t", 0, 1, None, 0, None, bytearray(b'{"a": 1}'))],
+                                      "topic string, partition int, offset long, timestamp timestamp, "
+                                      "timestampType int, key binary, value binary")
+    decoded = decode_messages(envelopes).first()
+    assert decoded["raw"] == '{"a": 1}' and decoded["topic"] == "t"
+    texts = spark.createDataFrame([('{"a": 1}',), ("[1]",), ("x",)], "s string")
+    assert [r[0] for r in texts.select(is_json_object("s")).collect()] == [True, False, False]
