@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from tessera.jobs import exams, game, ingest, streams, trips
 from tessera.session import build_session
 
@@ -22,7 +24,9 @@ def available_jobs() -> dict[str, object]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name.startswith("load"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "source_dir"]:
+            signature = inspect.signature(fn)
+            if (list(signature.parameters) == ["spark", "source_dir"]
+                    and signature.return_annotation in ("DataFrame", DataFrame)):
                 found[name] = fn
     return dict(sorted(found.items()))
 

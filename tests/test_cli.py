@@ -12,6 +12,7 @@ def test_lists_jobs_of_each_workload():
     for name in ("trips_commuter_top_routes", "exams_flat", "game_bill_by_player", "game_ingest",
                  "request_routing", "game_stream_landing", "trip_load"):
         assert name in jobs
+    assert "routed_sink" not in jobs and "load_game" not in jobs
 
 
 def test_runs_a_job_to_parquet(spark, scratch):
