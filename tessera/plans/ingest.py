@@ -20,6 +20,7 @@ Reruns overwrite every output with the same content.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ TABLES: dict[str, tuple[str, str | None, str | None]] = {
 }
 
 
+# Table writes submitted at once by one ingest run.
+PUBLISH_THREADS = 4
+
+
 class EmptyTopicError(RuntimeError):
     """An expected topic holds no messages; nothing was written."""
 
@@ -106,9 +111,14 @@ def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
 
     keys = topic_keys(archived, [spec[0] for spec in TABLES.values()])
-    for table, (topic, excluded, latest_key) in TABLES.items():
-        df = parsed_table(archived, topic, keys[topic], excluded, latest_key)
-        publish_table(df, table, f"{out_dir}/tables/{table}")
+    tables = {table: parsed_table(archived, topic, keys[topic], excluded, latest_key)
+              for table, (topic, excluded, latest_key) in TABLES.items()}
+    # The eight writes are independent jobs over different archive partitions;
+    # submitting them together lets the scheduler fill the cluster with all of
+    # them instead of running eight short jobs one after another.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(lambda item: publish_table(item[1], item[0], f"{out_dir}/tables/{item[0]}"),
+                      tables.items()))
     return row_counts(spark, list(TABLES), "table_name")
 
 
