@@ -25,13 +25,26 @@ DEFAULT_CONF = {
 }
 
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "tessera", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the adaptive settings above."""
+                  conf: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the adaptive settings above.
+
+    ``rocksdb_state`` keeps streaming state (replay keys, running counts) in
+    RocksDB on local disk instead of executor memory, for long-running
+    streams with large state.  A checkpoint keeps the provider it was started
+    with, so choose it before a stream's first run.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(ROCKSDB_STATE if rocksdb_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
