@@ -82,3 +82,21 @@ def test_bounded_replay_window_still_lands_each_message_once(spark, scratch):
     landed = spark.read.parquet(out)
     assert landed.count() == landed.select("topic", "partition", "offset").distinct().count()
     assert landed.count() == len(duck_rows(duck(source), streams.GAME_STREAM_LANDING_SQL))
+
+
+def test_landing_with_rocksdb_state(spark, scratch):
+    from tessera.session import ROCKSDB_STATE
+    key, provider = next(iter(ROCKSDB_STATE.items()))
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, provider)
+    try:
+        out, ckpt = scratch + "/rocks_landed", scratch + "/rocks_ckpt"
+        land_purchases(stream_topic(spark, data_dir("odd"), file_glob="game_messages.parquet"),
+                       out, ckpt).awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    landed = spark.read.parquet(out)
+    assert landed.count() == len(duck_rows(duck(data_dir("odd")), streams.GAME_STREAM_LANDING_SQL))
