@@ -118,15 +118,16 @@ def repeated_windows(texts: DataFrame, resolve: Resolve, *, window: int, gram: i
     spans as (doc, start, more).
     """
     runs = texts.mapInArrow(_scan(window, gram, by_words), RUN)
-    common = runs.groupBy("key").count().where("count > 1").select("key")
+    # Written tables on both sides let adaptive execution split a join at a very common key.
+    common = materialise(runs.groupBy("key").count().where("count > 1").select("key"), "anchors")
     runs = materialise(runs.join(common, "key"), "runs")
 
     place = F.struct("doc", "start")
 
     def settled(rows: DataFrame, by: list[str]) -> DataFrame:
         """Spans that repeat as a whole, decided by what the group's places are."""
-        groups = rows.groupBy(*by).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-        found = rows.join(groups.drop("last"), by)
+        places = rows.groupBy(*by).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        found = rows.join(materialise(places.where("first < last").drop("last"), "repeated"), by)
         return (found.where(place > F.col("first")) if keep_first else found).select("doc", "start", "more")
 
     passages = runs.groupBy("key", "passage").agg(F.min(F.struct("doc", "start", "more")).alias("at"))
