@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm import text_arrays as ta
 from tessera.llm.storage import materialise
@@ -176,8 +177,8 @@ class LanguageIdentifier:
         back = [F.col(n).alias(c) for c, n in zip(others, names, strict=True)]
         if self.model is None:
             return rows.select(*back, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-        schema = ", ".join([f"{n} {rows.schema[n].dataType.simpleString()}" for n in names]
-                           + ["best string, score double, entropy double, size long"])
+        schema = T.StructType([rows.schema[n] for n in names]).add("best", "string").add("score", "double")
+        schema = schema.add("entropy", "double").add("size", "long")
         scored = rows.mapInArrow(_score(self._shared), schema)
         return scored.select(*back, F.coalesce("best", F.lit(UNKNOWN)).alias("language"), "score",
                              F.coalesce(strangeness() <= self._limit(), F.lit(False)).alias("accepted"))
@@ -230,6 +231,12 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per
     return fitted
 
 
+def keep_recognised(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """The input rows whose text is accepted as one of the languages learned from the labelled rows."""
+    packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return fit(docs, lang_col, text_col).predict(packed).where("accepted").select("row.*")
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's language by a model that has seen three quarters of them."""
     docs = read_table(spark, source_dir, "documents")

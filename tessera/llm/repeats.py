@@ -39,9 +39,9 @@ START_MASK = (1 << START_BITS) - 1
 Resolve = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The two columns that the search needs, the id as a number that is never null."""
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
+def keyed(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
+    """Columns doc and text, neither ever null, and the others asked for."""
+    return docs.select(*others, F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
