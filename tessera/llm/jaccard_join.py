@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -215,17 +216,20 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rooted = _rooted(keyed(docs, id_col, text_col), shingle, percent)
     first = materialise(rooted.where("node is not null").groupBy("root").agg(F.min(F.struct("doc", "node")).alias("kept"))
                         .select("kept.*"), "kept")
-    rows = keyed(docs.select("*", F.struct("*").alias("row")), id_col, text_col, "row")
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
+    rows = docs.select(F.struct("*").alias("row"), number.alias("doc"))
     schema = T.StructType([T.StructField("row", docs.schema), T.StructField("doc", T.LongType()), T.StructField("node", T.LongType())])
-    named = rows.mapInArrow(_name(shingle, "row", "doc"), schema)
+    named = rows.mapInArrow(_name(shingle, "row", "doc", inside=text_col), schema)
     kept = named.join(first, ["doc", "node"], "left_semi").dropDuplicates(["doc", "node"])
     return kept.unionByName(named.where("node is null")).select("row.*")
 
 
-def _name(n: int, *kept: str):
-    """Rows with the number of their set of shingles as `node`."""
+def _name(n: int, *kept: str, inside: str | None = None):
+    """Rows with the number of their set of shingles as `node`; the text may be a field `inside` the row column."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if inside:
+                batch = batch.append_column("text", pc.struct_field(batch.column("row"), inside))
             for part in ta.slices(batch, "text"):
                 names = pa.array(map(set_name, shingle_sets(part.column("text"), n)), pa.int64())
                 yield pa.record_batch([*(part.column(c) for c in kept), names], names=[*kept, "node"])
