@@ -19,23 +19,37 @@ from pyspark.sql import types as T
 
 STRING_MAP = "map<string,string>"
 VARIANT_MAP = "map<string,variant>"
+# Accept JSON as the standard defines it, without Spark's extensions.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "~end~"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def payload_map(text: Column | str) -> Column:
-    """JSON object text to a string map; NULL unless the text is an object.
+def _strict_value(text: Column) -> Column:
+    """JSON text re-serialised compactly; NULL unless the whole text is one valid value.
 
-    Non-string values come back as their JSON text.
+    The text becomes the first of two elements in an array.  Whatever follows
+    the value, or is no JSON at all, then breaks the array or moves its end.
     """
-    return F.from_json(_col(text), STRING_MAP)
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT)
+    return F.when((F.size(framed) == 2) & (F.get(framed, 1) == _END), F.get(framed, 0))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    return payload_map(text).isNotNull()
+    """True when the whole text is one valid JSON object."""
+    text = _col(text)
+    return F.coalesce(text.rlike(r"^\s*\{") & _strict_value(text).isNotNull(), F.lit(False))
+
+
+def payload_map(text: Column | str) -> Column:
+    """JSON object text to a string map; NULL unless the whole text is an object.
+
+    Non-string values come back as their JSON text.
+    """
+    return F.when(is_json_object(text), F.from_json(_col(text), STRING_MAP, STRICT))
 
 
 def get_ignoring_case(payload: Column | str, key: str) -> Column:
@@ -54,7 +68,10 @@ def normalize_json(text: Column | str) -> Column:
     The result parses to the same value as the input (same keys in the same
     case, same values, non-ASCII text kept as is).
     """
-    return F.to_json(F.try_parse_json(_col(text)))
+    text = _col(text)
+    compact = _strict_value(text)
+    # Objects that repeat a key are valid, but have no variant form.
+    return F.when(compact.isNotNull(), F.coalesce(F.to_json(F.try_parse_json(text)), compact))
 
 
 def override_fields(text: Column | str, values: Mapping[str, str]) -> Column:
@@ -79,8 +96,9 @@ def utc_text(ts: Column | str) -> Column:
     The fraction keeps no trailing zeros and is absent when zero; the result
     does not depend on the session time zone.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return wall.cast("string")
+    # Counting from the epoch never passes through local time, which repeats an hour each autumn.
+    since = F.make_dt_interval(secs=(F.unix_micros(_col(ts)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
 
 
 def normalize_payload(df: DataFrame, text: str, fn: Callable[[str], str] | None = None,

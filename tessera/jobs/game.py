@@ -108,7 +108,7 @@ GAME_SWORD_PURCHASES_SQL = GAME_CTE + (
 def game_default_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Root-page hits, landed as their own Parquet dataset and read back."""
     hits = plan.default_hits(load_game(spark, source_dir))
-    path = output_path(spark, "default_hits")
+    path = output_path(spark, "default_hits", source_key(source_dir))
     hits.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -364,7 +364,7 @@ GAME_BAD_MESSAGES_SQL = (
 def game_raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every game and catalog message, partitioned by topic, and read it back."""
     both = load_game(spark, source_dir).unionByName(load_catalog(spark, source_dir))
-    path = output_path(spark, "raw_archive")
+    path = output_path(spark, "raw_archive", source_key(source_dir))
     archive = plan.raw_archive(both, keep_time=True).hint("rebalance", "topic")
     archive.write.mode("overwrite").partitionBy("topic").parquet(path)
     return spark.read.parquet(path).select("topic", "partition", "offset", "raw", "timestamp", "munged")

@@ -14,16 +14,22 @@ from tessera.sources.messages import write_topic
 from tessera.sources.tables import read_table
 
 
+def ingest_database(source_dir: str) -> str:
+    """Database that holds the tables and views of one input."""
+    return f"game_{source_key(source_dir)}"
+
+
 def game_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check, archive and parse the eight topics; publish one table per topic."""
     messages = load_game(spark, source_dir).unionByName(load_catalog(spark, source_dir))
-    return ingest_game(spark, messages, output_path(spark, "game_ingest"))
+    key = source_key(source_dir)
+    return ingest_game(spark, messages, output_path(spark, "game_ingest", key), database=ingest_database(source_dir))
 
 
 def game_catalog_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the tables, then the billing and popularity views; their row counts."""
     game_ingest(spark, source_dir)
-    return publish_views(spark)
+    return publish_views(spark, ingest_database(source_dir))
 
 
 def routed_sink(spark: SparkSession, source_dir: str) -> str:

@@ -11,26 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.jobs.exams import FLAT_SELECT, VALID_CTE
 from tessera.jobs.game import GAME_CTE
-from tessera.session import output_path, source_key
-from tessera.sources.messages import stream_topic
+from tessera.session import output_path
+from tessera.sources.messages import follow_export
 from tessera.streaming.landing import land_exam_attempts, land_purchases
 from tessera.streaming.sales import maintain_item_sales
 
 
 # Bumped whenever a stream's state or output layout changes, so a new layout
 # never resumes from a checkpoint written by an older one.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 
-def _locations(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
-    root = output_path(spark, "streams", STREAM_LAYOUT, name, source_key(source_dir))
+def _locations(spark: SparkSession, name: str, state: str) -> tuple[str, str]:
+    root = output_path(spark, "streams", STREAM_LAYOUT, name, state)
     return f"{root}/data", f"{root}/checkpoint"
 
 
 def game_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land typed purchase events from the game topics, incrementally."""
-    data, checkpoint = _locations(spark, "purchases", source_dir)
-    stream = stream_topic(spark, source_dir, file_glob="game_messages.parquet")
+    stream, state = follow_export(spark, source_dir, "game_messages")
+    data, checkpoint = _locations(spark, "purchases", state)
     land_purchases(stream, data, checkpoint).awaitTermination()
     return spark.read.parquet(data)
 
@@ -45,8 +45,8 @@ GAME_STREAM_LANDING_SQL = GAME_CTE + (
 
 def game_stream_item_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running purchase counts per topic and item, from the game-topic stream."""
-    data, checkpoint = _locations(spark, "item_sales", source_dir)
-    stream = stream_topic(spark, source_dir, file_glob="game_messages.parquet")
+    stream, state = follow_export(spark, source_dir, "game_messages")
+    data, checkpoint = _locations(spark, "item_sales", state)
     maintain_item_sales(stream, data, checkpoint).awaitTermination()
     return spark.read.parquet(data)
 
@@ -59,8 +59,8 @@ GAME_STREAM_ITEM_SALES_SQL = GAME_CTE + (
 
 def exam_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land flattened exam attempts from the exam-topic stream, incrementally."""
-    data, checkpoint = _locations(spark, "exam_attempts", source_dir)
-    stream = stream_topic(spark, source_dir, file_glob="exam_messages.parquet")
+    stream, state = follow_export(spark, source_dir, "exam_messages")
+    data, checkpoint = _locations(spark, "exam_attempts", state)
     land_exam_attempts(stream, data, checkpoint).awaitTermination()
     return spark.read.parquet(data)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import trips as plan
-from tessera.session import output_path
+from tessera.session import output_path, source_key
 from tessera.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ _COMMUTE = ("dow BETWEEN 2 AND 6 AND (sod BETWEEN 21600 AND 39599 OR sod BETWEEN
 
 def trip_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the trips table (one row per trip_id) and return it as read back."""
-    path = output_path(spark, "trips")
+    path = output_path(spark, "trips", source_key(source_dir))
     return plan.land_trips(spark, load(spark, source_dir), path)
 
 

@@ -60,11 +60,12 @@ def total_by(df: DataFrame, keys: Sequence[Column | str], amount: Column | str,
 def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
     """``total / count`` rounded to ``scale`` places, halves away from zero.
 
-    Division happens in decimal so that 201/200 rounds to 1.01 rather than
-    suffering the binary representation of 1.005.
+    Whole numbers decide the rounding: neither the binary form of a fraction
+    nor an earlier rounding step can shift a half.
     """
-    exact = total.cast("decimal(38,0)") / count.cast("decimal(38,0)")
-    return F.when(count > 0, F.round(exact, scale).cast("double"))
+    units, twice = F.abs(total).cast("decimal(38,0)") * (2 * 10 ** scale) + count, count.cast("decimal(38,0)") * 2
+    rounded = ((units - units % twice) / twice).cast("double") / 10 ** scale
+    return F.when(count > 0, F.when(total < 0, -rounded).otherwise(rounded))
 
 
 def average_by(df: DataFrame, keys: Sequence[Column | str], amount: Column | str,

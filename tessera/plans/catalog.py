@@ -28,7 +28,9 @@ PLAYER_COLUMNS = ["player_id", "player_name", "player_location", "updated_at"]
 def _existing(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
     try:
         return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -58,45 +60,51 @@ def merge_players(spark: SparkSession, messages: DataFrame, path: str) -> DataFr
     return merged.select(*PLAYER_COLUMNS)
 
 
-# Persistent views over the tables that game ingest publishes.  Prices are
-# published as text and cast where they are summed.
-VIEW_SQL = {
-    "players_full": (
-        "SELECT a.player_id, a.player_name, a.player_location, b.event_type AS guild_name "
-        "FROM players_events a LEFT JOIN guild_join_events b ON a.player_id = b.host"),
-    "swords_price": (
-        "SELECT a.host, b.sword_name AS item_name, b.price "
-        "FROM swords_events a LEFT JOIN swords_md b ON a.event_type = b.sword_name"),
-    "shields_price": (
-        "SELECT a.host, b.shield_name AS item_name, b.price "
-        "FROM shield_events a LEFT JOIN shields_md b ON a.event_type = b.shield_name "
-        "WHERE a.event_type IS NOT NULL"),
-    "potions_price": (
-        "SELECT a.host, b.potion_name AS item_name, b.price "
-        "FROM potion_events a LEFT JOIN potions_md b ON a.event_type = b.potion_name "
-        "WHERE a.event_type IS NOT NULL"),
-    "all_prices": (
-        "SELECT host, item_name, price FROM swords_price UNION ALL "
-        "SELECT host, item_name, price FROM shields_price UNION ALL "
-        "SELECT host, item_name, price FROM potions_price"),
-    "billings": (
-        "SELECT a.*, b.item_name, b.price FROM players_full a LEFT JOIN all_prices b "
-        "ON a.player_id = b.host"),
-    "swords_details": (
-        "SELECT a.host, b.* FROM swords_events a LEFT JOIN swords_md b ON a.event_type = b.sword_name"),
-    "shields_details": (
-        "SELECT a.host, b.* FROM shield_events a LEFT JOIN shields_md b "
-        "ON a.event_type = b.shield_name WHERE a.event_type IS NOT NULL"),
-}
-
-
-def publish_views(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Create or replace the billing and popularity views; returns their row counts.
-
-    The published tables must exist in ``database`` (the current one by default).
+#: Category, event table and catalog table of each purchase topic; the catalog names items in "<category>_name".
+PURCHASE_TABLES = [("sword", "swords_events", "swords_md"), ("shield", "shield_events", "shields_md"),
+                   ("potion", "potion_events", "potions_md")]
+
+
+def _with_lonely(left: str, kept: list[str], right: str, columns: str, missing: str) -> str:
+    """Every player with each matching row, and players without any once.
+
+    One player can have a large part of all rows.  An inner join lets adaptive
+    execution split that player's rows; an outer join on this side would not.
+    """
+    player = ", ".join(f"player.{c}" for c in kept)
+    return (f"SELECT {player}, {columns} FROM {right} AS event JOIN {left} AS player ON player.player_id = event.host "
+            f"UNION ALL SELECT {player}, {missing} FROM {left} AS player LEFT ANTI JOIN {right} AS event "
+            "ON player.player_id = event.host")
+
+
+def view_queries(database: str) -> dict[str, str]:
+    """The query behind each published view, in the order in which they build on each other.
+
+    Prices are published as text and cast where they are summed.
+    """
+    at = lambda name: f"{database}.{name}"
+    player = ["player_id", "player_name", "player_location"]
+    views = {"players_full": _with_lonely(at("players_events"), player, at("guild_join_events"),
+                                          "event.event_type AS guild_name", "NULL AS guild_name")}
+    for item, events, catalog in PURCHASE_TABLES:
+        bought = (f"FROM {at(events)} AS event LEFT JOIN {at(catalog)} AS item ON item.{item}_name = event.event_type "
+                  "WHERE event.event_type IS NOT NULL")
+        views[f"{item}s_price"] = f"SELECT event.host, item.{item}_name AS item_name, item.price {bought}"
+        if item != "potion":
+            views[f"{item}s_details"] = f"SELECT event.host, item.* {bought}"
+    views["all_prices"] = " UNION ALL ".join(f"TABLE {at(f'{item}s_price')}" for item, _, _ in PURCHASE_TABLES)
+    views["billings"] = _with_lonely(at("players_full"), [*player, "guild_name"], at("all_prices"),
+                                     "event.item_name, event.price", "NULL AS item_name, NULL AS price")
+    return views
+
+
+def publish_views(spark: SparkSession, database: str = "default") -> DataFrame:
+    """Create or replace the billing and popularity views of a database; returns their row counts.
+
+    The tables of a game ingest must exist in it.  The session's current
+    database stays as it is.
     """
-    if database:
-        spark.sql(f"USE {database}")
-    for name, body in VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
-    return row_counts(spark, list(VIEW_SQL), "view_name")
+    views = view_queries(database)
+    for name, body in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {body}")
+    return row_counts(spark, list(views), "view_name", database)

@@ -4,8 +4,8 @@ One message carries one attempt: nine scalar fields and ``sequences`` =
 ``{attempt, id, questions[...], counts{incomplete, submitted, incorrect,
 all_correct, correct, total, unanswered}}``.
 
-Parsing is done once, in the JVM, against a text-typed schema: every scalar
-is read as its JSON text and ``questions`` as the array's JSON text.  A typed
+Parsing is done in the JVM, one level at a time: every value is read as its
+JSON text, and nested objects are parsed from that text.  A typed
 field whose JSON does not fit (``1.0`` for an int) would otherwise void the
 whole record; reading text and casting afterwards confines a bad value to its
 own field.  The typed attempt then has integer counts, ``all_correct`` as
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.payloads import is_json_object
 from tessera.operators.metrics import count_rows, distinct_count, percent
 from tessera.operators.ranking import extremes, order_by
 from tessera.operators.reshape import flatten, json_key_paths
@@ -28,7 +29,6 @@ from tessera.sources import json_files
 from tessera.sources.messages import MESSAGE_KEY, as_text
 from tessera.sources.tables import write_parquet
 
-CORRUPT = "_corrupt_record"
 COUNT_FIELDS = ["incomplete", "submitted", "incorrect", "all_correct", "correct", "total",
                 "unanswered"]
 SCALAR_FIELDS = ["base_exam_id", "certification", "exam_name", "keen_created_at", "keen_id",
@@ -41,17 +41,10 @@ def _text(name: str) -> T.StructField:
     return T.StructField(name, T.StringType())
 
 
-# What the parser reads: every scalar as text, questions as raw JSON text.
-TEXT_SCHEMA = T.StructType(
-    [_text(n) for n in SCALAR_FIELDS]
-    + [T.StructField("sequences", T.StructType([
-        _text("attempt"),
-        T.StructField("counts", T.StructType([_text(n) for n in COUNT_FIELDS])),
-        _text("id"),
-        _text("questions"),
-    ]))]
-    + [_text(n) for n in TAIL_FIELDS]
-    + [_text(CORRUPT)])
+# What the parser reads, one level at a time: everything below a level is text.
+TEXT_SCHEMA = T.StructType([_text(n) for n in [*SCALAR_FIELDS, "sequences", *TAIL_FIELDS]])
+SEQUENCES_SCHEMA = T.StructType([_text(n) for n in ("attempt", "counts", "id", "questions")])
+COUNTS_SCHEMA = T.StructType([_text(n) for n in COUNT_FIELDS])
 
 OPTION_SCHEMA = T.StructType([_text(n) for n in ("id", "checked", "at", "submitted", "correct")])
 QUESTION_SCHEMA = T.StructType(
@@ -79,15 +72,22 @@ NESTED_ONLY = ("sequences.id", "sequences.questions")
 
 def as_int(text: Column) -> Column:
     """JSON number text to int: ``3`` and ``3.0`` give 3, anything else NULL."""
-    return F.coalesce(text.try_cast("int"), text.try_cast("double").try_cast("int"))
+    number = text.try_cast("double")
+    return F.when(number == F.floor(number), number.try_cast("int"))
+
+
+def _object(text: Column, schema: T.DataType) -> Column:
+    """One nested object; NULL where the value has another type."""
+    return F.when(text.startswith("{"), F.from_json(text, schema))
 
 
 def _typed(parsed: Column) -> Column:
-    seq = parsed["sequences"]
-    counts = seq["counts"]
+    seq = _object(parsed["sequences"], SEQUENCES_SCHEMA)
+    counts = _object(seq["counts"], COUNTS_SCHEMA)
     typed_counts = F.when(counts.isNotNull(), F.struct(*[
         (counts[n] if n == "all_correct" else as_int(counts[n])).alias(n) for n in COUNT_FIELDS]))
-    questions = F.from_json(seq["questions"], T.ArrayType(QUESTION_SCHEMA))
+    texts = F.when(seq["questions"].startswith("["), F.from_json(seq["questions"], "array<string>"))
+    questions = F.transform(texts, lambda q: _object(q, QUESTION_SCHEMA))
     typed_seq = F.when(seq.isNotNull(), F.struct(
         as_int(seq["attempt"]).alias("attempt"), typed_counts.alias("counts"),
         seq["id"].alias("id"), questions.alias("questions")))
@@ -103,13 +103,8 @@ def parse_attempts(messages: DataFrame, text: Column | None = None) -> DataFrame
     """
     raw = as_text("value") if text is None else text
     keep = [c for c in [*MESSAGE_KEY, "timestamp"] if c in messages.columns]
-    parsed = messages.select(*keep, raw.alias("raw")).withColumn(
-        "_j", F.from_json("raw", TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))
-    # An object starts with "{" after any whitespace; arrays, scalars and
-    # truncated text are flagged by the parser's corrupt-record column.
-    valid = (F.col("raw").rlike(r"^\s*\{") & F.col("_j").isNotNull()
-             & F.col(f"_j.{CORRUPT}").isNull())
-    return (parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    parsed = messages.select(*keep, raw.alias("raw")).withColumn("_j", F.from_json("raw", TEXT_SCHEMA))
+    return (parsed.withColumn("valid", is_json_object("raw"))
             .withColumn("attempt", F.when(F.col("valid"), _typed(F.col("_j"))))
             .drop("_j"))
 

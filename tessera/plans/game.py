@@ -40,7 +40,7 @@ from tessera.functions.payloads import (get_ignoring_case, normalize_json, overr
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
 from tessera.operators.ranking import rank_within
 from tessera.operators.relations import attach_events, enrich, latest_by_key
-from tessera.sources.messages import MESSAGE_KEY, are_distinct, as_text
+from tessera.sources.messages import MESSAGE_KEY, as_text
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
 GAME_TOPICS = ("swords", "shields", "potions", "guilds", "players")
@@ -97,15 +97,10 @@ def valid_events(messages: DataFrame, topics: Sequence[str] | None = None) -> Da
     return parsed_events(messages, topics).where(F.col("payload").isNotNull())
 
 
-def _once(rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Drop repeated messages from ``rows`` unless ``messages`` are declared distinct."""
-    return rows if are_distinct(messages) else rows.distinct()
-
-
 def _purchase_filter(exclude_root: bool = True) -> Column:
     cond = F.col("event_type").isNotNull()
     if exclude_root:
-        cond = cond & ~((F.col("topic") == "swords") & (F.col("event_type") == ROOT_EVENT))
+        cond = cond & (F.col("event_type") != ROOT_EVENT)
     return cond
 
 
@@ -113,12 +108,11 @@ def purchases(messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS,
               extra: Sequence[Column | str] = (), exclude_root: bool = True) -> DataFrame:
     """Distinct purchase messages: ``topic, partition, offset, event_type, host`` and ``extra``.
 
-    A purchase has a non-null ``event_type``; root-page hits on ``swords`` are
-    left out.
+    A purchase has a non-null ``event_type``; root-page hits are left out.
     """
     rows = (valid_events(messages, topics).where(_purchase_filter(exclude_root))
             .select(*MESSAGE_KEY, "event_type", "host", *extra))
-    return _once(rows, messages)
+    return rows.distinct()
 
 
 def sword_purchases(messages: DataFrame) -> DataFrame:
@@ -132,7 +126,7 @@ def default_hits(messages: DataFrame) -> DataFrame:
     rows = (valid_events(messages, ["swords"]).where(F.col("event_type") == ROOT_EVENT)
             .select("partition", "offset", "timestamp", "host",
                     F.col("payload")["User-Agent"].alias("user_agent")))
-    return _once(rows, messages)
+    return rows.distinct()
 
 
 def guild_joins(messages: DataFrame) -> DataFrame:
@@ -144,7 +138,7 @@ def guild_joins(messages: DataFrame) -> DataFrame:
             .where(F.col("event_type").isNotNull() & (F.col("event_type") != LEAVE_EVENT))
             .select("partition", "offset", "timestamp",
                     F.col("event_type").alias("guild_name"), "host"))
-    return _once(rows, messages)
+    return rows.distinct()
 
 
 def players(messages: DataFrame) -> DataFrame:
@@ -285,8 +279,8 @@ def host_activity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
     count of known prices; ``bought`` counts all purchases.
     """
     topics = (*PURCHASE_TOPICS, "guilds")
-    rows = _once(valid_events(messages, topics).where(F.col("event_type").isNotNull())
-                 .select(*MESSAGE_KEY, "event_type", "host"), messages)
+    rows = (valid_events(messages, topics).where(F.col("event_type").isNotNull())
+                 .select(*MESSAGE_KEY, "event_type", "host")).distinct()
     items = (catalog(catalog_messages)
              .select(F.col("category").alias("_category"), F.col("item_name").alias("_item"), "price"))
     priced_rows = enrich(rows, items, (F.col("topic") == F.col("_category"))
@@ -504,13 +498,13 @@ def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
     """One row per message: ``topic, partition, offset, timestamp, value``."""
-    return _once(messages.select(*MESSAGE_KEY, "timestamp", "value"), messages)
+    return messages.select(*MESSAGE_KEY, "timestamp", "value").distinct()
 
 
 def topic_counts(messages: DataFrame, expected: Sequence[str] = ALL_TOPICS) -> DataFrame:
     """``topic, messages, empty`` for the expected topics plus any other present."""
     spark = messages.sparkSession
-    present = _once(messages.select(*MESSAGE_KEY), messages).groupBy("topic").agg(
+    present = messages.select(*MESSAGE_KEY).distinct().groupBy("topic").agg(
         F.count(F.lit(1)).alias("_n"))
     wanted = spark.createDataFrame([(t,) for t in expected], "topic string")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
@@ -525,7 +519,7 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(~good, F.lit("malformed"))
     rows = (messages.select(*MESSAGE_KEY, "timestamp", reason.alias("reason"), raw.alias("raw"))
             .where(F.col("reason").isNotNull()))
-    return _once(rows, messages)
+    return rows.distinct()
 
 
 def raw_archive(messages: DataFrame, keep_time: bool = False) -> DataFrame:
@@ -546,4 +540,4 @@ def mask_payloads(messages: DataFrame, values: Mapping[str, str] = DEFAULT_MASK)
     """``topic, partition, offset, payload`` with chosen keys set or added."""
     rows = valid_events(messages).select(*MESSAGE_KEY,
                                          override_fields(F.col("raw"), values).alias("payload"))
-    return _once(rows, messages)
+    return rows.distinct()

@@ -96,8 +96,8 @@ def parsed_table(archive: DataFrame, topic: str, keys: list[str], excluded: str
 
 
 def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
-                expected: Sequence[str] = ALL_TOPICS) -> DataFrame:
-    """Run the ingest into ``out_dir``; returns ``table_name, row_count`` per published table."""
+                expected: Sequence[str] = ALL_TOPICS, database: str = "default") -> DataFrame:
+    """Run the ingest into ``out_dir``; returns ``table_name, row_count`` per table of ``database``."""
     check_topics(messages, expected)
     archive_path = f"{out_dir}/raw"
     # Rebalancing by topic lets adaptive execution size the files of each
@@ -116,14 +116,15 @@ def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
     # The eight writes are independent jobs over different archive partitions;
     # submitting them together lets the scheduler fill the cluster with all of
     # them instead of running eight short jobs one after another.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        list(pool.map(lambda item: publish_table(item[1], item[0], f"{out_dir}/tables/{item[0]}"),
+        list(pool.map(lambda item: publish_table(item[1], f"{database}.{item[0]}", f"{out_dir}/tables/{item[0]}"),
                       tables.items()))
-    return row_counts(spark, list(TABLES), "table_name")
+    return row_counts(spark, list(TABLES), "table_name", database)
 
 
-def row_counts(spark: SparkSession, names: Sequence[str], label: str) -> DataFrame:
-    """``<label>, row_count`` of catalog tables or views, counted in one job."""
-    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count"))
+def row_counts(spark: SparkSession, names: Sequence[str], label: str, database: str) -> DataFrame:
+    """``<label>, row_count`` of a database's tables or views, counted in one job."""
+    counts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias(label), "row_count") for n in names]
     return union_all(*counts)

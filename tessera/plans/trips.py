@@ -7,8 +7,7 @@ before de-duplication because copies are identical), projects the columns the
 query outputs and keeps one row per ``trip_id``.  The de-duplication exchange
 is hashed on values that include the unique ``trip_id``, so a station holding
 a large share of trips does not concentrate work; the grouping after it
-aggregates map-side first.  A trips table landed by :func:`land_trips`
-declares ``trip_id`` unique and skips the de-duplication altogether.
+aggregates map-side first.
 
 Names are compared as exact text: a renamed station or one with a trailing
 blank forms its own group.
@@ -31,18 +30,6 @@ from tessera.operators.relations import enrich
 
 ROUTE = ["start_station_name", "end_station_name"]
 DEFAULT_STATION = "Harborgate Transit Hall"
-# Column metadata a de-duplicated trips table carries on ``trip_id``.
-UNIQUE_KEY = {"unique_key": True}
-
-
-def mark_unique(trips: DataFrame) -> DataFrame:
-    """Declare ``trip_id`` unique in the schema; Parquet keeps the declaration."""
-    return trips.withColumn("trip_id", F.col("trip_id").alias("trip_id", metadata=UNIQUE_KEY))
-
-
-def is_unique(trips: DataFrame) -> bool:
-    """True when the schema declares one row per ``trip_id`` (a landed trips table)."""
-    return bool(trips.schema["trip_id"].metadata.get("unique_key"))
 
 
 def distinct_trips(trips: DataFrame, cols: Sequence[Column | str],
@@ -53,14 +40,12 @@ def distinct_trips(trips: DataFrame, cols: Sequence[Column | str],
     ``distinct()`` over ``trip_id`` and the output columns equals
     de-duplication on ``trip_id``.  It plans as a hash aggregate: partial on
     the map side, then one exchange hashed on values that include the unique
-    ``trip_id`` and carry only the columns the query outputs.  Tables that
-    declare ``trip_id`` unique (see :func:`land_trips`) skip it.
+    ``trip_id`` and carry only the columns the query outputs.
     """
     df = trips if where is None else trips.where(where)
     outputs = [c for c in cols if not (isinstance(c, str) and c == "trip_id")]
     projected = df.select("trip_id", *outputs)
-    # A landed trips table already holds one row per trip: no exchange needed.
-    return projected if is_unique(trips) else projected.distinct()
+    return projected.distinct()
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
@@ -68,15 +53,13 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
 
     Copies are identical rows, so a plain ``distinct()`` keeps one of each.
     """
-    return trips if is_unique(trips) else mark_unique(trips.distinct())
+    return trips.distinct()
 
 
 def land_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
     """Write the de-duplicated trips table to ``path`` (replacing it) and read it back.
 
     Values are written unchanged: no trimming, no zone shift, NULLs kept.
-    The table declares ``trip_id`` unique, so reports run on it skip their
-    de-duplication exchange; land once, then report many times.
     """
     landed = dedupe_trips(trips)
     landed.write.mode("overwrite").parquet(path)
@@ -85,8 +68,6 @@ def land_trips(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
 
 def trip_count(trips: DataFrame) -> DataFrame:
     """``trips``: number of distinct trips; one row even on empty input."""
-    if is_unique(trips):
-        return count_rows(trips, name="trips")
     return distinct_count(trips, "trip_id", name="trips").select(F.col("trips").cast("bigint"))
 
 

@@ -14,16 +14,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import MESSAGE_SCHEMA
+from tessera.session import source_key
+from tessera.sources.tables import MESSAGE_SCHEMA, table_path
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
-# Column metadata on ``offset`` declaring that each message appears once.
-DISTINCT_MESSAGES = {"distinct_messages": True}
-
-
-def are_distinct(messages: DataFrame) -> bool:
-    """True when the envelope rows declare one row per message (e.g. the raw archive)."""
-    return bool(messages.schema["offset"].metadata.get("distinct_messages"))
 
 
 def read_topic(spark: SparkSession, source: str, topics: Iterable[str] | None = None,
@@ -57,14 +51,12 @@ def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None =
 
     The archive keeps each distinct message's text and typed ``message_time``;
     reading it back as envelopes lets reports run on it unchanged, and a topic
-    filter becomes partition pruning instead of a scan of every topic.  The
-    rows declare themselves distinct, so reports skip their de-duplication.
+    filter becomes partition pruning instead of a scan of every topic.
     """
     df = spark.read.parquet(path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    offset = F.col("offset").alias("offset", metadata=DISTINCT_MESSAGES)
-    return df.select("topic", "partition", offset, F.col("message_time").alias("timestamp"),
+    return df.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"),
                      F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
                      F.col("raw").cast("binary").alias("value"))
 
@@ -97,6 +89,23 @@ def stream_topic(spark: SparkSession, source: str, topics: Iterable[str] | None
     return df
 
 
+def follow_export(spark: SparkSession, source_dir: str, name: str) -> tuple[DataFrame, str]:
+    """Stream an exported message table, and name the state that belongs to it.
+
+    A folder export is followed as its files arrive.  A single file never
+    grows, it is only replaced; the name therefore holds its size and time, so
+    that a new file is processed afresh.
+    """
+    path = table_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    status = (jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+              .getFileStatus(jvm.org.apache.hadoop.fs.Path(path)))
+    if status.isDirectory():
+        return stream_topic(spark, path), source_key(source_dir)
+    version = f"{source_key(source_dir)}-{status.getLen()}-{status.getModificationTime()}"
+    return stream_topic(spark, source_dir, file_glob=f"{name}.parquet"), version
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message of a batch export.
 

@@ -147,13 +147,10 @@ def test_reports_agree_with_each_other(spark, folder):
     assert 0 <= share["pct"] <= 100
 
 
-def test_reports_on_the_landed_table_skip_deduplication(spark):
+def test_reports_on_the_landed_table_count_each_trip_once(spark):
     source = data_dir("odd")
     landed = jobs.trip_load(spark, source)
-    assert plan.is_unique(landed)
-    landed_plan = plan_text(plan.top_routes(landed))
-    raw_plan = plan_text(plan.top_routes(jobs.load(spark, source)))
-    assert landed_plan.count("Exchange") < raw_plan.count("Exchange")
     assert spark_rows(plan.top_routes(landed)) == duck_rows(duck(source), jobs.TRIPS_TOP_ROUTES_SQL)
-    for report in (plan.trip_count, plan.trips_by_day, plan.round_trip_count):
-        assert_same(spark_rows(report(landed)), spark_rows(report(jobs.load(spark, source))))
+    for trips in (landed, landed.union(landed)):
+        for report in (plan.trip_count, plan.trips_by_day, plan.round_trip_count):
+            assert_same(spark_rows(report(trips)), spark_rows(report(jobs.load(spark, source))))
