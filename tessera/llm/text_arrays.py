@@ -99,7 +99,7 @@ class Texts:
         return stretch_hash(prefix_hash(byte_values(self.data)), starts, ends)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about `limit` bytes of text, to bound memory.
 
     One text longer than the limit forms a slice of its own and stays whole.
