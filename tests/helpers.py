@@ -15,6 +15,7 @@ import os
 import tempfile
 
 import duckdb
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 TABLES = ["bike_trips", "bike_stations", "game_messages", "catalog_messages",
@@ -28,14 +29,15 @@ def data_dir(name: str) -> str:
 
 def make_spark() -> SparkSession:
     """Local session for tests; sets a checkpoint folder only where none is configured."""
-    session = (SparkSession.builder.master("local[4]").appName("tessera-tests")
+    builder = SparkSession.builder
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-ckpt-"))
+    session = (builder.master("local[4]").appName("tessera-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-ckpt-"))
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     return session
