@@ -19,7 +19,7 @@ from tessera.streaming.sales import maintain_item_sales
 
 # Bumped whenever a stream's state or output layout changes, so a new layout
 # never resumes from a checkpoint written by an older one.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def _locations(spark: SparkSession, name: str, state: str) -> tuple[str, str]:

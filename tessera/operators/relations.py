@@ -1,17 +1,9 @@
 """Joins and unions used to enrich events and attach them to entities.
 
-Two rules shape these operators:
-
-* A side is broadcast only after its row count is checked against a bound;
-  beyond the bound the join stays a shuffle join (and adaptive execution may
-  still pick a broadcast at runtime from measured sizes).
-* One entity (a player, a station) may own a large share of all events.  A
-  left outer join cannot split a skewed partition on its non-preserved side,
-  so :func:`attach_events` writes the left join as an inner join plus an anti
-  join against pre-aggregated keys, and salts the inner join: every event
-  gets a bucket from a hash of its unique key (deterministic, so a retried
-  task sends each row to the same place) and every entity row is repeated
-  once per bucket.  A hot entity's events then spread over all buckets.
+Spark picks each join's strategy from the sizes it measures while running.
+One entity (a player, a station) may own a large share of all events, so
+:func:`attach_events` is written such that a hot entity's events can be split
+over many tasks.
 """
 
 from __future__ import annotations
@@ -22,52 +14,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (catalogs, routes) above this many rows are joined by shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
-# Buckets a hot entity's events are spread over in a salted join.
-SALT_BUCKETS = 16
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
-
-def enrich(events: DataFrame, dim: DataFrame, on: Column, how: str = "left",
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(events: DataFrame, dim: DataFrame, on: Column, how: str = "left") -> DataFrame:
     """Keep every event and add lookup attributes (NULL when unknown)."""
-    return events.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
+    return events.join(dim, on, how)
 
 
-def attach_events(entities: DataFrame, events: DataFrame, entity_key: str, event_key: str,
-                  salt_columns: Sequence[str] = (), buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``entities LEFT JOIN events ON entity_key = event_key``, skew-safe.
+def attach_events(entities: DataFrame, events: DataFrame, entity_key: str, event_key: str) -> DataFrame:
+    """``entities LEFT JOIN events ON entity_key = event_key`` on text keys, skew-safe.
 
     Entities with no event keep one row with NULL event columns.  The event
-    columns must not share names with the entity columns.  ``salt_columns``
-    name event columns that identify an event uniquely; when given, the
-    matched part is a salted join over ``buckets`` buckets, so no single
-    entity's events land in one task.  Events stream through the join and
-    the entity side, a few rows per key, is the buffered side.
+    columns must not share names with the entity columns.
+
+    A left join cannot split the events of one entity, so the matches come
+    from an inner join and the other entities from an anti join.
     """
-    key_match = F.col(event_key) == F.col(entity_key)
-    if salt_columns:
-        salted_events = events.withColumn(
-            "_event_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(buckets)))
-        salted_entities = entities.withColumn(
-            "_entity_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        matched = (salted_events.join(salted_entities,
-                                      key_match & (F.col("_event_salt") == F.col("_entity_salt")), "inner")
-                   .drop("_event_salt", "_entity_salt"))
-    else:
-        matched = events.join(entities, key_match, "inner")
-    seen = events.select(F.col(event_key).alias("_seen_key")).distinct()
-    lonely = entities.join(seen, F.col(entity_key) == F.col("_seen_key"), "left_anti")
-    for field in events.schema.fields:
-        lonely = lonely.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(lonely.select(*matched.columns))
+    # Adaptive execution splits a join only where both sides are shuffled for it.  The
+    # appended empty text keeps Spark from reusing a partitioning that the entities have.
+    keyed = entities.withColumn("_entity", F.concat(F.col(entity_key), F.lit("")))
+    matched = events.join(keyed, F.col(event_key) == F.col("_entity"), "inner").drop("_entity")
+    seen = events.select(F.col(event_key).alias("_seen")).distinct()
+    lonely = keyed.join(seen, F.col("_entity") == F.col("_seen"), "left_anti").drop("_entity")
+    return matched.unionByName(lonely, allowMissingColumns=True)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -118,20 +118,23 @@ def json_key_paths(df: DataFrame, text: str) -> DataFrame:
     return summary.select("path", kinds.alias("kinds"), "payloads")
 
 
-def json_object_keys(df: DataFrame, text: str, by: str, lower: bool = True
+def json_object_keys(df: DataFrame, text: str, by: str, lower: bool = True, most: int = 10_000
                      ) -> dict[object, list[str]]:
     """Sorted distinct top-level keys of the JSON objects in ``text``, per value of ``by``.
 
     One aggregate; only the key names reach the driver (a schema, not data).
-    Keys are lower-cased unless ``lower`` is false.
+    Keys are lower-cased unless ``lower`` is false.  More than ``most`` of them
+    are an error: they are data then, and no table could have such columns.
     """
     exploded = df.select(F.col(by), F.explode(F.map_keys(F.from_json(F.col(text), "map<string,string>")))
                          .alias("_key"))
     if lower:
         exploded = exploded.withColumn("_key", F.lower("_key"))
-    names = exploded.distinct()
+    names = exploded.distinct().limit(most + 1).collect()
+    if len(names) > most:
+        raise ValueError(f"payloads have more than {most} different keys")
     found: dict[object, set[str]] = {}
-    for row in names.collect():
+    for row in names:
         found.setdefault(row[0], set()).add(row[1])
     return {group: sorted(keys) for group, keys in found.items()}
 

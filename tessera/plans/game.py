@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from tessera.functions.payloads import (get_ignoring_case, normalize_json, override_fields,
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
-from tessera.operators.ranking import rank_within
+from tessera.operators.ranking import bottom_k, rank_within, top_k
 from tessera.operators.relations import attach_events, enrich, latest_by_key
 from tessera.sources.messages import MESSAGE_KEY, as_text
 
@@ -215,20 +215,18 @@ def catalog(catalog_messages: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def priced_purchases(messages: DataFrame, catalog_messages: DataFrame,
-                     topics: Sequence[str] = PURCHASE_TOPICS, keep_key: bool = False) -> DataFrame:
+                     topics: Sequence[str] = PURCHASE_TOPICS) -> DataFrame:
     """``host, item_name, price`` per purchase, matched within its own category.
 
-    One scan of the purchase topics and one broadcast join against the
-    current catalog (checked small first) on ``(category, exact name)``;
-    unknown items keep their row with NULL name and price.  ``keep_key``
-    also returns the message key (``topic, partition, offset``).
+    One scan of the purchase topics and one join with the current catalog on
+    ``(category, exact name)``; unknown items keep their row with NULL name
+    and price.
     """
     items = (catalog(catalog_messages).where(F.col("category").isin(*topics))
              .select(F.col("category").alias("_category"), "item_name", "price"))
     bought = purchases(messages, topics)
     on = (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("item_name"))
-    keys = MESSAGE_KEY if keep_key else []
-    return enrich(bought, items, on).select(*keys, "host", "item_name", "price")
+    return enrich(bought, items, on).select("host", "item_name", "price")
 
 
 def priced(messages: DataFrame, catalog_messages: DataFrame, category: str) -> DataFrame:
@@ -243,25 +241,15 @@ def all_prices(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
 
 def players_full(messages: DataFrame) -> DataFrame:
     """Every player with each guild joined (NULL guild for players without joins)."""
-    joins = guild_joins(messages).select(F.col("host").alias("_join_host"), "guild_name",
-                                         F.col("partition").alias("_join_partition"),
-                                         F.col("offset").alias("_join_offset"))
-    return (attach_events(players(messages).select(*PLAYER_KEYS), joins, "player_id", "_join_host",
-                          salt_columns=["_join_partition", "_join_offset"])
+    joins = guild_joins(messages).select(F.col("host").alias("_join_host"), "guild_name")
+    return (attach_events(players(messages).select(*PLAYER_KEYS), joins, "player_id", "_join_host")
             .select(*PLAYER_KEYS, "guild_name"))
 
 
 def billings(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
-    """One row per player, guild join and purchase; the base of the billing reports.
-
-    Purchases are attached by a salted join keyed on each message, so a
-    player with a large share of purchases is spread over many tasks.
-    """
-    ledger = priced_purchases(messages, catalog_messages, keep_key=True).select(
-        F.col("host").alias("_buyer"), "item_name", "price", F.col("topic").alias("_bought_topic"),
-        F.col("partition").alias("_bought_partition"), F.col("offset").alias("_bought_offset"))
-    return (attach_events(players_full(messages), ledger, "player_id", "_buyer",
-                          salt_columns=["_bought_topic", "_bought_partition", "_bought_offset"])
+    """One row per player, guild join and purchase; the base of the billing reports."""
+    ledger = all_prices(messages, catalog_messages).withColumnRenamed("host", "_buyer")
+    return (attach_events(players_full(messages), ledger, "player_id", "_buyer")
             .select(*PLAYER_KEYS, "guild_name", "item_name", "price"))
 
 
@@ -269,8 +257,8 @@ def host_activity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
     """``_host, joins, spend, priced, bought`` per host, from one pass over the events.
 
     Guild joins and purchases come from a single scan of their topics and a
-    single de-duplication; purchases are priced by a broadcast join against
-    the current catalog (checked small first).  The per-host aggregate uses
+    single de-duplication; purchases are priced by a join with the current
+    catalog.  The per-host aggregate uses
     only counts and sums, so it is a hash aggregate, partial on the map side:
     a host with a large share of all events sends one row per task through
     the shuffle.
@@ -461,8 +449,7 @@ def popularity_extreme(messages: DataFrame, catalog_messages: DataFrame, categor
     keys = [k.lower() for k in CATALOG_LAYOUT[topic][2]]
     counted = (item_details(messages, catalog_messages, category).groupBy(*keys)
                .agg(F.count(name_key).alias("num_of_purchases")))
-    measure = F.col("num_of_purchases").desc() if most else F.col("num_of_purchases").asc()
-    return counted.orderBy(measure, F.col(name_key).asc_nulls_last()).limit(1)
+    return (top_k if most else bottom_k)(counted, "num_of_purchases", 1, [name_key])
 
 
 def item_popularity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:

@@ -110,8 +110,8 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message of a batch export.
 
     Exported copies of a message are identical rows, so a whole-row
-    ``distinct()`` keeps one of each as a hash aggregate.  Streams use
-    ``dropDuplicates(MESSAGE_KEY)`` instead, which keeps its keys in state.
+    ``distinct()`` keeps one of each as a hash aggregate.  Streams
+    remember the offsets they have seen instead.
     """
     return df.distinct()
 

@@ -15,12 +15,20 @@ recognised after a restart.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.plans import exams, game
-from tessera.sources.messages import MESSAGE_KEY
+
+#: Consecutive offsets of a partition that share one entry of the de-duplication state.
+SPAN = 1 << 16
 
 PURCHASE_COLUMNS = ["topic", "partition", "offset", "timestamp", "event_type", "host",
                     "user_agent", "accept"]
@@ -58,26 +66,38 @@ def start_parquet_sink(rows: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
-def drop_replays(rows: DataFrame, within: str | None = None) -> DataFrame:
+def _first_copies(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen = np.zeros(SPAN, dtype=np.uint8)
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), dtype=np.uint8))
+    for rows in batches:
+        rows = rows.drop_duplicates("_place")
+        new = rows[seen[rows["_place"].to_numpy()] == 0]
+        seen[new["_place"].to_numpy()] = 1
+        yield new.drop(columns=["_span", "_place"])
+    state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+
+def drop_replays(rows: DataFrame) -> DataFrame:
     """Drop repeated messages (same topic, partition and offset) from a stream.
 
-    By default every key is remembered, which is exact whatever the delay
-    between a message and its replay, but the state grows with the number of
-    messages.  ``within`` (e.g. ``"1 hour"``) bounds the state instead: keys
-    are forgotten once the message-time watermark passes them by that much.
-    Rows arriving later than the watermark are then dropped by Spark, so only
-    use it when broker times lag by less than ``within``.
+    A message is recognised however late its replay comes.  The state has one
+    entry for every 65,536 offsets of a partition, with one compressed bit for
+    each offset: a few bytes where all or none of them were seen, 8 KB at most.
     """
-    if within is None:
-        return rows.dropDuplicates(MESSAGE_KEY)
-    return rows.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    # As a number, the time never passes through local time, which repeats an hour each autumn.
+    plain = rows.withColumn("timestamp", F.unix_micros("timestamp"))
+    placed = (plain.withColumn("_span", F.coalesce(F.floor(F.col("offset") / SPAN), F.lit(-1)))
+              .withColumn("_place", F.coalesce(F.pmod("offset", F.lit(SPAN)), F.lit(0)).cast("int")))
+    first = placed.groupBy("topic", "partition", "_span").applyInPandasWithState(
+        _first_copies, plain.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return first.withColumn("timestamp", F.timestamp_micros("timestamp"))
 
 
 def land_purchases(stream: DataFrame, path: str, checkpoint: str,
-                   available_now: bool = True, replay_window: str | None = None) -> StreamingQuery:
+                   available_now: bool = True) -> StreamingQuery:
     """Land purchase events from a game-topic stream, each message once."""
-    rows = drop_replays(purchase_events(stream), replay_window)
-    return start_parquet_sink(rows, path, checkpoint, available_now)
+    return start_parquet_sink(drop_replays(purchase_events(stream)), path, checkpoint, available_now)
 
 
 def land_exam_attempts(stream: DataFrame, path: str, checkpoint: str,

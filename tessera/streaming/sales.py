@@ -20,24 +20,20 @@ from tessera.streaming.landing import drop_replays, purchase_events
 from tessera.sources.messages import MESSAGE_KEY
 
 
-def item_sales(stream: DataFrame, replay_window: str | None = None) -> DataFrame:
-    """``topic, event_type, purchases`` over distinct purchase messages.
-
-    ``replay_window`` bounds the de-duplication state (see :func:`drop_replays`).
-    """
+def item_sales(stream: DataFrame) -> DataFrame:
+    """``topic, event_type, purchases`` over distinct purchase messages."""
     bought = purchase_events(stream).select(*MESSAGE_KEY, "timestamp", "event_type")
-    return (drop_replays(bought, replay_window)
+    return (drop_replays(bought)
             .groupBy("topic", "event_type").agg(F.count(F.lit(1)).alias("purchases")))
 
 
 def maintain_item_sales(stream: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True, replay_window: str | None = None
-                        ) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Keep the sales table at ``path`` current as batches arrive."""
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    writer = (item_sales(stream, replay_window).writeStream.outputMode("complete")
+    writer = (item_sales(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     if available_now:
         writer = writer.trigger(availableNow=True)

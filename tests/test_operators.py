@@ -13,7 +13,7 @@ from tessera.functions.payloads import get_ignoring_case, normalize_json, overri
 from tessera.operators.metrics import average_by, count_rows, distinct_count, frequency
 from tessera.operators.ranking import bottom_k, extremes, top_k
 from tessera.operators.relations import attach_events, latest_by_key
-from tessera.operators.reshape import flatten, promote_json_keys
+from tessera.operators.reshape import flatten, json_object_keys, promote_json_keys
 from tessera.sources.json_files import read_json_records
 from tessera.sources.messages import as_text, read_topic, write_topic
 
@@ -54,15 +54,13 @@ def test_latest_by_key_prefers_time_then_offset(spark):
     assert got == {"k": "new", "j": "only"}
 
 
-def test_attach_events_salted_equals_plain_left_join(spark):
-    entities = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
-    events = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 99), ("z", 1)],
+def test_attach_events_equals_plain_left_join(spark):
+    entities = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "id string")
+    events = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 99), ("z", 1), (None, 2)],
                                    "who string, n long")
-    want = sorted(tuple(r) for r in entities.join(events, F.col("id") == F.col("who"), "left").collect())
-    for salt in ((), ("n",)):
-        got = sorted(tuple(r) for r in attach_events(entities, events, "id", "who", salt_columns=salt)
-                     .select("id", "who", "n").collect())
-        assert got == want
+    want = entities.join(events, F.col("id") == F.col("who"), "left").collect()
+    got = attach_events(entities, events, "id", "who").select("id", "who", "n").collect()
+    assert sorted(map(str, got)) == sorted(map(str, want))
 
 
 def test_flatten_names_leaves_and_rejects_clashes(spark):
@@ -123,6 +121,13 @@ def test_json_array_files(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == [(1, None), (2, None), (3, "x")]
 
 
+def test_too_many_payload_keys_are_an_error(spark):
+    df = spark.createDataFrame([("t", '{"a": 1, "B": 2}'), ("t", '{"b": 3}')], "topic string, s string")
+    assert json_object_keys(df, "s", "topic", most=2) == {"t": ["a", "b"]}
+    with pytest.raises(ValueError, match="more than 1 different keys"):
+        json_object_keys(df, "s", "topic", most=1)
+
+
 def test_normalize_payload_default_and_custom(spark):
     from tessera.functions.payloads import normalize_payload
     df = spark.createDataFrame([('{"b": 1,  "a": "x"}',), (None,)], "s string")

@@ -1,4 +1,4 @@
-"""A hot player holding a third of all purchases: results stay whole, the join is salted."""
+"""A hot player holding a third of all purchases: results stay whole, the join is split."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ import json
 from helpers import plan_text
 from pyspark.sql import functions as F
 
+from tessera.operators.relations import attach_events
 from tessera.plans import game
 from tessera.sources.tables import MESSAGE_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 PLAYERS = 60
 PURCHASES = 30000
+ITEMS = 40
 
 
 @contextlib.contextmanager
@@ -52,13 +54,13 @@ def _skewed_messages(spark):
     buys = spark.range(PURCHASES).select(
         F.lit("swords").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
         F.lit(T0).alias("timestamp"), F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
-        F.to_json(F.struct(F.lit("blade").alias("event_type"), host.alias("Host"))).cast("binary").alias("value"))
+        F.to_json(F.struct(F.concat(F.lit("blade"), F.col("id") % ITEMS).alias("event_type"), host.alias("Host"))).cast("binary").alias("value"))
     return players.unionByName(buys).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def _catalog(spark):
-    payload = json.dumps({"Inventory_ID": "SW1", "Sword_Name": "blade", "Price": "10"}).encode()
-    return spark.createDataFrame([("swords_md", 0, 0, T0, 0, None, payload)], MESSAGE_SCHEMA)
+    payloads = [json.dumps({"Inventory_ID": f"SW{i}", "Sword_Name": f"blade{i}", "Price": "10"}).encode() for i in range(ITEMS)]
+    return spark.createDataFrame([("swords_md", 0, i, T0, 0, None, p) for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
 
 
 def test_hot_player_is_billed_in_full_and_the_join_splits(spark):
@@ -68,12 +70,29 @@ def test_hot_player_is_billed_in_full_and_the_join_splits(spark):
         per_player = {r["player_id"]: r["n"] for r in
                       rows.groupBy("player_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         bills = {r["player_id"]: r["total_bill"] for r in game.bill_by_player(messages, catalog).collect()}
-        executed = rows.cache()
-        executed.count()
-        final_plan = plan_text(executed)
-        executed.unpersist()
     assert per_player["p0"] == PURCHASES // 3
     assert sum(per_player.values()) == PURCHASES
     assert bills["p0"] == 10 * (PURCHASES // 3)
-    # The hot player's purchases are joined on (player, salt bucket).
-    assert "_event_salt" in final_plan and "_entity_salt" in final_plan
+
+
+def test_events_of_one_entity_are_split_over_tasks(spark):
+    # The entities are already partitioned by their key, as after an aggregate.
+    entities = spark.range(PLAYERS).groupBy(F.concat(F.lit("p"), "id").alias("id")).agg(F.max("id").alias("n"))
+    who = F.when(F.col("id") % 3 == 0, "p0").otherwise(F.concat(F.lit("p"), F.col("id") % PLAYERS))
+    events = spark.range(0, PURCHASES, 1, 8).select(who.alias("who"), F.sha2(F.col("id").cast("string"), 256).alias("what"))
+    with shuffle_joins_with_low_skew_thresholds(spark):
+        rows = attach_events(entities, events, "id", "who")
+        assert len(rows.where("id = 'p0'").collect()) == PURCHASES // 3
+        assert rows.where("who is not null").count() == PURCHASES
+        rows.collect()
+        assert "skew=true" in plan_text(rows)
+
+
+def test_building_a_report_starts_no_job(spark):
+    messages, catalog = _skewed_messages(spark), _catalog(spark)
+    spark.sparkContext.setJobGroup("plan-only", "building a report")
+    try:
+        game.billings(messages, catalog)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

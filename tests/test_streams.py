@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same, data_dir, duck, duck_rows, spark_rows
 from tessera.jobs import streams
 from tessera.sources.messages import stream_topic
+from tessera.sources.tables import MESSAGE_SCHEMA
 from tessera.streaming.landing import land_purchases
 from tessera.streaming.sales import maintain_item_sales
 
@@ -73,15 +76,19 @@ def test_exam_stream_resumes_across_new_files(spark, scratch):
     assert_same(spark_rows(landed), duck_rows(duck(source), streams.EXAM_STREAM_LANDING_SQL))
 
 
-def test_bounded_replay_window_still_lands_each_message_once(spark, scratch):
-    # Replays in this export share the original's broker time, so a window suffices.
-    source = data_dir("odd")
-    out, ckpt = scratch + "/windowed", scratch + "/windowed_ckpt"
-    land_purchases(stream_topic(spark, source, file_glob="game_messages.parquet"), out, ckpt,
-                   replay_window="365 days").awaitTermination()
+def test_late_replay_is_dropped_and_late_message_kept_after_restart(spark, scratch):
+    # Made-up purchases: the second batch repeats an old message and brings one that is older still.
+    inbox = tempfile.mkdtemp(prefix="late-", dir=scratch)
+    out, ckpt = scratch + "/late_landed", scratch + "/late_ckpt"
+    autumn = dt.datetime(2025, 11, 2, 9, 30, tzinfo=dt.timezone.utc)
+    payload = b'{"event_type": "blade", "Host": "h"}'
+    for offsets in ([5, 70_000, 5], [70_000, 5, 2, 140_000]):
+        rows = [("swords", 0, n, autumn + dt.timedelta(days=n // 1000), 0, None, payload) for n in offsets]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(inbox)
+        land_purchases(stream_topic(spark, inbox), out, ckpt).awaitTermination()
     landed = spark.read.parquet(out)
-    assert landed.count() == landed.select("topic", "partition", "offset").distinct().count()
-    assert landed.count() == len(duck_rows(duck(source), streams.GAME_STREAM_LANDING_SQL))
+    assert sorted(r["offset"] for r in landed.collect()) == [2, 5, 70_000, 140_000]
+    assert landed.where("offset = 5").select(F.unix_timestamp("timestamp")).first()[0] == autumn.timestamp()
 
 
 def test_landing_with_rocksdb_state(spark, scratch):
