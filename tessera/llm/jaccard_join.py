@@ -97,28 +97,20 @@ class Orders:
         return keys
 
 
-def _describe(n: int):
+def _describe(n: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = Orders(percent)
         for batch in batches:
             for part in ta.slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), n)
+                keys = [orders.prefixes(s) if len(s) else s for s in sets]
+                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                listed = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
                 yield pa.record_batch([part.column("doc"), pa.array(map(set_name, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                                       pa.array(map(bitmap, sets), pa.binary())], names=["doc", "node", "n", "bits"])
+                                       pa.array(map(bitmap, sets), pa.binary()), listed], names=["doc", "node", "n", "bits", "keys"])
     return describe
 
 
-def _prefixes(n: int, percent: int):
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = Orders(percent)
-        for batch in batches:
-            for part in ta.slices(batch, "text"):
-                done = {set_name(s): s for s in shingle_sets(part.column("text"), n) if len(s)}
-                keys = [orders.prefixes(s) for s in done.values()]
-                yield pa.record_batch([np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64),
-                                       np.repeat(np.array(list(done), dtype=np.int64), [len(k) for k in keys])], names=["key", "node"])
-    return prefixes
-
-
 def _candidates(percent: int, every: bool):
     """Pairs of one key that the bitmaps allow: a spanning forest of them, or every one between two roots."""
     orders = Orders(percent)
@@ -160,17 +152,19 @@ def _verify(n: int, percent: int):
 
 def _rooted(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Every row's document, node, set size and component: columns doc, node, n, root."""
-    described = materialise(texts.mapInArrow(_describe(shingle), "doc long, node long, n long, bits binary"), "sets")
-    nodes = described.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("text"))
-    met = texts.mapInArrow(_prefixes(shingle, percent), "key long, node long")
-    common = materialise(met.groupBy("key").count().where("count > 1").select("key"), "common-prefixes")
-    met = materialise(met.join(common, "key").distinct(), "met")
-    several = materialise(met.groupBy("key").count().where("count > 1").select("key"), "shared-prefixes")
-    met = materialise(met.join(several, "key").join(nodes, "node"), "buckets")
-
-    needed = materialise(met.select("node").distinct(), "nodes")
-    with_text = texts.mapInArrow(_name(shingle, "text"), "text string, node long").join(needed, "node")
-    whole = materialise(with_text.groupBy("node").agg(F.first("text").alias("text")), "texts")
+    described = materialise(texts.mapInArrow(_describe(shingle, percent), "doc long, node long, n long, bits binary, keys array<long>"), "sets")
+    nodes = materialise(described.where("node is not null").groupBy("node").agg(
+        F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("text"), F.first("keys").alias("keys")), "nodes")
+    met = nodes.select("node", F.explode("keys").alias("key"))
+    shared = materialise(met.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                         .where("low < high").select("key"), "shared-prefixes")
+    met = materialise(met.join(shared, "key"), "met")
+    needed = materialise(nodes.join(met.select("node").distinct(), "node").select("node", "doc"), "compared")
+    met = materialise(met.join(nodes.select("node", "n", "text"), "node"), "buckets")
+
+    # An id can stand for several texts, so the name of the set decides after all.
+    with_text = texts.join(needed.select("doc").distinct(), "doc").mapInArrow(_name(shingle, "text"), "text string, node long")
+    whole = materialise(with_text.join(needed.select("node"), "node").groupBy("node").agg(F.first("text").alias("text")), "texts")
 
     def verified(rooted: DataFrame, every: bool) -> DataFrame:
         pairs = (rooted.repartition("key").sortWithinPartitions("key", "node")
