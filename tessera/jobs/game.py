@@ -365,7 +365,7 @@ def game_raw_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every game and catalog message, partitioned by topic, and read it back."""
     both = load_game(spark, source_dir).unionByName(load_catalog(spark, source_dir))
     path = output_path(spark, "raw_archive", source_key(source_dir))
-    archive = plan.raw_archive(both, keep_time=True).hint("rebalance", "topic")
+    archive = plan.raw_archive(both, typed=True).hint("rebalance", "topic")
     archive.write.mode("overwrite").partitionBy("topic").parquet(path)
     return spark.read.parquet(path).select("topic", "partition", "offset", "raw", "timestamp", "munged")
 

@@ -9,7 +9,7 @@ from tessera.jobs.game import load_catalog, load_game
 from tessera.plans.catalog import publish_views
 from tessera.plans.ingest import ingest_game
 from tessera.plans.routing import route_requests
-from tessera.session import output_path, source_key
+from tessera.session import ensure_checkpoint_dir, output_path, source_key
 from tessera.sources.messages import write_topic
 from tessera.sources.tables import read_table
 
@@ -48,8 +48,10 @@ def request_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     request id (partition 0), so the appended messages stay distinct when read
     back as a topic.
     """
+    ensure_checkpoint_dir(spark)
+    # Both the topic and the caller read the checkpoint, so requests are routed once.
     events = route_requests(read_table(spark, source_dir, "web_requests"),
-                            read_table(spark, source_dir, "game_routes"))
+                            read_table(spark, source_dir, "game_routes")).checkpoint()
     sink = routed_sink(spark, source_dir)
     messages = events.select("topic", F.lit(0).alias("partition"), F.col("request_id").alias("offset"),
                              F.col("received_at").alias("timestamp"), "payload")

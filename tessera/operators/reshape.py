@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.payloads import get_ignoring_case
+from tessera.functions.payloads import STRING_MAP
 
 
 def flatten(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
@@ -118,16 +118,21 @@ def json_key_paths(df: DataFrame, text: str) -> DataFrame:
     return summary.select("path", kinds.alias("kinds"), "payloads")
 
 
-def json_object_keys(df: DataFrame, text: str, by: str, lower: bool = True, most: int = 10_000
+def _as_map(df: DataFrame, payload: str) -> Column:
+    """A column of JSON objects as a string map; a map column is taken as it is."""
+    parsed = isinstance(df.schema[payload].dataType, T.MapType)
+    return F.col(payload) if parsed else F.from_json(F.col(payload), STRING_MAP)
+
+
+def json_object_keys(df: DataFrame, payload: str, by: str, lower: bool = True, most: int = 10_000
                      ) -> dict[object, list[str]]:
-    """Sorted distinct top-level keys of the JSON objects in ``text``, per value of ``by``.
+    """Sorted distinct top-level keys of the JSON objects in ``payload``, per value of ``by``.
 
-    One aggregate; only the key names reach the driver (a schema, not data).
+    ``payload`` is text or an already parsed string map.  One aggregate; only the key names reach the driver (a schema, not data).
     Keys are lower-cased unless ``lower`` is false.  More than ``most`` of them
     are an error: they are data then, and no table could have such columns.
     """
-    exploded = df.select(F.col(by), F.explode(F.map_keys(F.from_json(F.col(text), "map<string,string>")))
-                         .alias("_key"))
+    exploded = df.select(F.col(by), F.explode(F.map_keys(_as_map(df, payload))).alias("_key"))
     if lower:
         exploded = exploded.withColumn("_key", F.lower("_key"))
     names = exploded.distinct().limit(most + 1).collect()
@@ -139,10 +144,11 @@ def json_object_keys(df: DataFrame, text: str, by: str, lower: bool = True, most
     return {group: sorted(keys) for group, keys in found.items()}
 
 
-def promote_json_keys(df: DataFrame, text: str, keys: Iterable[str], keep: Iterable[str] = ()
+def promote_json_keys(df: DataFrame, payload: str, keys: Iterable[str], keep: Iterable[str] = ()
                       ) -> DataFrame:
     """Payload keys as columns named in lower case, plus the ``keep`` columns.
 
+    ``payload`` is JSON text or an already parsed string map.
     Each key is matched in any letter case, so spellings that differ only in
     case share one column, taking the non-null value.  Non-object text gives
     NULL in every key column.  A key that lower-cases onto a ``keep`` column
@@ -153,6 +159,9 @@ def promote_json_keys(df: DataFrame, text: str, keys: Iterable[str], keep: Itera
     clash = sorted(set(keys) & {c.lower() for c in keep})
     if clash:
         raise ValueError(f"payload key(s) {', '.join(clash)} clash with column(s) kept alongside")
-    payload = F.from_json(F.col(text), "map<string,string>")
-    columns = [get_ignoring_case(payload, key).alias(key) for key in keys]
-    return df.select(*columns, *keep)
+    # Keys are put in lower case once per row; each column then only looks up its place.
+    known = F.filter(F.map_entries(_as_map(df, payload)), lambda e: e["value"].isNotNull())
+    rows = df.select(*keep, known.alias("_known")).select(
+        *keep, F.transform("_known", lambda e: F.lower(e["key"])).alias("_names"), F.col("_known.value").alias("_values"))
+    columns = [F.get("_values", F.array_position("_names", key).cast("int") - 1).alias(key) for key in keys]
+    return rows.select(*columns, *keep)

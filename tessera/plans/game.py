@@ -35,12 +35,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.payloads import (get_ignoring_case, normalize_json, override_fields,
+from tessera.functions.payloads import (get_ignoring_case, normalize_payload, override_fields,
                                         payload_map, utc_text)
-from tessera.operators.metrics import approx_distinct_count, mean_half_up, percent
+from tessera.operators.metrics import approx_distinct_count, average_by, percent, total_by
 from tessera.operators.ranking import bottom_k, rank_within, top_k
 from tessera.operators.relations import attach_events, enrich, latest_by_key
-from tessera.sources.messages import MESSAGE_KEY, as_text
+from tessera.sources.messages import MESSAGE_KEY, as_text, decode_messages
 
 PURCHASE_TOPICS = ("swords", "shields", "potions")
 GAME_TOPICS = ("swords", "shields", "potions", "guilds", "players")
@@ -83,11 +83,13 @@ def parsed_events(messages: DataFrame, topics: Sequence[str] | None = None) -> D
     Columns: ``topic, partition, offset, timestamp, raw, payload`` (string map,
     NULL unless the value is a JSON object), ``event_type`` (exact key) and
     ``host`` (key ``Host`` in any case).  The topic filter reaches the scan.
+    Messages read from an archive bring their parsed payload along.
     """
     df = messages if topics is None else messages.where(F.col("topic").isin(*topics))
     # Bytes that are not valid UTF-8 decode to NULL, so they never parse.
-    return (df.select(*MESSAGE_KEY, "timestamp", as_text("value").alias("raw"))
-            .withColumn("payload", payload_map("raw"))
+    parsed = (decode_messages(df, keep=[*MESSAGE_KEY, "payload"]) if "payload" in df.columns
+              else decode_messages(df, keep=MESSAGE_KEY).withColumn("payload", payload_map("raw")))
+    return (parsed
             .withColumn("event_type", F.col("payload")["event_type"])
             .withColumn("host", get_ignoring_case("payload", "Host")))
 
@@ -333,10 +335,12 @@ def bill_by_player(messages: DataFrame, catalog_messages: DataFrame,
 def avg_purchase_by_player(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """``player_id, player_name, player_location, average_purchase_cost`` (2 places, half up).
 
-    Repeating a player's purchases once per join leaves the mean unchanged.
+    Repeating a player's purchases once per join leaves the mean unchanged, so
+    guilds are not read.
     """
-    return player_totals(messages, catalog_messages).select(
-        *PLAYER_KEYS, mean_half_up(F.col("spend"), F.col("priced"), 2).alias("average_purchase_cost"))
+    averages = average_by(all_prices(messages, catalog_messages), ["host"], "price", "average_purchase_cost")
+    return (players(messages).join(averages, F.col("player_id") == F.col("host"), "left")
+            .select(*PLAYER_KEYS, "average_purchase_cost"))
 
 
 def bill_by_guild(messages: DataFrame, catalog_messages: DataFrame,
@@ -359,9 +363,8 @@ def bill_by_guild(messages: DataFrame, catalog_messages: DataFrame,
                .select("guild_name", "spend", "priced"))
     loners = totals.where(F.col("joins") == 0).select(
         F.lit(None).cast("string").alias("guild_name"), "spend", "priced")
-    return (members.unionByName(loners).groupBy("guild_name")
-            .agg(F.sum(F.when(F.col("priced") > 0, F.col("spend"))).cast("bigint")
-                 .alias("total_bill")))
+    return total_by(members.unionByName(loners), ["guild_name"],
+                    F.when(F.col("priced") > 0, F.col("spend")), "total_bill")
 
 
 def billing_row_count(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
@@ -509,18 +512,19 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def raw_archive(messages: DataFrame, keep_time: bool = False) -> DataFrame:
+def raw_archive(messages: DataFrame, typed: bool = False) -> DataFrame:
     """``topic, partition, offset, raw, timestamp, munged`` for every distinct message.
 
     ``timestamp`` is UTC text; ``munged`` is the payload re-serialised (NULL
-    when it is not JSON).  Malformed payloads are kept.  ``keep_time`` adds
-    the typed ``message_time`` for consumers that order by it.
+    when it is not JSON).  Malformed payloads are kept.  ``typed`` adds what
+    later steps would have to parse again: the time as ``message_time`` and
+    the JSON object as a string map, ``payload``.
     """
-    raw = F.col("value").cast("string")
-    extra = [F.col("timestamp").alias("message_time")] if keep_time else []
-    return (distinct_envelopes(messages)
-            .select(*MESSAGE_KEY, raw.alias("raw"), utc_text("timestamp").alias("timestamp"),
-                    normalize_json(raw).alias("munged"), *extra))
+    extra = [F.col("timestamp").alias("message_time"), payload_map(as_text("value")).alias("payload")] if typed else []
+    rows = distinct_envelopes(messages).select(*MESSAGE_KEY, F.col("value").cast("string").alias("raw"),
+                                               utc_text("timestamp").alias("timestamp"), *extra)
+    return normalize_payload(rows, "raw").select(*MESSAGE_KEY, "raw", "timestamp", "munged",
+                                                 *(["message_time", "payload"] if typed else []))
 
 
 def mask_payloads(messages: DataFrame, values: Mapping[str, str] = DEFAULT_MASK) -> DataFrame:

@@ -6,8 +6,8 @@ Order of work, all from one scan of the messages:
    the Spark driver).  If an expected topic is empty the job stops, naming
    it, before anything is written.
 2. Write the raw archive -- every distinct message with its text, UTC time and
-   re-serialised payload -- partitioned by topic.  Later steps read the
-   archive, so the source is scanned once and each table prunes to its topic.
+   parsed payload -- partitioned by topic.  Later steps read the archive, so
+   the source is scanned and parsed once and each table prunes to its topic.
 3. Write the quarantine: messages whose value is null or not a JSON object.
 4. Discover the payload keys of each topic (collected as a schema: distinct
    key names only) and publish one external Parquet table per topic, with the
@@ -25,11 +25,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.payloads import payload_map
 from tessera.operators.reshape import json_object_keys, promote_json_keys
 from tessera.operators.relations import latest_by_key, union_all
 from tessera.plans.game import ALL_TOPICS, LEAVE_EVENT, ROOT_EVENT, raw_archive
-from tessera.sources.tables import publish_table
+from tessera.sources.tables import publish_table, read_parquet
 
 # Published table -> (topic, event type left out or None, latest-record key or None).
 # Tables with an excluded event type also require event_type to be present.
@@ -67,7 +66,7 @@ def check_topics(messages: DataFrame, expected: Sequence[str] = ALL_TOPICS) -> N
 
 def topic_keys(archive: DataFrame, topics: Sequence[str]) -> dict[str, list[str]]:
     """Lower-cased payload keys per topic, sorted (a schema, not data)."""
-    found = json_object_keys(archive.where(F.col("topic").isin(*topics)), "raw", by="topic")
+    found = json_object_keys(archive.where(F.col("topic").isin(*topics)), "payload", by="topic")
     return {t: found.get(t, []) for t in topics}
 
 
@@ -79,17 +78,16 @@ def parsed_table(archive: DataFrame, topic: str, keys: list[str], excluded: str
     time and is reported as an error.
     """
     df = (archive.where(F.col("topic") == topic)
-          .select("offset", "message_time", "raw", payload_map(F.col("raw")).alias("_p"))
-          .where(F.col("_p").isNotNull()))
+          .select("offset", "message_time", "payload").where(F.col("payload").isNotNull()))
     if excluded is not None:
-        event_type = F.col("_p")["event_type"]
+        event_type = F.col("payload")["event_type"]
         df = df.where(event_type.isNotNull() & (event_type != excluded))
     if latest_key is not None:
-        df = df.withColumn("_key", F.col("_p")[latest_key]).where(F.col("_key").isNotNull())
-        df = latest_by_key(df.select("_key", "message_time", "offset", "raw"), ["_key"],
+        df = df.withColumn("_key", F.col("payload")[latest_key]).where(F.col("_key").isNotNull())
+        df = latest_by_key(df.select("_key", "message_time", "offset", "payload"), ["_key"],
                            ("message_time", "offset"))
     try:
-        return promote_json_keys(df.withColumnRenamed("message_time", "timestamp"), "raw", keys,
+        return promote_json_keys(df.withColumnRenamed("message_time", "timestamp"), "payload", keys,
                                  keep=["timestamp"])
     except ValueError as err:
         raise ValueError(f"topic {topic!r}: {err}") from None
@@ -102,11 +100,11 @@ def ingest_game(spark: SparkSession, messages: DataFrame, out_dir: str,
     archive_path = f"{out_dir}/raw"
     # Rebalancing by topic lets adaptive execution size the files of each
     # topic folder, splitting a large topic and merging small ones.
-    (raw_archive(messages, keep_time=True).hint("rebalance", "topic")
+    (raw_archive(messages, typed=True).hint("rebalance", "topic")
      .write.mode("overwrite").partitionBy("topic").parquet(archive_path))
-    archived = spark.read.parquet(archive_path)
+    archived = read_parquet(spark, archive_path)
 
-    quarantine = archived.where(F.col("raw").isNull() | payload_map(F.col("raw")).isNull())
+    quarantine = archived.where(F.col("payload").isNull())
     (quarantine.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"), "raw")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
 

@@ -49,8 +49,9 @@ def read_topic(spark: SparkSession, source: str, topics: Iterable[str] | None =
 def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
     """Envelope rows from a raw archive written partitioned by topic.
 
-    The archive keeps each distinct message's text and typed ``message_time``;
-    reading it back as envelopes lets reports run on it unchanged, and a topic
+    The archive keeps each distinct message's text, its typed ``message_time``
+    and its parsed ``payload``.  Read back as envelopes with that payload, it
+    serves the same reports as an export, without parsing JSON again; a topic
     filter becomes partition pruning instead of a scan of every topic.
     """
     df = spark.read.parquet(path)
@@ -58,7 +59,7 @@ def read_archive(spark: SparkSession, path: str, topics: Iterable[str] | None =
         df = df.where(F.col("topic").isin(list(topics)))
     return df.select("topic", "partition", "offset", F.col("message_time").alias("timestamp"),
                      F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
-                     F.col("raw").cast("binary").alias("value"))
+                     F.col("raw").cast("binary").alias("value"), "payload")
 
 
 def stream_topic(spark: SparkSession, source: str, topics: Iterable[str] | None = None,

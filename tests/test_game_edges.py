@@ -97,7 +97,7 @@ def test_leave_is_not_a_join_and_null_event_type_only_archived(spark):
 
 def test_payload_key_named_timestamp_is_a_clear_error(spark):
     msgs = _messages(spark, [("swords", {"event_type": "blade", "timestamp": "x"}, 1)])
-    archive = game.raw_archive(msgs, keep_time=True).withColumn("topic", F.lit("swords"))
+    archive = game.raw_archive(msgs, typed=True).withColumn("topic", F.lit("swords"))
     with pytest.raises(ValueError, match="timestamp"):
         parsed_table(archive, "swords", ["event_type", "timestamp"], None, None)
 
@@ -105,7 +105,7 @@ def test_payload_key_named_timestamp_is_a_clear_error(spark):
 def test_keys_differing_in_case_share_a_column(spark):
     msgs = _messages(spark, [("swords", {"event_type": "a", "Host": "p1"}, 1),
                              ("swords", {"event_type": "b", "host": "p2"}, 2)])
-    archive = game.raw_archive(msgs, keep_time=True)
+    archive = game.raw_archive(msgs, typed=True)
     table = parsed_table(archive, "swords", ["event_type", "host"], None, None)
     assert sorted(r["host"] for r in table.collect()) == ["p1", "p2"]
 

@@ -177,6 +177,9 @@ def test_reports_read_the_archive_like_the_export(spark):
     got = sorted(tuple(r) for r in plan.bill_by_player(game_topics, catalog).collect())
     want = sorted(tuple(r) for r in jobs.game_bill_by_player(spark, source).collect())
     assert got == want
+    for report in (plan.bill_by_player, plan.popularity_extreme):
+        choice = {"category": "swords", "most": True} if report is plan.popularity_extreme else {}
+        assert "from_json" not in plan_text(report(game_topics, catalog, **choice))
     text = plan_text(plan.guild_joins(archived))
     assert "PartitionFilters: [isnotnull(topic" in text
     assert "Exchange" in plan_text(plan.sword_purchases(jobs.load_game(spark, source)))
