@@ -154,11 +154,11 @@ def _rooted(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Every row's document, node, set size and component: columns doc, node, n, root."""
     described = materialise(texts.mapInArrow(_describe(shingle, percent), "doc long, node long, n long, bits binary, keys array<long>"), "sets")
     nodes = materialise(described.where("node is not null").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("text"), F.first("keys").alias("keys")), "nodes")
-    met = nodes.select("node", F.explode("keys").alias("key"))
+        F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("text")), "nodes")
+    met = described.select("node", F.explode("keys").alias("key"))
     shared = materialise(met.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                          .where("low < high").select("key"), "shared-prefixes")
-    met = materialise(met.join(shared, "key"), "met")
+    met = materialise(met.join(shared, "key").distinct(), "met")
     needed = materialise(nodes.join(met.select("node").distinct(), "node").select("node", "doc"), "compared")
     met = materialise(met.join(nodes.select("node", "n", "text"), "node"), "buckets")
 
