@@ -5,7 +5,7 @@ The models share one sorted array of n-gram codes for each order, with a
 column of log probabilities per language, so a text is scored against all of
 them by one binary search per character.  The language with the lowest
 cross-entropy per character wins.  A text that its own winner finds much
-stranger than any text it was calibrated on is rejected.
+stranger than nearly all texts it was calibrated on is rejected.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ ORDER = 4
 BITS = 16  # of a code for each character
 DISCOUNT = 0.75
 UNKNOWN = "und"
+#: A language with fewer different texts set aside learns from all its texts and is calibrated by leaving some out in turn.
+LEAST_ASIDE = 20
 _START, _SPACE, _RARE = 1, 32, 0xFFFF
 _symbols: list[np.ndarray] = []
 
@@ -153,6 +155,20 @@ def _score(shared):
     return score
 
 
+def _score_left_out(table: pa.Table) -> pa.Table:
+    """Cross-entropy of one language's texts, each by a model of the others; a single text has none."""
+    codes, row, lettered = gram_codes(table.column("text").to_pylist())
+    fold, entropy = row % 5, np.full(len(lettered), np.nan)
+    size = np.bincount(row, minlength=len(lettered))
+    for left_out in np.unique(fold) if len(np.unique(fold)) > 1 else []:
+        own = fold == left_out
+        model = KneserNey([""], [np.unique(codes[~own], return_counts=True)])
+        total = np.bincount(row[own], weights=model.log_probability(codes[own])[:, 0], minlength=len(size))
+        entropy = np.where(np.arange(len(size)) % 5 == left_out, -total / np.maximum(size, 1), entropy)
+    kept = lettered & ~np.isnan(entropy)
+    return pa.table({"lang": table.column("lang").filter(pa.array(kept)), "entropy": entropy[kept], "size": size[kept]})
+
+
 class LanguageIdentifier:
     """A fitted model; see `fit` and `predict`."""
 
@@ -201,8 +217,11 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per
 
     The models are fitted on about `per_language` whole texts of each language,
     chosen by a hash of the text, so their size does not grow with the corpus.
-    Of these, one in five calibrates the rejection limit instead: the highest
-    strangeness among them plus `margin` nats.
+    Of these, one in five calibrates the rejection limit instead: a strangeness
+    that 99% of them keep to, and never that of the strangest one, plus `margin`
+    nats.  Rare languages learn from all their texts and are calibrated on each
+    text by a model of the others; one with a single text gets the limit of all
+    languages together.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
@@ -212,7 +231,9 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per
         share = F.when(F.col("lang") == lang, per_language / n).otherwise(share)
     chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     sample = materialise(rows.where(chance < share).withColumn("aside", F.pmod(F.crc32("text"), F.lit(5)) == 0), "labelled-texts")
-    counts = (sample.where("not aside").select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    aside = sample.groupBy("lang").agg(F.count_distinct(F.when(F.col("aside"), F.xxhash64("text"))).alias("n")).collect()
+    rare = F.col("lang").isin([r.lang for r in aside if r.n < LEAST_ASIDE])
+    counts = (sample.where(~F.col("aside") | rare).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     if not len(counts):
         return LanguageIdentifier(spark, None, {})
@@ -225,9 +246,17 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per
         own = own[np.argsort(grams[own])]
         by_language.append((grams[own], n[own]))
     fitted = LanguageIdentifier(spark, KneserNey(languages, by_language), {})
-    aside = sample.select("text").mapInArrow(_score(fitted._shared), "best string, score double, entropy double, size long")
-    highest = aside.where("best is not null").groupBy("best").agg(F.max(strangeness()).alias("limit")).collect()
-    fitted.limits = {r.best: r.limit + margin for r in highest}
+    common = (sample.where(F.col("aside") & ~rare).select("lang", "text").distinct()
+              .mapInArrow(_score(fitted._shared), "lang string, best string, score double, entropy double, size long")
+              .where("best is not null"))
+    left_out = (sample.where(rare).select("lang", F.substring("text", 1, 20_000).alias("text")).distinct()
+                .groupBy("lang").applyInArrow(_score_left_out, "lang string, entropy double, size long"))
+    found = common.select("lang", strangeness().alias("nats")).union(left_out.select("lang", strangeness())).toArrow()
+    own, nats = np.array(found.column("lang").to_pylist()), found.column("nats").to_numpy()
+    for lang in languages:
+        known = nats[own == lang] if lang in own else nats
+        # Without any calibration text, nothing shows what is strange.
+        fitted.limits[lang] = float(np.quantile(known, 0.99, method="lower")) + margin if len(known) else float("inf")
     return fitted
 
 
