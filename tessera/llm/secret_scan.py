@@ -5,6 +5,8 @@ formats are three patterns.  Other secrets show by their randomness: a window
 slides over each long unbroken string, character counts are updated by the one
 character that enters and the one that leaves, and the string is reported
 where the window's Shannon entropy exceeds the limit of its character class.
+A smaller alphabet gives less entropy, so it has a lower limit.  Letters of one
+case alone are never reported: nothing here tells them from joined words.
 """
 
 from __future__ import annotations
@@ -34,21 +36,29 @@ KINDS = [
 
 
 class CharacterClass(NamedTuple):
-    """Unbroken strings of an alphabet, and the bits per character above which they look random."""
+    """Unbroken strings of an alphabet, the bits per character above which they look random, and what is allowed still."""
     name: str
     pattern: str
     alphabet: str
     bits: float
+    allowed: str = ""
 
 
 WINDOW = 24
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+#: Of random strings as long as one window, 1 to 3 in 100 are missed; of longer ones fewer.
 CLASSES = [
     CharacterClass("random_hex", "[0-9A-F]{24,}+", "0123456789ABCDEF", 3.0),
-    CharacterClass("random", "[A-Za-z0-9+/_=-]{24,}+",
-                   "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.9),
+    # Hexadecimal strings have kinds of their own; a short number may follow a word.
+    CharacterClass("random_lower", "[a-z0-9]{24,}+", _LOWER + _DIGITS, 3.6, "[0-9a-f]*|[a-z]*[0-9]{0,4}"),
+    CharacterClass("random_upper", "[A-Z0-9]{24,}+", _UPPER + _DIGITS, 3.5, "[0-9A-F]*"),
+    CharacterClass("random_letters", "[A-Za-z]{24,}+", _UPPER + _LOWER, 3.75),
+    CharacterClass("random", "[A-Za-z0-9+/_=-]{24,}+", _UPPER + _LOWER + _DIGITS + "+/_=-", 3.9),
 ]
-#: Random-looking strings that are no secrets: words without digits, paths of words, UUIDs, example keys.
-ALLOWED = ["[A-Za-z+/_=-]*", "([a-z]+[/_-])+[0-9]*", "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", ".*EXAMPLE.*"]
+#: Random-looking strings that are no secrets: paths of words, UUIDs, example keys.
+ALLOWED = ["([a-z]+[/_-])+[0-9]*", "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", ".*EXAMPLE.*"]
+#: A capital and one small letter, as joined words have them only in a few short words.
+ODD_CASE = "(?!An|As|At|Be|By|Db|Do|Go|Id|If|In|Io|Ip|Is|It|Mc|My|No|Of|On|Or|Os|So|To|Ui|Up|Us|We)[A-Z][a-z](?![a-z])"
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -102,9 +112,17 @@ def _long_enough(kind: Kind):
     return lambda match: F.length(part(match)) >= kind.least
 
 
+def like_words(string: Column) -> Column:
+    """Whether a string has no digits and its capitals stand as in joined words."""
+    one_case = ~string.rlike("[a-z]") | ~string.rlike("[A-Z]")
+    odd = F.regexp_count(string, F.lit(ODD_CASE))
+    return ~string.rlike("[0-9]") & (one_case | (string.rlike("[a-z]{5}") & (odd < F.floor(F.length(string) / WINDOW))))
+
+
 def _random(kind: CharacterClass):
-    allowed = "|".join(f"({x})" for x in ALLOWED)
-    return lambda match: F.when(match.rlike(f"^({allowed})$"), False).otherwise(peak_entropy(match, kind.alphabet) > kind.bits)
+    allowed = "|".join(f"({x})" for x in [*ALLOWED, kind.allowed])
+    return lambda match: F.when(match.rlike(f"^({allowed})$") | like_words(match), False).otherwise(
+        peak_entropy(match, kind.alphabet) > kind.bits)
 
 
 NAMES = [k.name for k in KINDS] + [c.name for c in CLASSES]
