@@ -6,7 +6,10 @@ the shared shingles coincide; without any such shingle no window could pass
 the final test.  Each window gets a 64-bit SimHash of its words.  Cut into one
 block more than the search radius, two fingerprints within the radius agree in
 at least one block, so looking up the blocks finds every item in reach.  The
-items found are then compared exactly, by their weighted shingles.
+items found are then compared exactly, by their weighted shingles.  The radius
+is wide, since a short item whose first or last words were replaced can keep
+four fifths of its shingles and yet differ in nearly half of the bits; beyond it
+lies about one in several thousand such items.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tessera.llm.storage import materialise
 from tessera.sources.tables import read_table
 
 SHINGLE = 5
-BLOCKS = 16  # of 4 bits; the radius is one less
+BLOCKS = 32  # of 2 bits; the radius is one less
 #: Shingles of items that are broadcast at a time; longer benchmarks are searched in several passes.
 AT_ONCE = 500_000
 
