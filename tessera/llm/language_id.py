@@ -27,8 +27,8 @@ ORDER = 4
 BITS = 16  # of a code for each character
 DISCOUNT = 0.75
 UNKNOWN = "und"
-#: A language with fewer different texts set aside learns from all its texts and is calibrated by leaving some out in turn.
-LEAST_ASIDE = 20
+#: To calibrate, each text is judged by models of the other parts when the texts are dealt into this many.
+PARTS = 5
 _START, _SPACE, _RARE = 1, 32, 0xFFFF
 _symbols: list[np.ndarray] = []
 
@@ -155,18 +155,32 @@ def _score(shared):
     return score
 
 
-def _score_left_out(table: pa.Table) -> pa.Table:
-    """Cross-entropy of one language's texts, each by a model of the others; a single text has none."""
-    codes, row, lettered = gram_codes(table.column("text").to_pylist())
-    fold, entropy = row % 5, np.full(len(lettered), np.nan)
-    size = np.bincount(row, minlength=len(lettered))
-    for left_out in np.unique(fold) if len(np.unique(fold)) > 1 else []:
-        own = fold == left_out
-        model = KneserNey([""], [np.unique(codes[~own], return_counts=True)])
-        total = np.bincount(row[own], weights=model.log_probability(codes[own])[:, 0], minlength=len(size))
-        entropy = np.where(np.arange(len(size)) % 5 == left_out, -total / np.maximum(size, 1), entropy)
-    kept = lettered & ~np.isnan(entropy)
-    return pa.table({"lang": table.column("lang").filter(pa.array(kept)), "entropy": entropy[kept], "size": size[kept]})
+def _own_entropy(shared):
+    """Cross-entropy of texts in their own language, by the model that has not seen them; none where nothing else taught it."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch, "text"):
+                for i, model in enumerate(shared.value):
+                    own = part.filter(pa.array([p == i and lang in model.languages for p, lang in
+                                                zip(part.column("part").to_pylist(), part.column("lang").to_pylist(), strict=True)], pa.bool_()))
+                    if len(own):
+                        entropy, size, lettered = model.cross_entropy(own.column("text").to_pylist())
+                        column = [model.languages.index(lang) for lang in own.column("lang").to_pylist()]
+                        yield pa.record_batch([own.column("lang"), entropy[np.arange(len(own)), column], size.astype(np.int64)],
+                                              names=["lang", "entropy", "size"]).filter(pa.array(lettered))
+    return score
+
+
+def _model(counts: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]], without: int | None = None) -> KneserNey:
+    """A model from the n-gram counts of each language's parts, but for one part; languages without others are left out."""
+    languages, merged = [], []
+    for lang, parts in sorted(counts.items()):
+        kept = [counted for part, counted in parts.items() if part != without]
+        if kept:
+            grams, place = np.unique(np.concatenate([g for g, _ in kept]), return_inverse=True)
+            languages.append(lang)
+            merged.append((grams, np.bincount(place, np.concatenate([n for _, n in kept])).astype(np.int64)))
+    return KneserNey(languages, merged)
 
 
 class LanguageIdentifier:
@@ -217,11 +231,10 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per
 
     The models are fitted on about `per_language` whole texts of each language,
     chosen by a hash of the text, so their size does not grow with the corpus.
-    Of these, one in five calibrates the rejection limit instead: a strangeness
-    that 99% of them keep to, and never that of the strangest one, plus `margin`
-    nats.  Rare languages learn from all their texts and are calibrated on each
-    text by a model of the others; one with a single text gets the limit of all
-    languages together.
+    The same texts calibrate the rejection limit, each judged by a model that
+    was fitted without it: a strangeness that 99% of a language's texts keep to,
+    and never that of the strangest one, plus `margin` nats.  A language with a
+    single text gets the limit of all languages together.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
@@ -230,34 +243,25 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, per_language / n).otherwise(share)
     chance = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = materialise(rows.where(chance < share).withColumn("aside", F.pmod(F.crc32("text"), F.lit(5)) == 0), "labelled-texts")
-    aside = sample.groupBy("lang").agg(F.count_distinct(F.when(F.col("aside"), F.xxhash64("text"))).alias("n")).collect()
-    rare = F.col("lang").isin([r.lang for r in aside if r.n < LEAST_ASIDE])
-    counts = (sample.where(~F.col("aside") | rare).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
-    if not len(counts):
+    sample = materialise(rows.where(chance < share).withColumn("part", F.pmod(F.crc32("text"), F.lit(PARTS))), "labelled-texts")
+    found = (sample.select(F.concat("part", "lang").alias("lang"), "text").mapInArrow(_count, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().combine_chunks())
+    if not len(found):
         return LanguageIdentifier(spark, None, {})
-    langs = np.array(counts.column("lang").to_pylist())
-    grams, n = counts.column("gram").to_numpy().view(np.uint64), counts.column("n").to_numpy()
-    languages = sorted(set(langs.tolist()))
-    by_language = []
-    for lang in languages:
-        own = np.flatnonzero(langs == lang)
-        own = own[np.argsort(grams[own])]
-        by_language.append((grams[own], n[own]))
-    fitted = LanguageIdentifier(spark, KneserNey(languages, by_language), {})
-    common = (sample.where(F.col("aside") & ~rare).select("lang", "text").distinct()
-              .mapInArrow(_score(fitted._shared), "lang string, best string, score double, entropy double, size long")
-              .where("best is not null"))
-    left_out = (sample.where(rare).select("lang", F.substring("text", 1, 20_000).alias("text")).distinct()
-                .groupBy("lang").applyInArrow(_score_left_out, "lang string, entropy double, size long"))
-    found = common.select("lang", strangeness().alias("nats")).union(left_out.select("lang", strangeness())).toArrow()
-    own, nats = np.array(found.column("lang").to_pylist()), found.column("nats").to_numpy()
-    for lang in languages:
+    of, grams, n = found.column("lang").to_numpy(), found.column("gram").to_numpy().view(np.uint64), found.column("n").to_numpy()
+    counts: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = {}
+    for name in np.unique(of.astype(str)).tolist():
+        counts.setdefault(name[1:], {})[int(name[0])] = (grams[of == name], n[of == name])
+    others = spark.sparkContext.broadcast([_model(counts, without=part) for part in range(PARTS)])
+    judged = (sample.distinct().mapInArrow(_own_entropy(others), "lang string, entropy double, size long")
+              .select("lang", strangeness().alias("nats")).toArrow())
+    own, nats = np.array(judged.column("lang").to_pylist()), judged.column("nats").to_numpy()
+    limits = {}
+    for lang in counts:
         known = nats[own == lang] if lang in own else nats
         # Without any calibration text, nothing shows what is strange.
-        fitted.limits[lang] = float(np.quantile(known, 0.99, method="lower")) + margin if len(known) else float("inf")
-    return fitted
+        limits[lang] = float(np.quantile(known, 0.99, method="lower")) + margin if len(known) else float("inf")
+    return LanguageIdentifier(spark, _model(counts), limits)
 
 
 def keep_recognised(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:

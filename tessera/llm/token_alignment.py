@@ -143,7 +143,8 @@ class Aligner:
         self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.size)])
 
     def align(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Columns n_a, n_b, n_groups, n_links, groups and links for texts without nulls."""
+        """Columns n_a, n_b, n_groups, n_links, groups_sha256, groups and links; see `align`."""
+        texts = texts.fill_null("")
         tokens = [side.encode(texts.to_pylist()) for side in self.sides]
         kept = _whole(texts, *((t, side.token_bytes) for t, side in zip(tokens, self.sides, strict=True)))
         if not kept.all():
@@ -161,9 +162,11 @@ class Aligner:
         per_doc = lambda docs: np.bincount(docs, minlength=len(texts))
         bounds = np.concatenate([[0], np.cumsum(per_doc(pairs["doc"].to_numpy()))]).astype(np.int32)
         lasts = [cuts[name].filter(pa.array(shared)).to_numpy() for name in "ab"]
+        groups = [text[:-1] for text in self._written(tokens, lasts).to_pylist()]
+        digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
         return {"n_a": pc.list_value_length(tokens[0]).cast(pa.int64()), "n_b": pc.list_value_length(tokens[1]).cast(pa.int64()),
                 "n_groups": pa.array(per_doc(doc[shared])), "n_links": pa.array(per_doc(doc)),
-                "groups": self._written(tokens, lasts), "links": pa.ListArray.from_arrays(pa.array(bounds), links)}
+                "groups_sha256": pa.array(digests, pa.string()), "groups": pa.array(groups, pa.string()), "links": pa.ListArray.from_arrays(pa.array(bounds), links)}
 
     def _written(self, tokens: list[pa.ListArray], lasts: list[np.ndarray]) -> pa.Array:
         """Each text's groups as a1,a2|b1;a3|b2,b3; from the last token of each group on both sides."""
@@ -181,49 +184,87 @@ class Aligner:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), pc.take(self.written, pa.array(parts))), "")
 
 
-_COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+_COUNTS = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+_KINDS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def align(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
-          with_groups: bool = True) -> DataFrame:
+def _record(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns.values()), names=list(columns))
+
+
+def align(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, n_a, n_b, n_groups, n_links, groups_sha256, groups and links.
 
     n_a and n_b count the tokens of both vocabularies, n_groups the shortest
     stretches that both cut out, and n_links the pairs of tokens that share a
-    byte.  `groups` writes the ids of each stretch, as 5,7|9;3|4,4, and is null
-    when `with_groups` is false; its digest is always there.  `links` holds each
-    pair of linked ids once, with its number of times: pair is the first id
-    times 2**32 plus the second.
+    byte.  `groups` writes the ids of each stretch, as 5,7|9;3|4,4.  `links`
+    holds each pair of linked ids once, with its number of times: pair is the
+    first id times 2**32 plus the second.
 
     A text that is null or empty, or that a vocabulary can't spell exactly, has
     no tokens: zeros, an empty digest and no links.
     """
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(first, second)
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in ta.slices(batch, "text"):
-                found = aligner.align(part.column("text").fill_null(""))
-                groups = [g.as_py()[:-1] for g in found.pop("groups")]
-                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-                shown = pa.array(groups if with_groups else [None] * len(groups), pa.string())
-                columns = {"row": pa.array(np.arange(row, row + len(part))), "id": part.column("id"), **found,
-                           "groups_sha256": pa.array(digests, pa.string()), "groups": shown}
-                row += len(part)
-                yield pa.record_batch(list(columns.values()), names=list(columns))
+                yield _record(**{id_col: part.column("id")}, **aligner.align(part.column("text")))
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(aligned, f"row long, id {kind}, {', '.join(f'{c} long' for c in _COUNTS)}, "
-                                     "links array<struct<pair: long, times: long>>, groups_sha256 string, groups string")
+    return texts.mapInArrow(aligned, f"`{id_col}` {kind}, {_KINDS}, groups string, links array<struct<pair: long, times: long>>")
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in all texts: pair, n, and whether no other first id has more for the second id."""
-    counts = materialise(aligned.select(F.inline("links")).groupBy("pair").agg(F.sum("times").alias("n")), "link-counts")
+def _in_chunks(first: Vocabulary, second: Vocabulary):
+    """Aligned rows whose links name a place in a list of pairs, which a chunk of rows shares and its first row holds."""
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(first, second)
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in ta.slices(batch, "text"):
+                found = aligner.align(part.column("text"))
+                del found["groups"]
+                links = found.pop("links")
+                named, times = links.values.field("pair").dictionary_encode(), links.values.field("times")
+                totals = pa.table({"pair": named.dictionary, "place": np.arange(len(named.dictionary))}).append_column(
+                    "times", pa.array(np.bincount(named.indices.to_numpy(), times.to_numpy(), len(named.dictionary)).astype(np.int64)))
+                pairs = [totals.to_pylist(), *[None] * (len(part) - 1)]
+                yield _record(chunk=pa.array([chunk] * len(part), pa.int64()), id=part.column("id"), **found,
+                              places=pa.ListArray.from_arrays(links.offsets, named.indices), times=pa.ListArray.from_arrays(links.offsets, times),
+                              pairs=pa.array(pairs, pa.list_(pa.struct([("pair", pa.int64()), ("place", pa.int64()), ("times", pa.int64())]))))
+                chunk += 1
+    return aligned
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over each row's links, in a stream where a chunk's counts come before its rows."""
+    n = best = np.zeros(0, np.int64)
+    for batch in batches:
+        known = batch.column("known")
+        heads = np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False))
+        for a, b in zip([0, *heads], [*heads, len(batch)], strict=True):
+            rows = batch.slice(a, b - a)
+            if b > a and rows.column("known")[0].is_valid:
+                counts = rows.column("known")[0].values
+                n, best = counts.field("n").to_numpy(), counts.field("best").to_numpy(zero_copy_only=False)
+                rows = rows.slice(1)
+            places, times = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("places", "times"))
+            owner = pc.list_parent_indices(rows.column("places")).to_numpy()
+            n_best, count_sum = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+            np.add.at(n_best, owner, times * best[places])
+            np.add.at(count_sum, owner, times * n[places])
+            yield _record(id=rows.column("id"), **{c: rows.column(c) for c in _COUNTS}, n_best=pa.array(n_best), count_sum=pa.array(count_sum))
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """How often each pair of ids is linked: pair, n, and whether no other first id has more with the same second id.
+
+    `links` has pair and times, as in `align`, in any number of rows for a pair.
+    """
+    counts = materialise(links.groupBy("pair").agg(F.sum("times").alias("n")), "link-counts")
     second = F.col("pair").bitwiseAND(0xFFFFFFFF)
     most = counts.groupBy(second.alias("second")).agg(F.max("n").alias("most"))
-    return materialise(counts.join(most, second == F.col("second")).select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "links")
+    return counts.join(most, second == F.col("second")).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def align_corpus(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,15 +272,20 @@ def align_corpus(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col:
 
     n_best counts the links that are the most frequent of the corpus for their
     second id, ties included; count_sum adds up how often the corpus has each link.
+
+    Rows are counted in chunks of about a megabyte of text.  Only a chunk's
+    different pairs are looked up in the corpus counts, never each document's.
     """
-    aligned = materialise(align(docs, first, second, id_col, text_col, with_groups=False).drop("groups"), "aligned")
-    # Read back from files, the counts have a known size: Spark broadcasts them while they are small.
-    known = aligned.select("row", F.inline("links")).join(link_counts(aligned), "pair")
-    sums = known.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"),
-                                    F.sum(F.col("times") * F.col("n")).alias("count_sum"))
-    total = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    return (aligned.drop("links").join(sums, "row", "left")
-            .select(F.col("id").alias(id_col), *_COUNTS, total("n_best"), total("count_sum"), "groups_sha256"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    aligned = materialise(texts.mapInArrow(_in_chunks(first, second), f"chunk long, id {kind}, {_KINDS}, places array<int>, times array<long>, "
+                                           "pairs array<struct<pair: long, place: long, times: long>>"), "aligned")
+    pairs = aligned.select("chunk", F.inline("pairs"))
+    known = (pairs.join(link_counts(pairs), "pair").groupBy("chunk")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("known")))
+    rows = aligned.drop("pairs").unionByName(known, allowMissingColumns=True)
+    return (rows.repartition("chunk").sortWithinPartitions("chunk", F.col("known").isNull())
+            .mapInArrow(_add_up, f"id {kind}, {_KINDS}, n_best long, count_sum long").withColumnRenamed("id", id_col))
 
 
 def aligned_documents(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:

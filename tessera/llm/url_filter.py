@@ -33,7 +33,7 @@ class Rule(NamedTuple):
 PAGE_RULES = [
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
-    Rule("allow", "example.org", "/en/1"),
+    Rule("block", "example.org", "/en/1"),
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 ]

@@ -56,7 +56,7 @@ def test_alignment_matches_pairwise_comparison(spark, vocabularies):
         assert row.n_links == len(links[doc])
         assert row.count_sum == sum(counts[p] for p in links[doc])
         assert row.n_best == sum(counts[p] == most[p[1]] for p in links[doc])
-    shown = {r.doc_id: r.groups for r in token_alignment.align(docs, *vocabularies).withColumnRenamed("id", "doc_id").collect()}
+    shown = {r.doc_id: r.groups for r in token_alignment.align(docs, *vocabularies).collect()}
     assert shown == groups
 
 
