@@ -111,6 +111,24 @@ def _describe(n: int, percent: int):
     return describe
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and node, one of each that shares its key with another node."""
+    keys = nodes = np.zeros(0, np.int64)
+    met = np.zeros(0, bool)
+    for batch in batches:
+        # The last row waits for the next batch, which may go on with its key.
+        keys, nodes = (np.concatenate([held, batch.column(c).to_numpy()]) for held, c in ((keys, "key"), (nodes, "node")))
+        met = np.concatenate([met, np.zeros(len(batch), bool)])
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])[:len(keys)]
+        keys, nodes, met = keys[new], nodes[new], met[new]
+        same = keys[1:] == keys[:-1]
+        met[1:] |= same
+        met[:-1] |= same
+        yield pa.record_batch([keys[:-1][met[:-1]], nodes[:-1][met[:-1]]], names=["key", "node"])
+        keys, nodes, met = keys[-1:], nodes[-1:], met[-1:]
+    yield pa.record_batch([keys[met], nodes[met]], names=["key", "node"])
+
+
 def _candidates(percent: int, every: bool):
     """Pairs of one key that the bitmaps allow: a spanning forest of them, or every one between two roots."""
     orders = Orders(percent)
@@ -155,10 +173,9 @@ def _rooted(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     described = materialise(texts.mapInArrow(_describe(shingle, percent), "doc long, node long, n long, bits binary, keys array<long>"), "sets")
     nodes = materialise(described.where("node is not null").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("text")), "nodes")
-    met = described.select("node", F.explode("keys").alias("key"))
-    shared = materialise(met.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                         .where("low < high").select("key"), "shared-prefixes")
-    met = materialise(met.join(shared, "key").distinct(), "met")
+    met = (described.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
+           .mapInArrow(_met, "key long, node long"))
+    met = materialise(met, "met")
     needed = materialise(nodes.join(met.select("node").distinct(), "node").select("node", "doc"), "compared")
     met = materialise(met.join(nodes.select("node", "n", "text"), "node"), "buckets")
 
