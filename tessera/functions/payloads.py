@@ -22,26 +22,44 @@ VARIANT_MAP = "map<string,variant>"
 # Accept JSON as the standard defines it, without Spark's extensions.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "~end~"
+# Numbers that a variant would round: more than 38 digits, or an exponent.
+_INEXACT = r"[0-9.]{38}|[0-9][eE]"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _strict_value(text: Column) -> Column:
-    """JSON text re-serialised compactly; NULL unless the whole text is one valid value.
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _framed(text: Column, kind: str, end: str) -> Column:
+    """The value that the whole text is, as an array of one; NULL for anything else.
 
     The text becomes the first of two elements in an array.  Whatever follows
     the value, or is no JSON at all, then breaks the array or moves its end.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT)
-    return F.when((F.size(framed) == 2) & (F.get(framed, 1) == _END), F.get(framed, 0))
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), f"array<{kind}>", STRICT)
+    last = (lambda a: F.get(a, 1)) if kind == "string" else (lambda a: F.get(a, 1)[_END])
+    return once(array, lambda a: F.when((F.size(a) == 2) & (last(a) == _END) & F.get(a, 0).isNotNull(), F.slice(a, 1, 1)))
+
+
+def json_objects(text: Column | str, fields: str | None = None) -> Column:
+    """An array holding the JSON object that the whole text is; NULL where it is none.
+
+    The object is a string map, whose values other than strings are JSON text,
+    or a struct of ``fields`` (``name type, ...``), where a value of another type is NULL.
+    ``explode`` of the array parses each text once and drops the invalid ones.
+    """
+    kind = f"struct<{fields}, `{_END}` string>" if fields else STRING_MAP
+    return _framed(_col(text), kind, f'{{"{_END}":"{_END}"}}')
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the whole text is one valid JSON object."""
-    text = _col(text)
-    return F.coalesce(text.rlike(r"^\s*\{") & _strict_value(text).isNotNull(), F.lit(False))
+    return json_objects(text).isNotNull()
 
 
 def payload_map(text: Column | str) -> Column:
@@ -49,7 +67,7 @@ def payload_map(text: Column | str) -> Column:
 
     Non-string values come back as their JSON text.
     """
-    return F.when(is_json_object(text), F.from_json(_col(text), STRING_MAP, STRICT))
+    return F.get(json_objects(text), 0)
 
 
 def get_ignoring_case(payload: Column | str, key: str) -> Column:
@@ -66,28 +84,36 @@ def normalize_json(text: Column | str) -> Column:
     """Re-serialise JSON text compactly; NULL when it is not valid JSON.
 
     The result parses to the same value as the input (same keys in the same
-    case, same values, non-ASCII text kept as is).
+    case, same values, non-ASCII text kept as is).  Objects that repeat a key
+    and numbers of a precision that Spark lacks keep the text they had.
     """
-    text = _col(text)
-    compact = _strict_value(text)
-    # Objects that repeat a key are valid, but have no variant form.
-    return F.when(compact.isNotNull(), F.coalesce(F.to_json(F.try_parse_json(text)), compact))
+    exact = F.get(_framed(_col(text), "string", f'"{_END}"'), 0)
+    return once(exact, lambda t: F.when(t.rlike(_INEXACT), t).otherwise(F.coalesce(F.to_json(F.try_parse_json(t)), t)))
 
 
 def override_fields(text: Column | str, values: Mapping[str, str]) -> Column:
     """Set chosen keys of a JSON object to fixed text, adding absent ones.
 
-    Other keys keep their values and JSON types; NULL for non-objects.
+    Other keys keep their values, written as they were; of a repeated key the
+    last value counts, as it does for JSON readers.  NULL for non-objects.
     """
-    parsed = F.from_json(_col(text), VARIANT_MAP)
-    if not values:
-        return F.to_json(parsed)
-    pairs = []
-    for key, value in values.items():
-        pairs += [F.lit(key), F.parse_json(F.lit(json.dumps(value, ensure_ascii=False)))]
-    overrides = F.create_map(*pairs)
-    merged = F.map_zip_with(parsed, overrides, lambda k, old, new: F.coalesce(new, old))
-    return F.when(parsed.isNotNull(), F.to_json(merged))
+    text = _col(text)
+    quoted = lambda s: F.to_json(s.cast("variant"))
+    fixed = F.array(*[F.lit(f"{json.dumps(k, ensure_ascii=False)}:{json.dumps(v, ensure_ascii=False)}") for k, v in values.items()]).cast("array<string>")
+    is_string = F.transform(F.map_values(F.from_json(text, VARIANT_MAP)), lambda v: F.schema_of_variant(v) == "STRING")
+
+    def written(parsed: Column) -> Column:
+        keys, kept = F.map_keys(parsed["object"]), F.map_values(parsed["object"])
+
+        def pair(key: Column, i: Column) -> Column:
+            value = F.get(kept, i)
+            later = F.array_contains(F.slice(keys, i + 2, F.size(keys)), key)
+            return F.when(~key.isin(*values) & ~later, F.concat(
+                quoted(key), F.lit(":"), F.when(F.get(parsed["is_string"], i), quoted(value)).otherwise(F.coalesce(value, F.lit("null")))))
+
+        return F.concat(F.lit("{"), F.array_join(F.concat(F.array_compact(F.transform(keys, pair)), fixed), ","), F.lit("}"))
+
+    return once(F.struct(payload_map(text).alias("object"), is_string.alias("is_string")), written)
 
 
 def utc_text(ts: Column | str) -> Column:

@@ -44,6 +44,11 @@ def hour_of_day(ts: Column | str) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The full hour of a wall-clock time, which never passes through a time zone."""
+    return _col(ts).cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(ts)))
+
+
 def day_name(ts: Column | str) -> Column:
     """Full English weekday name derived from the date itself."""
     return F.date_format(_col(ts), "EEEE")

@@ -190,3 +190,26 @@ EXAMS_OUTCOMES_SQL = ATTEMPTS_CTE + (
     f"CASE WHEN sum({_i('sequences.counts.total')}) = 0 THEN NULL ELSE "
     f"100.0 * sum({_i('sequences.counts.correct')}) / sum({_i('sequences.counts.total')}) END AS pct_correct "
     "FROM distinct_attempts GROUP BY 1 ORDER BY attempts DESC, exam_name NULLS LAST")
+
+
+def exam_question_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land one row per question of every attempt in a fresh folder and return the rows read back."""
+    return plan.land_questions(spark, load(spark, source_dir), output_path(spark, "exam_questions", uuid.uuid4().hex))
+
+
+def _flag(key: str) -> str:
+    return f"CASE CAST(json_extract(q, '$.{key}') AS VARCHAR) WHEN 'true' THEN true WHEN 'false' THEN false END AS {key}"
+
+
+EXAM_QUESTION_LOAD_SQL = ATTEMPTS_CTE + f""", asked AS (
+  SELECT raw, unnest(questions) AS q, generate_subscripts(questions, 1) AS no
+  FROM (SELECT raw, json_extract(raw, '$.sequences.questions[*]') AS questions FROM distinct_attempts
+        WHERE json_type(raw, '$.sequences.questions') = 'ARRAY') a)
+SELECT {_s('user_exam_id')} AS user_exam_id, CAST(no AS INTEGER) AS question_no, {_s('base_exam_id')} AS base_exam_id, {_s('exam_name')} AS exam_name,
+       json_extract_string(q, '$.id') AS question_id, json_extract_string(q, '$.user_result') AS user_result,
+       {_flag('user_correct')}, {_flag('user_incomplete')}, {_flag('user_submitted')},
+       CASE WHEN json_type(q, '$.options') = 'ARRAY' THEN CAST(json_array_length(q, '$.options') AS INTEGER) END AS option_count,
+       CASE WHEN json_type(q, '$.options') = 'ARRAY' THEN list_transform(
+         list_filter(json_extract(q, '$.options[*]'), lambda o: CAST(json_extract(o, '$.checked') AS VARCHAR) = 'true'),
+         lambda o: json_extract_string(o, '$.id')) END AS checked_option_ids
+FROM asked"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.plans import activity
 from tessera.plans import game as plan
 from tessera.plans.catalog import merge_catalog, merge_players
 from tessera.session import output_path, source_key
@@ -396,3 +397,67 @@ def players_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 PLAYERS_UPSERT_SQL = GAME_CTE + "SELECT * FROM pl"
+
+
+def game_player_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of each player: when they played, how much and whether they bought."""
+    return activity.player_sessions(load_game(spark, source_dir))
+
+
+_BOUGHT = "topic <> 'guilds' AND event_type IS NOT NULL AND NOT (topic = 'swords' AND event_type = 'default')"
+GAME_PLAYER_SESSIONS_SQL = GAME_CTE + f""", ev AS (
+  SELECT host, "timestamp" AS ts, CASE WHEN {_BOUGHT} THEN 1 ELSE 0 END AS bought
+  FROM ge WHERE topic IN ('swords', 'shields', 'potions', 'guilds') AND host IS NOT NULL),
+fresh AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts FROM ev),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY ts) AS no FROM fresh)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events, CAST(sum(bought) AS BIGINT) AS purchases
+FROM numbered GROUP BY host, no"""
+
+
+def game_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per day and item, at the price in force when each purchase was made."""
+    return activity.daily_sales(load_game(spark, source_dir), load_catalog(spark, source_dir))
+
+
+_HISTORY = f"""history AS (
+  SELECT left(topic, length(topic) - 3) AS category, "timestamp" AS ts, "offset", TRY_CAST({_j('Price')} AS INTEGER) AS price,
+         CASE topic WHEN 'swords_md' THEN {_j('Sword_Name')} WHEN 'shields_md' THEN {_j('Shield_Name')} ELSE {_j('Potion_Name')} END AS item_name
+  FROM c WHERE topic IN ('swords_md', 'shields_md', 'potions_md'))"""
+GAME_DAILY_SALES_SQL = GAME_CTE + f""", {_HISTORY},
+record AS (SELECT * FROM history QUALIFY row_number() OVER (PARTITION BY category, item_name, ts ORDER BY "offset" DESC) = 1),
+sold AS (SELECT topic AS category, event_type AS item_name, "timestamp" AS ts FROM ge
+         WHERE topic IN ('swords', 'shields', 'potions') AND {_BOUGHT})
+SELECT CAST(sold.ts AS DATE) AS sale_date, sold.category, sold.item_name, count(*) AS purchases, CAST(sum(record.price) AS BIGINT) AS revenue
+FROM sold ASOF LEFT JOIN record ON sold.category = record.category AND sold.item_name = record.item_name AND sold.ts >= record.ts
+GROUP BY ALL"""
+
+
+def game_guild_membership_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Guild joins and leaves of each player in order, and how long each membership lasts."""
+    return activity.guild_history(load_game(spark, source_dir))
+
+
+GAME_GUILD_MEMBERSHIP_HISTORY_SQL = GAME_CTE + """, steps AS (
+  SELECT *, event_type = 'leave_guild' AS leaves FROM ge WHERE topic = 'guilds' AND event_type IS NOT NULL AND host IS NOT NULL)
+SELECT host, CAST(row_number() OVER w AS INTEGER) AS event_no, CASE WHEN leaves THEN 'leave' ELSE 'join' END AS event,
+       CASE WHEN NOT leaves THEN event_type END AS guild_name, "timestamp" AS event_at,
+       CASE WHEN NOT leaves THEN min(CASE WHEN leaves THEN "timestamp" END) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) END AS member_until
+FROM steps WINDOW w AS (PARTITION BY host ORDER BY "timestamp", "offset", "partition")"""
+
+
+def game_purchase_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every message on the purchase topics: billed, or why not."""
+    return activity.purchase_fates(load_game(spark, source_dir), load_catalog(spark, source_dir))
+
+
+GAME_PURCHASE_RECONCILIATION_SQL = GAME_CTE + f""", {_HISTORY},
+fates AS (
+  SELECT m.topic, CASE
+    WHEN m.value IS NULL THEN 'null_value' WHEN e.topic IS NULL THEN 'malformed' WHEN e.event_type IS NULL THEN 'no_event_type'
+    WHEN e.event_type = 'default' THEN 'root_hit'
+    WHEN e.host IS NULL OR e.host NOT IN (SELECT player_id FROM pl) THEN 'unknown_player'
+    WHEN (m.topic, e.event_type) NOT IN (SELECT (category, item_name) FROM history WHERE item_name IS NOT NULL) THEN 'unknown_item'
+    ELSE 'billed' END AS fate
+  FROM gm m LEFT JOIN ge e ON m.topic = e.topic AND m."partition" = e."partition" AND m."offset" = e."offset"
+  WHERE m.topic IN ('swords', 'shields', 'potions'))
+SELECT topic, fate, count(*) AS messages FROM fates GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.jobs.game import load_catalog, load_game
 from tessera.plans.catalog import publish_views
 from tessera.plans.ingest import ingest_game
+from tessera.plans.report import analytics_report
 from tessera.plans.routing import route_requests
 from tessera.session import ensure_checkpoint_dir, output_path, source_key
 from tessera.sources.messages import write_topic
@@ -57,3 +58,9 @@ def request_routing(spark: SparkSession, source_dir: str) -> DataFrame:
                              F.col("received_at").alias("timestamp"), "payload")
     write_topic(messages, sink, payload=F.col("payload"))
     return events
+
+
+def game_analytics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the tables, then every game report from them, one row per line."""
+    game_ingest(spark, source_dir)
+    return analytics_report(spark, ingest_database(source_dir))

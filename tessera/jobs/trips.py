@@ -336,3 +336,29 @@ TRIPS_DURATION_PROFILE_SQL = (
     "WHEN duration_sec <= 50400 THEN 'commute_range' ELSE 'long' END AS band, "
     "CAST(count(*) AS BIGINT) AS trips FROM t GROUP BY 1, 2 "
     "ORDER BY subscriber_type NULLS LAST, band")
+
+
+def station_hourly_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and running balance per station and hour."""
+    return plan.hourly_flow(load(spark, source_dir), read_table(spark, source_dir, "bike_stations"))
+
+
+STATION_HOURLY_FLOW_SQL = """WITH t AS (SELECT DISTINCT trip_id, start_date, start_station_id, end_date, end_station_id FROM bike_trips),
+v AS (SELECT start_station_id AS station_id, date_trunc('hour', start_date) AS hour_start, 1 AS o, 0 AS i FROM t
+      UNION ALL SELECT end_station_id, date_trunc('hour', end_date), 0, 1 FROM t WHERE end_station_id IS NOT NULL),
+h AS (SELECT station_id, hour_start, sum(o) AS departures, sum(i) AS arrivals FROM v GROUP BY ALL)
+SELECT h.station_id, CAST(hour_start AS TIMESTAMP) AS hour_start, s.name AS station_name, s.dockcount, CAST(departures AS BIGINT) AS departures,
+       CAST(arrivals AS BIGINT) AS arrivals, CAST(sum(arrivals - departures) OVER (PARTITION BY h.station_id ORDER BY hour_start) AS BIGINT) AS balance
+FROM h LEFT JOIN bike_stations s ON s.station_id = h.station_id"""
+
+
+def bike_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every move of a bike between stations without a trip."""
+    return plan.relocations(load(spark, source_dir))
+
+
+BIKE_RELOCATIONS_SQL = """WITH t AS (SELECT DISTINCT trip_id, bike_number, start_date, start_station_id, end_date, end_station_id FROM bike_trips),
+p AS (SELECT *, lag(trip_id) OVER w AS last_trip_id, lag(end_station_id) OVER w AS from_station_id, lag(end_date) OVER w AS left_at
+      FROM t WINDOW w AS (PARTITION BY bike_number ORDER BY start_date, trip_id))
+SELECT bike_number, last_trip_id, trip_id AS next_trip_id, from_station_id, start_station_id AS to_station_id, left_at, start_date AS found_at
+FROM p WHERE from_station_id <> start_station_id"""

@@ -64,12 +64,17 @@ def _json_kind(value: object) -> str:
     return "array" if isinstance(value, list) else "object"
 
 
+def _no_json(name: str) -> None:
+    """NaN and Infinity, which Python's parser would take, are no JSON."""
+    raise ValueError(name)
+
+
 def _key_paths(text: str | None) -> list[dict[str, object]] | None:
     """Each key path of one JSON object with a mask of its kinds; None for non-objects."""
     if text is None:
         return None
     try:
-        root = json.loads(text)
+        root = json.loads(text, parse_constant=_no_json)
     except ValueError:
         return None
     if not isinstance(root, dict):

@@ -93,7 +93,11 @@ def view_queries(database: str) -> dict[str, str]:
         if item != "potion":
             views[f"{item}s_details"] = f"SELECT event.host, item.* {bought}"
     views["all_prices"] = " UNION ALL ".join(f"TABLE {at(f'{item}s_price')}" for item, _, _ in PURCHASE_TABLES)
-    views["billings"] = _with_lonely(at("players_full"), [*player, "guild_name"], at("all_prices"),
+    # Ledgers keep root-page hits on shields and potions; nobody is billed for them.
+    billed = " UNION ALL ".join(
+        f"SELECT event.host, item.{item}_name AS item_name, item.price FROM {at(events)} AS event LEFT JOIN {at(catalog)} AS item "
+        f"ON item.{item}_name = event.event_type WHERE event.event_type <> '{game.ROOT_EVENT}'" for item, events, catalog in PURCHASE_TABLES)
+    views["billings"] = _with_lonely(at("players_full"), [*player, "guild_name"], f"({billed})",
                                      "event.item_name, event.price", "NULL AS item_name, NULL AS price")
     return views
 

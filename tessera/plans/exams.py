@@ -4,11 +4,11 @@ One message carries one attempt: nine scalar fields and ``sequences`` =
 ``{attempt, id, questions[...], counts{incomplete, submitted, incorrect,
 all_correct, correct, total, unanswered}}``.
 
-Parsing is done in the JVM, one level at a time: every value is read as its
-JSON text, and nested objects are parsed from that text.  A typed
-field whose JSON does not fit (``1.0`` for an int) would otherwise void the
-whole record; reading text and casting afterwards confines a bad value to its
-own field.  The typed attempt then has integer counts, ``all_correct`` as
+Parsing is done in the JVM, once per message and only for the parts that a
+report asks for.  Every leaf is read as its JSON text and cast afterwards: a
+typed field whose JSON does not fit (``1.0`` for an int) would otherwise be
+lost.  A value of another type than expected is NULL and costs no other field.
+The typed attempt then has integer counts, ``all_correct`` as
 ``'true'``/``'false'`` and ``questions`` as an array of structs.
 
 A message whose value is not a JSON object is quarantined.  Resent attempts
@@ -17,11 +17,13 @@ A message whose value is not a JSON object is quarantined.  Resent attempts
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.payloads import is_json_object
+from tessera.functions.payloads import json_objects
 from tessera.operators.metrics import count_rows, distinct_count, percent
 from tessera.operators.ranking import extremes, order_by
 from tessera.operators.reshape import flatten, json_key_paths
@@ -41,10 +43,13 @@ def _text(name: str) -> T.StructField:
     return T.StructField(name, T.StringType())
 
 
-# What the parser reads, one level at a time: everything below a level is text.
-TEXT_SCHEMA = T.StructType([_text(n) for n in [*SCALAR_FIELDS, "sequences", *TAIL_FIELDS]])
-SEQUENCES_SCHEMA = T.StructType([_text(n) for n in ("attempt", "counts", "id", "questions")])
-COUNTS_SCHEMA = T.StructType([_text(n) for n in COUNT_FIELDS])
+# What the parser reads of the nested record; reports name the parts they need.
+SEQUENCE_PARTS = {
+    "attempt": "string",
+    "counts": f"struct<{', '.join(f'{n} string' for n in COUNT_FIELDS)}>",
+    "id": "string",
+    "questions": "array<variant>",
+}
 
 OPTION_SCHEMA = T.StructType([_text(n) for n in ("id", "checked", "at", "submitted", "correct")])
 QUESTION_SCHEMA = T.StructType(
@@ -76,26 +81,45 @@ def as_int(text: Column) -> Column:
     return F.when(number == F.floor(number), number.try_cast("int"))
 
 
-def _object(text: Column, schema: T.DataType) -> Column:
-    """One nested object; NULL where the value has another type."""
-    return F.when(text.startswith("{"), F.from_json(text, schema))
+def record_fields(parts: Iterable[str]) -> str:
+    """The payload's scalar fields and the given parts of ``sequences``, for the JSON parser."""
+    nested = ", ".join(f"{part} {SEQUENCE_PARTS[part]}" for part in parts)
+    return ", ".join([*(f"{n} string" for n in [*SCALAR_FIELDS, *TAIL_FIELDS]), *([f"sequences struct<{nested}>"] if nested else [])])
+
+
+def is_object(value: Column) -> Column:
+    """True for a variant that holds a JSON object."""
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
+def _texts(value: Column, schema: T.StructType) -> list[Column]:
+    return [F.try_variant_get(value, f"$.{f.name}", "string").alias(f.name) for f in schema.fields if f.dataType == T.StringType()]
+
 
+def _question(q: Column) -> Column:
+    options = F.transform(F.try_variant_get(q, "$.options", "array<variant>"),
+                          lambda o: F.when(is_object(o), F.struct(*_texts(o, OPTION_SCHEMA))))
+    return F.when(is_object(q), F.struct(*_texts(q, QUESTION_SCHEMA), options.alias("options")))
 
-def _typed(parsed: Column) -> Column:
-    seq = _object(parsed["sequences"], SEQUENCES_SCHEMA)
-    counts = _object(seq["counts"], COUNTS_SCHEMA)
-    typed_counts = F.when(counts.isNotNull(), F.struct(*[
-        (counts[n] if n == "all_correct" else as_int(counts[n])).alias(n) for n in COUNT_FIELDS]))
-    texts = F.when(seq["questions"].startswith("["), F.from_json(seq["questions"], "array<string>"))
-    questions = F.transform(texts, lambda q: _object(q, QUESTION_SCHEMA))
-    typed_seq = F.when(seq.isNotNull(), F.struct(
-        as_int(seq["attempt"]).alias("attempt"), typed_counts.alias("counts"),
-        seq["id"].alias("id"), questions.alias("questions")))
+
+def _typed(parsed: Column, parts: Collection[str]) -> Column:
+    """The parsed record in the shape of ``ATTEMPT_SCHEMA``; parts that were not read are NULL."""
+    seq = parsed["sequences"] if parts else None
+    read = {
+        "attempt": lambda: as_int(seq["attempt"]),
+        "counts": lambda: F.when(seq["counts"].isNotNull(), F.struct(*[
+            (seq["counts"][n] if n == "all_correct" else as_int(seq["counts"][n])).alias(n) for n in COUNT_FIELDS])),
+        "id": lambda: seq["id"],
+        "questions": lambda: F.transform(seq["questions"], _question),
+    }
+    kinds = ATTEMPT_SCHEMA["sequences"].dataType
+    fields = [(read[f.name]() if f.name in parts else F.lit(None).cast(f.dataType)).alias(f.name) for f in kinds.fields]
+    typed_seq = F.when(seq.isNotNull(), F.struct(*fields)) if parts else F.lit(None).cast(kinds)
     return F.struct(*[parsed[n].alias(n) for n in SCALAR_FIELDS], typed_seq.alias("sequences"),
                     *[parsed[n].alias(n) for n in TAIL_FIELDS])
 
 
-def parse_attempts(messages: DataFrame, text: Column | None = None) -> DataFrame:
+def parse_attempts(messages: DataFrame, text: Column | None = None, parts: Collection[str] = tuple(SEQUENCE_PARTS)) -> DataFrame:
     """Envelope rows to ``topic, partition, offset, timestamp, raw, valid, attempt``.
 
     ``valid`` is true when the value is a JSON object; ``attempt`` is the typed
@@ -103,10 +127,9 @@ def parse_attempts(messages: DataFrame, text: Column | None = None) -> DataFrame
     """
     raw = as_text("value") if text is None else text
     keep = [c for c in [*MESSAGE_KEY, "timestamp"] if c in messages.columns]
-    parsed = messages.select(*keep, raw.alias("raw")).withColumn("_j", F.from_json("raw", TEXT_SCHEMA))
-    return (parsed.withColumn("valid", is_json_object("raw"))
-            .withColumn("attempt", F.when(F.col("valid"), _typed(F.col("_j"))))
-            .drop("_j"))
+    parsed = messages.select(*keep, raw.alias("raw")).select("*", F.explode_outer(json_objects("raw", record_fields(parts))).alias("_j"))
+    found = F.col("_j").isNotNull()
+    return parsed.select(*keep, "raw", found.alias("valid"), F.when(found, _typed(F.col("_j"), parts)).alias("attempt"))
 
 
 def is_landed(attempt_source: DataFrame) -> bool:
@@ -114,9 +137,10 @@ def is_landed(attempt_source: DataFrame) -> bool:
     return "value" not in attempt_source.columns and "sequences" in attempt_source.columns
 
 
-def attempts(messages: DataFrame) -> DataFrame:
+def attempts(messages: DataFrame, *parts: str) -> DataFrame:
     """Valid attempts, one typed struct column ``a`` per message (resends kept).
 
+    Of ``sequences`` only the given ``parts`` are read, the others are NULL.
     Accepts exam-topic envelopes (parsed here) or the landed nested dataset,
     which is already typed: reports then read Parquet columns and parse no
     JSON at all.
@@ -125,12 +149,12 @@ def attempts(messages: DataFrame) -> DataFrame:
         fields = [F.col(f.name) for f in ATTEMPT_SCHEMA.fields]
         typed = F.struct(*fields)
         return messages.select(F.to_json(typed).alias("raw"), typed.alias("a"))
-    return (parse_attempts(messages).where("valid")
+    return (parse_attempts(messages, parts=parts).where("valid")
             .select(*[c for c in [*MESSAGE_KEY, "timestamp"] if c in messages.columns],
                     "raw", F.col("attempt").alias("a")))
 
 
-def distinct_attempts(messages: DataFrame, *fields: Column) -> DataFrame:
+def distinct_attempts(messages: DataFrame, *fields: Column, parts: Collection[str] = tuple(SEQUENCE_PARTS)) -> DataFrame:
     """Valid attempts with resends removed, as the given ``fields`` (default: ``a``).
 
     A resend repeats the payload under the same ``user_exam_id``, so the
@@ -140,7 +164,7 @@ def distinct_attempts(messages: DataFrame, *fields: Column) -> DataFrame:
     concentrate rows.
     """
     fields = fields or (F.col("a"),)
-    return attempts(messages).select(_attempt_key(), *fields).distinct().drop("_attempt_key")
+    return attempts(messages, *parts).select(_attempt_key(), *fields).distinct().drop("_attempt_key")
 
 
 def _attempt_key() -> Column:
@@ -150,7 +174,7 @@ def _attempt_key() -> Column:
 def flat_distinct_attempts(messages: DataFrame) -> DataFrame:
     """The flat table with resends removed; flattened before the de-duplication
     so that only the 17 scalar columns travel through the exchange."""
-    keyed = attempts(messages).select(_attempt_key(), "a.*")
+    keyed = attempts(messages, "attempt", "counts").select(_attempt_key(), "a.*")
     return flatten(keyed, exclude=NESTED_ONLY).distinct().drop("_attempt_key")
 
 
@@ -170,7 +194,7 @@ def questions_preview(messages: DataFrame, n: int = 15) -> DataFrame:
         messages,
         F.col("a.user_exam_id").alias("user_exam_id"), F.col("a.base_exam_id").alias("base_exam_id"),
         F.col("a.exam_name").alias("exam_name"), F.col("a.started_at").alias("started_at"),
-        F.transform(F.col("a.sequences.questions"), lambda q: q["id"]).alias("question_ids"))
+        F.transform(F.col("a.sequences.questions"), lambda q: q["id"]).alias("question_ids"), parts=["questions"])
     return order_by(df, "user_exam_id").limit(n)
 
 
@@ -182,7 +206,7 @@ def counts_preview(messages: DataFrame, n: int = 15) -> DataFrame:
         F.col("a.user_exam_id").alias("user_exam_id"), F.col("a.base_exam_id").alias("base_exam_id"),
         F.col("a.exam_name").alias("exam_name"), F.col("a.max_attempts").alias("max_attempts"),
         F.when(questions.isNotNull(), F.size(questions)).cast("int").alias("question_count"),
-        F.col("a.sequences.counts").alias("counts"))
+        F.col("a.sequences.counts").alias("counts"), parts=["counts", "questions"])
     return order_by(df, "user_exam_id").limit(n)
 
 
@@ -192,7 +216,7 @@ def scores(messages: DataFrame) -> DataFrame:
         messages,
         F.col("a.user_exam_id").alias("user_exam_id"), F.col("a.exam_name").alias("exam_name"),
         F.col("a.sequences.attempt").alias("attempt"),
-        *[F.col(f"a.sequences.counts.{c}").alias(c) for c in COUNT_FIELDS])
+        *[F.col(f"a.sequences.counts.{c}").alias(c) for c in COUNT_FIELDS], parts=["attempt", "counts"])
 
 
 def distinct_names(messages: DataFrame) -> DataFrame:
@@ -216,7 +240,7 @@ def distinct_pairs(messages: DataFrame) -> DataFrame:
 
 def attempts_per_exam(messages: DataFrame) -> DataFrame:
     """``exam_name, total_count``; attempts without a name form a NULL row counting 0."""
-    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"))
+    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"), parts=[])
     return df.groupBy("exam_name").agg(F.count("exam_name").alias("total_count"))
 
 
@@ -233,7 +257,7 @@ def least_taken(messages: DataFrame) -> DataFrame:
 
 def attempts_for(messages: DataFrame, name: str = DEFAULT_EXAM) -> DataFrame:
     """``total_count``: attempts at one exam (0 when none)."""
-    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"))
+    df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"), parts=[])
     return count_rows(df, F.col("exam_name") == name, name="total_count")
 
 
@@ -248,7 +272,7 @@ def outcomes(messages: DataFrame) -> DataFrame:
     counts = F.col("a.sequences.counts")
     df = distinct_attempts(messages, F.col("a.exam_name").alias("exam_name"),
                            (counts["all_correct"] == "true").alias("_all"),
-                           counts["correct"].alias("_correct"), counts["total"].alias("_total"))
+                           counts["correct"].alias("_correct"), counts["total"].alias("_total"), parts=["counts"])
     summary = df.groupBy("exam_name").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("_all")).cast("bigint").alias("all_correct"),
@@ -258,6 +282,39 @@ def outcomes(messages: DataFrame) -> DataFrame:
             .orderBy(F.col("attempts").desc(), F.col("exam_name").asc_nulls_last()))
 
 
+def question_rows(messages: DataFrame) -> DataFrame:
+    """One row per question of every attempt, in the order asked; a resent attempt counts once.
+
+    Columns ``user_exam_id, question_no, base_exam_id, exam_name, question_id,
+    user_result, user_correct, user_incomplete, user_submitted, option_count,
+    checked_option_ids``.  A value of another type than expected is NULL and
+    costs neither its row nor another column; an element that is no object at
+    all keeps its row and number.
+    """
+    text = lambda value, key: F.try_variant_get(value, f"$.{key}", "string")
+    # As JSON text, true differs from the text "true".
+    is_true = lambda value, key: F.to_json(F.try_variant_get(value, f"$.{key}", "variant")) == "true"
+    flag = lambda key: F.when(is_true("question", key), True).when(
+        F.to_json(F.try_variant_get("question", f"$.{key}", "variant")) == "false", False).alias(key)
+    options = F.try_variant_get("question", "$.options", "array<variant>")
+    records = (messages.select(as_text("value").alias("raw"))
+               .select("raw", F.explode(json_objects("raw", record_fields(["questions"]))).alias("a")))
+    asked = records.select(_attempt_key(), "a.user_exam_id", "a.base_exam_id", "a.exam_name", F.posexplode("a.sequences.questions").alias("no", "question"))
+    asked = asked.withColumn("options", options)
+    rows = asked.select(
+        "_attempt_key", "user_exam_id", (F.col("no") + 1).alias("question_no"), "base_exam_id", "exam_name", text("question", "id").alias("question_id"),
+        text("question", "user_result").alias("user_result"), flag("user_correct"), flag("user_incomplete"), flag("user_submitted"),
+        F.when(F.col("options").isNotNull(), F.size("options")).alias("option_count"),
+        F.transform(F.filter("options", lambda o: is_true(o, "checked")), lambda o: text(o, "id")).alias("checked_option_ids"))
+    return rows.distinct().drop("_attempt_key")
+
+
+def land_questions(spark, messages: DataFrame, path: str) -> DataFrame:
+    """Write the question rows to a new Parquet dataset and return them read back."""
+    write_parquet(question_rows(messages), path)
+    return spark.read.parquet(path)
+
+
 def payload_structure(messages: DataFrame) -> DataFrame:
     """``path, kinds, payloads`` for every key path found in any attempt payload."""
     return json_key_paths(messages.select(as_text("value").alias("raw")), "raw")
@@ -268,9 +325,8 @@ def read_json_records(spark, path: str) -> DataFrame:
 
     Returns rows shaped like :func:`attempts` (typed struct ``a``).
     """
-    schema = T.StructType([f for f in TEXT_SCHEMA.fields if f.name != CORRUPT])
-    parsed = json_files.read_json_records(spark, path, schema)
-    return parsed.select(_typed(F.struct(*[F.col(f.name) for f in schema.fields])).alias("a"))
+    texts = json_files.read_json_array(spark, path)
+    return parse_attempts(texts, F.col("value")).where("valid").select(F.col("attempt").alias("a"))
 
 
 def ingest(spark, messages: DataFrame, out_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.payloads import (get_ignoring_case, normalize_payload, override_fields,
+from tessera.functions.payloads import (get_ignoring_case, json_objects, normalize_payload, override_fields,
                                         payload_map, utc_text)
 from tessera.operators.metrics import approx_distinct_count, average_by, percent, total_by
 from tessera.operators.ranking import bottom_k, rank_within, top_k
@@ -77,8 +77,8 @@ def _price(text: Column) -> Column:
 # Events and dimensions
 # --------------------------------------------------------------------------
 
-def parsed_events(messages: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
-    """Messages with their parsed payload; repeats are still present.
+def parsed_events(messages: DataFrame, topics: Sequence[str] | None = None, keep: Sequence[Column] = ()) -> DataFrame:
+    """Messages with their parsed payload; repeats are still present, and ``keep`` adds columns of the envelope.
 
     Columns: ``topic, partition, offset, timestamp, raw, payload`` (string map,
     NULL unless the value is a JSON object), ``event_type`` (exact key) and
@@ -87,8 +87,8 @@ def parsed_events(messages: DataFrame, topics: Sequence[str] | None = None) -> D
     """
     df = messages if topics is None else messages.where(F.col("topic").isin(*topics))
     # Bytes that are not valid UTF-8 decode to NULL, so they never parse.
-    parsed = (decode_messages(df, keep=[*MESSAGE_KEY, "payload"]) if "payload" in df.columns
-              else decode_messages(df, keep=MESSAGE_KEY).withColumn("payload", payload_map("raw")))
+    parsed = (decode_messages(df, keep=[*MESSAGE_KEY, *keep, "payload"]) if "payload" in df.columns
+              else decode_messages(df, keep=[*MESSAGE_KEY, *keep]).select("*", F.explode_outer(json_objects("raw")).alias("payload")))
     return (parsed
             .withColumn("event_type", F.col("payload")["event_type"])
             .withColumn("host", get_ignoring_case("payload", "Host")))
@@ -99,20 +99,20 @@ def valid_events(messages: DataFrame, topics: Sequence[str] | None = None) -> Da
     return parsed_events(messages, topics).where(F.col("payload").isNotNull())
 
 
-def _purchase_filter(exclude_root: bool = True) -> Column:
-    cond = F.col("event_type").isNotNull()
-    if exclude_root:
-        cond = cond & (F.col("event_type") != ROOT_EVENT)
-    return cond
+def is_purchase(root_hits_on: Sequence[str] = ("swords",)) -> Column:
+    """True for events with an ``event_type``, but for root-page hits on the given topics.
 
+    The web server sends root-page hits to the sword topic.  Ledgers leave them
+    out there; billing leaves them out wherever they turn up.
+    """
+    event_type = F.col("event_type")
+    return event_type.isNotNull() & ~(F.col("topic").isin(*root_hits_on) & (event_type == ROOT_EVENT))
 
-def purchases(messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS,
-              extra: Sequence[Column | str] = (), exclude_root: bool = True) -> DataFrame:
-    """Distinct purchase messages: ``topic, partition, offset, event_type, host`` and ``extra``.
 
-    A purchase has a non-null ``event_type``; root-page hits are left out.
-    """
-    rows = (valid_events(messages, topics).where(_purchase_filter(exclude_root))
+def purchases(messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS, extra: Sequence[Column | str] = (),
+              root_hits_on: Sequence[str] = ("swords",)) -> DataFrame:
+    """Distinct purchase messages: ``topic, partition, offset, event_type, host`` and ``extra``."""
+    rows = (valid_events(messages, topics).where(is_purchase(root_hits_on))
             .select(*MESSAGE_KEY, "event_type", "host", *extra))
     return rows.distinct()
 
@@ -216,8 +216,8 @@ def catalog(catalog_messages: DataFrame) -> DataFrame:
 # Pricing and billing
 # --------------------------------------------------------------------------
 
-def priced_purchases(messages: DataFrame, catalog_messages: DataFrame,
-                     topics: Sequence[str] = PURCHASE_TOPICS) -> DataFrame:
+def priced_purchases(messages: DataFrame, catalog_messages: DataFrame, topics: Sequence[str] = PURCHASE_TOPICS,
+                     root_hits_on: Sequence[str] = ("swords",)) -> DataFrame:
     """``host, item_name, price`` per purchase, matched within its own category.
 
     One scan of the purchase topics and one join with the current catalog on
@@ -226,7 +226,7 @@ def priced_purchases(messages: DataFrame, catalog_messages: DataFrame,
     """
     items = (catalog(catalog_messages).where(F.col("category").isin(*topics))
              .select(F.col("category").alias("_category"), "item_name", "price"))
-    bought = purchases(messages, topics)
+    bought = purchases(messages, topics, root_hits_on=root_hits_on)
     on = (F.col("topic") == F.col("_category")) & (F.col("event_type") == F.col("item_name"))
     return enrich(bought, items, on).select("host", "item_name", "price")
 
@@ -241,6 +241,11 @@ def all_prices(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     return priced_purchases(messages, catalog_messages, PURCHASE_TOPICS)
 
 
+def billed_purchases(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
+    """The priced purchases that are billed: no root-page hits on any topic."""
+    return priced_purchases(messages, catalog_messages, PURCHASE_TOPICS, root_hits_on=PURCHASE_TOPICS)
+
+
 def players_full(messages: DataFrame) -> DataFrame:
     """Every player with each guild joined (NULL guild for players without joins)."""
     joins = guild_joins(messages).select(F.col("host").alias("_join_host"), "guild_name")
@@ -250,7 +255,7 @@ def players_full(messages: DataFrame) -> DataFrame:
 
 def billings(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
     """One row per player, guild join and purchase; the base of the billing reports."""
-    ledger = all_prices(messages, catalog_messages).withColumnRenamed("host", "_buyer")
+    ledger = billed_purchases(messages, catalog_messages).withColumnRenamed("host", "_buyer")
     return (attach_events(players_full(messages), ledger, "player_id", "_buyer")
             .select(*PLAYER_KEYS, "guild_name", "item_name", "price"))
 
@@ -271,18 +276,22 @@ def host_activity(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
     topics = (*PURCHASE_TOPICS, "guilds")
     rows = (valid_events(messages, topics).where(F.col("event_type").isNotNull())
                  .select(*MESSAGE_KEY, "event_type", "host")).distinct()
-    items = (catalog(catalog_messages)
-             .select(F.col("category").alias("_category"), F.col("item_name").alias("_item"), "price"))
-    priced_rows = enrich(rows, items, (F.col("topic") == F.col("_category"))
+    return activity_totals(rows, catalog(catalog_messages))
+
+
+def activity_totals(events: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`host_activity` from distinct events (``topic, event_type, host``) and current items (``category, item_name, price``)."""
+    items = items.select(F.col("category").alias("_category"), F.col("item_name").alias("_item"), "price")
+    priced_rows = enrich(events, items, (F.col("topic") == F.col("_category"))
                          & (F.col("event_type") == F.col("_item")))
     is_join = (F.col("topic") == "guilds") & (F.col("event_type") != LEAVE_EVENT)
-    is_purchase = F.col("topic").isin(*PURCHASE_TOPICS) & _purchase_filter()
-    price = F.when(is_purchase, F.col("price"))
+    bought = F.col("topic").isin(*PURCHASE_TOPICS) & is_purchase(PURCHASE_TOPICS)
+    price = F.when(bought, F.col("price"))
     return (priced_rows.groupBy(F.col("host").alias("_host"))
             .agg(F.count_if(is_join).alias("joins"),
                  F.sum(price).cast("bigint").alias("spend"),
                  F.count(price).alias("priced"),
-                 F.count_if(is_purchase).alias("bought")))
+                 F.count_if(bought).alias("bought")))
 
 
 def spend_per_host(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
@@ -291,7 +300,7 @@ def spend_per_host(messages: DataFrame, catalog_messages: DataFrame) -> DataFram
     A partial aggregate: a host with a large share of purchases sends one row
     per map task through the shuffle.
     """
-    return (all_prices(messages, catalog_messages).groupBy(F.col("host").alias("_spender"))
+    return (billed_purchases(messages, catalog_messages).groupBy(F.col("host").alias("_spender"))
             .agg(F.sum("price").cast("bigint").alias("spend"),
                  F.count("price").alias("priced"),
                  F.count(F.lit(1)).alias("bought")))
@@ -302,9 +311,13 @@ def player_totals(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
 
     The join has one row per key on each side, so no key can skew it.
     """
-    return (players(messages).select(*PLAYER_KEYS)
-            .join(host_activity(messages, catalog_messages),
-                  F.col("player_id") == F.col("_host"), "left")
+    return with_totals(players(messages), host_activity(messages, catalog_messages))
+
+
+def with_totals(known_players: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each player with the totals of their host, zero or NULL for those without events."""
+    return (known_players.select(*PLAYER_KEYS)
+            .join(activity, F.col("player_id") == F.col("_host"), "left")
             .select(*PLAYER_KEYS, F.coalesce("joins", F.lit(0)).alias("joins"), "spend",
                     F.coalesce("priced", F.lit(0)).alias("priced"),
                     F.coalesce("bought", F.lit(0)).alias("bought")))
@@ -313,7 +326,7 @@ def player_totals(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame
 MEMBERSHIPS = ("all", "latest")
 
 
-def _billed_spend(membership: str = "all") -> Column:
+def billed_spend(membership: str = "all") -> Column:
     """A player's billed total.
 
     ``all`` (the reports' rule): spend once per guild join, once without
@@ -329,7 +342,7 @@ def bill_by_player(messages: DataFrame, catalog_messages: DataFrame,
                    membership: str = "all") -> DataFrame:
     """``player_id, player_name, player_location, total_bill`` over billing rows."""
     return player_totals(messages, catalog_messages).select(
-        *PLAYER_KEYS, _billed_spend(membership).alias("total_bill"))
+        *PLAYER_KEYS, billed_spend(membership).alias("total_bill"))
 
 
 def avg_purchase_by_player(messages: DataFrame, catalog_messages: DataFrame) -> DataFrame:
@@ -338,7 +351,7 @@ def avg_purchase_by_player(messages: DataFrame, catalog_messages: DataFrame) ->
     Repeating a player's purchases once per join leaves the mean unchanged, so
     guilds are not read.
     """
-    averages = average_by(all_prices(messages, catalog_messages), ["host"], "price", "average_purchase_cost")
+    averages = average_by(billed_purchases(messages, catalog_messages), ["host"], "price", "average_purchase_cost")
     return (players(messages).join(averages, F.col("player_id") == F.col("host"), "left")
             .select(*PLAYER_KEYS, "average_purchase_cost"))
 
@@ -357,6 +370,11 @@ def bill_by_guild(messages: DataFrame, catalog_messages: DataFrame,
         memberships = guild_joins(messages).select(F.col("host").alias("_guild_member"), "guild_name")
     else:
         raise ValueError(f"membership must be one of {MEMBERSHIPS}, not {membership!r}")
+    return guild_totals(totals, memberships)
+
+
+def guild_totals(totals: DataFrame, memberships: DataFrame) -> DataFrame:
+    """``guild_name, total_bill`` from player totals and one row per membership (``_guild_member, guild_name``)."""
     members = (memberships
                .join(totals.where(F.col("joins") > 0),
                      F.col("_guild_member") == F.col("player_id"), "inner")
@@ -461,7 +479,7 @@ def item_popularity(messages: DataFrame, catalog_messages: DataFrame) -> DataFra
     Purchases are counted per (topic, name) before the join, so the join and
     the per-category rank see one row per item.
     """
-    counts = (purchases(messages, PURCHASE_TOPICS, exclude_root=False)
+    counts = (purchases(messages, PURCHASE_TOPICS, root_hits_on=())
               .groupBy(F.col("topic").alias("_topic"), F.col("event_type").alias("_name"))
               .agg(F.count(F.lit(1)).alias("_n")))
     items = catalog(catalog_messages).select("category", "item_name")
@@ -476,9 +494,7 @@ def active_players_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame
 
     Repeats do not change a distinct count, so no de-duplication pass is needed.
     """
-    event_type = F.col("event_type")
-    hosts = (valid_events(messages, PURCHASE_TOPICS)
-             .where(event_type.isNotNull() & (event_type != ROOT_EVENT)).select("host"))
+    hosts = valid_events(messages, PURCHASE_TOPICS).where(is_purchase(PURCHASE_TOPICS)).select("host")
     return approx_distinct_count(hosts, "host", name="players_estimate", rsd=rsd)
 
 

@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.temporal import (AFTERNOON, COMMUTE_MAX_SEC, COMMUTE_MIN_SEC, MORNING,
-                                        day_name, day_number, hour_of_day, in_time_bands,
+                                        day_name, day_number, hour_of_day, hour_start, in_time_bands,
                                         is_commute, is_weekday, is_weekend)
 from tessera.operators.metrics import (approx_distinct_count, count_rows, distinct_count,
                                        frequency, percent, time_span)
 from tessera.operators.ranking import order_by, top_k
 from tessera.operators.relations import enrich
+from tessera.operators.scans import nearest, running_sum
 
 ROUTE = ["start_station_name", "end_station_name"]
 DEFAULT_STATION = "Harborgate Transit Hall"
@@ -286,3 +287,39 @@ def duration_profile(trips: DataFrame) -> DataFrame:
     df = distinct_trips(trips, ["subscriber_type", duration_band().alias("band")])
     return (frequency(df, ["subscriber_type", "band"], name="trips")
             .orderBy(F.col("subscriber_type").asc_nulls_last(), "band"))
+
+
+def hourly_flow(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station_id, hour_start, station_name, dockcount, departures, arrivals, balance`` per station and hour with traffic.
+
+    ``balance`` is arrivals less departures up to and including the hour: a
+    station that drains falls, one that fills up rises.  Stations are told apart
+    by id.  A trip that never reached a station departs only.
+    """
+    rows = distinct_trips(trips, ["start_station_id", "start_date", "end_station_id", "end_date"])
+    side = lambda which, out, back: F.struct(F.col(f"{which}_station_id").alias("station_id"), hour_start(f"{which}_date").alias("hour_start"),
+                                             F.lit(out).alias("out"), F.lit(back).alias("back"))
+    visits = rows.select(F.inline(F.array(side("start", 1, 0), side("end", 0, 1)))).where(F.col("station_id").isNotNull())
+    hours = (visits.groupBy("station_id", "hour_start").agg(F.sum("out").alias("departures"), F.sum("back").alias("arrivals"))
+             .withColumn("month", F.trunc("hour_start", "month")))
+    flow = running_sum(hours, F.col("arrivals") - F.col("departures"), "balance", ["station_id"], "month", ["hour_start"])
+    names = stations.select(F.col("station_id").alias("_id"), F.col("name").alias("station_name"), "dockcount")
+    return (enrich(flow, names, F.col("station_id") == F.col("_id"))
+            .select("station_id", "hour_start", "station_name", "dockcount", "departures", "arrivals", "balance"))
+
+
+def relocations(trips: DataFrame) -> DataFrame:
+    """Every move of a bike between two of its trips: where the next trip starts elsewhere than the last one ended.
+
+    Columns ``bike_number, last_trip_id, next_trip_id, from_station_id,
+    to_station_id, left_at, found_at``.  After a trip that never reached a
+    station the bike's place is unknown, so no move is reported.
+    """
+    rows = distinct_trips(trips, ["bike_number", "start_date", "start_station_id", "end_station_id", "end_date"])
+    rows = rows.withColumn("month", F.trunc("start_date", "month"))
+    last = F.struct("trip_id", "end_station_id", "end_date")
+    rows = nearest(rows, last, "last", ["bike_number"], "month", ["start_date", "trip_id"])
+    return (rows.where(F.col("last.end_station_id") != F.col("start_station_id"))
+            .select("bike_number", F.col("last.trip_id").alias("last_trip_id"), F.col("trip_id").alias("next_trip_id"),
+                    F.col("last.end_station_id").alias("from_station_id"), F.col("start_station_id").alias("to_station_id"),
+                    F.col("last.end_date").alias("left_at"), F.col("start_date").alias("found_at")))

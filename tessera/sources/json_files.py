@@ -1,19 +1,49 @@
-"""JSON-array files: one record per array element.
+"""JSON-array files: one record per array element, however large the file.
 
-A multi-line JSON document is parsed whole by one task, so reading scales
-with the number of files rather than their size; write many moderate files.
+A file that is one JSON array cannot be parsed from the middle, since a brace
+may stand inside a text.  So it is cut at every closing brace, which many tasks
+can do at once, and each piece is counted by itself: how many quotes it holds,
+and how far it changes the nesting.  Running sums over the pieces then tell
+which braces end an element.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators.scans import running_sum
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str | None = None
-                      ) -> DataFrame:
-    """Records of every JSON-array file under ``path``; ``schema`` skips inference."""
-    reader = spark.read.option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+
+def _count(text: Column, characters: str) -> Column:
+    return F.length(text) - F.length(F.translate(text, characters, ""))
+
+
+def read_json_array(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each object in the JSON arrays of all files under ``path``, as column ``value``.
+
+    Each file is one array; elements that are not objects are left out.  Files
+    are split like any text, so reading scales with their size.
+    """
+    pieces = (spark.read.option("lineSep", "}").text(path)
+              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("at")))
+    scan = {"by": ["file"], "piece": "block", "order": ["at"]}
+    # An escape never spans two pieces: a brace is not escaped.
+    plain = F.regexp_replace("value", r"(?s)\\.", "")
+    pieces = pieces.withColumn("plain", plain).withColumn("quotes", _count(F.col("plain"), '"'))
+    pieces = running_sum(pieces, F.col("quotes"), "quotes_after", **scan)
+    inside = lambda quotes: quotes % 2 == 1
+    opened = F.when(inside(F.col("quotes_after") - F.col("quotes")), F.lit('"')).otherwise(F.lit(""))
+    bare = F.regexp_replace(F.concat(opened, "plain"), '"[^"]*("|$)', "")
+    closes = ~inside(F.col("quotes_after"))
+    pieces = pieces.select("value", "file", "block", "at", closes.alias("closes"),
+                           (_count(bare, "{[") - _count(bare, "}]") - closes.cast("int")).alias("deeper"))
+    pieces = running_sum(pieces, F.col("deeper"), "depth", **scan)
+    pieces = pieces.withColumn("ends", (F.col("closes") & (F.col("depth") == 1)).cast("int"))
+    pieces = running_sum(pieces, F.col("ends"), "ended", **scan)
+    elements = (pieces.groupBy("file", (F.col("ended") - F.col("ends")).alias("element"))
+                .agg(F.sort_array(F.collect_list(F.struct("block", "at", "value"))).alias("parts"), F.max("ends").alias("whole"))
+                .where("whole = 1"))
+    text = F.concat(F.array_join("parts.value", "}"), F.lit("}"))
+    return elements.select(F.regexp_replace(text, r"^[^{]*", "").alias("value"))

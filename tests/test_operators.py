@@ -14,7 +14,7 @@ from tessera.operators.metrics import average_by, count_rows, distinct_count, fr
 from tessera.operators.ranking import bottom_k, extremes, top_k
 from tessera.operators.relations import attach_events, latest_by_key
 from tessera.operators.reshape import flatten, json_object_keys, promote_json_keys
-from tessera.sources.json_files import read_json_records
+from tessera.sources.json_files import read_json_array
 from tessera.sources.messages import as_text, read_topic, write_topic
 
 
@@ -109,16 +109,21 @@ def test_topic_round_trip_and_text_decoding(spark, scratch):
     assert [r[0] for r in bad.select(as_text("v")).collect()] == [None, "ok"]
 
 
-def test_json_array_files(spark, scratch):
-    path = scratch + "/arrays"
-    import os
-    os.makedirs(path, exist_ok=True)
-    for i, records in enumerate([[{"a": 1}, {"a": 2}], [{"a": 3, "b": "x"}]]):
-        with open(f"{path}/part-{i}.json", "w") as fh:
-            json.dump(records, fh)
-    got = read_json_records(spark, path, T.StructType([T.StructField("a", T.LongType()),
-                                                       T.StructField("b", T.StringType())]))
-    assert sorted(tuple(r) for r in got.collect()) == [(1, None), (2, None), (3, "x")]
+def test_one_large_json_array_is_read_by_several_tasks(spark, tmp_path):
+    """The texts are made up to mislead a reader that looks at single pieces of a file."""
+    tricky = ["}", "{", '"', "\\", '\\"}', "]", "}{", "\n", "é}"]
+    records = [{"n": i, "text": tricky[i % len(tricky)] * (i % 4), "inner": [{"a": {"b": tricky[-1 - i % 9]}}, []]} for i in range(3000)]
+    (tmp_path / "a.json").write_text(json.dumps(records, indent=1), encoding="utf-8")
+    (tmp_path / "b.json").write_text(json.dumps([*records[:3], 5, "x", None], ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "c.json").write_text("[ ]", encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.option("lineSep", "}").text(str(tmp_path)).rdd.getNumPartitions() > 5
+        got = [json.loads(r.value) for r in read_json_array(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(got, key=lambda r: r["n"]) == sorted(records + records[:3], key=lambda r: r["n"])
 
 
 def test_too_many_payload_keys_are_an_error(spark):

@@ -6,12 +6,15 @@ All messages here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import shutil
+from functools import reduce
 
 from helpers import data_dir
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.payloads import is_json_object, normalize_json, utc_text
+from tessera.functions.payloads import is_json_object, normalize_json, override_fields, utc_text
 from tessera.jobs import game as game_jobs
 from tessera.jobs import streams
 from tessera.operators.metrics import mean_half_up
@@ -44,10 +47,46 @@ def test_an_odd_nested_value_keeps_the_attempt(spark):
     assert [q and q.id for q in last.questions] == [None, "q"]
 
 
-def test_root_hits_are_never_purchases(spark):
+def test_root_hits_leave_the_sword_ledger_only_but_are_never_billed(spark):
     hits = ['{"event_type":"default","Host":"p"}', '{"event_type":"blade","Host":"p"}']
-    for topic in game.PURCHASE_TOPICS:
-        assert [r.event_type for r in game.purchases(messages(spark, topic, hits)).collect()] == ["blade"]
+    events = reduce(DataFrame.union, [messages(spark, topic, hits) for topic in game.PURCHASE_TOPICS])
+    everything = events.union(messages(spark, "players", ['{"Player_ID":"p"}']))
+    catalog = messages(spark, "shields_md", ['{"Shield_Name":"wall","Price":"7"}'])
+    sold = {topic: game.priced(everything, catalog, topic).count() for topic in game.PURCHASE_TOPICS}
+    assert sold == {"swords": 1, "shields": 2, "potions": 2}
+    assert game.item_details(everything, catalog, "shields").count() == 2
+    assert game.all_prices(everything, catalog).count() == 5
+    assert game.billings(everything, catalog).count() == game.billing_row_count(everything, catalog).first().all_events == 3
+
+
+def test_text_that_looks_like_json_stays_text(spark):
+    texts = ['{"sequences":"{\\"attempt\\":3}"}', '{"sequences":{"attempt":3,"counts":"{\\"total\\":1}"}}']
+    rows = exams.parse_attempts(messages(spark, "exams", texts)).orderBy("offset").collect()
+    assert rows[0].attempt.sequences is None
+    assert (rows[1].attempt.sequences.attempt, rows[1].attempt.sequences.counts) == (3, None)
+
+
+def test_payloads_keep_every_digit_and_the_last_of_repeated_keys(spark):
+    long = "1" * 50
+    text = f'{{"a": {long}, "b": "x", "b": "y \\"q\\"", "c": {{"d": [1.50, null]}}, "e": null, "f": true}}'
+    row = spark.createDataFrame([(text,)], "t string").select(normalize_json("t").alias("n"), override_fields("t", {"f": "é"}).alias("o")).first()
+    assert json.loads(row.n) == json.loads(text)
+    assert json.loads(row.o) == json.loads(text) | {"f": "é"} and long in row.o and row.o.count('"b"') == 1
+
+
+def test_key_paths_come_from_valid_payloads_alone(spark):
+    found = exams.payload_structure(messages(spark, "exams", ['{"a":1}', '{"b":NaN}', '{"c":1} x', '{"d":[{"e":null}]}'])).collect()
+    assert {r.path: r.kinds for r in found} == {"a": ["number"], "d": ["array"], "d[].e": ["null"]}
+
+
+def test_payloads_are_parsed_once(spark):
+    """Every JSON parse in the optimised plan is one per message and topic branch."""
+    game_messages, exam_messages = (spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir('odd')}/{n}_messages.parquet") for n in ("game", "exam"))
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+    for report in (exams.distinct_pairs, exams.scores, exams.most_taken, exams.questions_preview, exams.flat_distinct_attempts):
+        assert parses(report(exam_messages)) == 1
+    assert parses(game.guild_joins(game_messages)) == parses(game.sword_purchases(game_messages)) == 1
+    assert parses(game.bill_by_player(game_messages, game_messages)) == 3
 
 
 def test_averages_are_rounded_once(spark):
@@ -73,9 +112,9 @@ def test_streams_follow_folder_exports_and_replaced_files(spark, tmp_path):
     assert streams.game_stream_landing(spark, str(tmp_path / "folder")).count() == want
     file = tmp_path / "file" / "game_messages.parquet"
     file.parent.mkdir()
-    shutil.copy(f"{data_dir('odd')}/game_messages.parquet", file)
+    shutil.copyfile(f"{data_dir('odd')}/game_messages.parquet", file)
     streams.game_stream_landing(spark, str(file.parent))
-    shutil.copy(f"{data_dir('sf0.001')}/game_messages.parquet", file)
+    shutil.copyfile(f"{data_dir('sf0.001')}/game_messages.parquet", file)
     assert streams.game_stream_landing(spark, str(file.parent)).count() == want
 
 
