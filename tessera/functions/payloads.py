@@ -98,6 +98,20 @@ def override_fields(text: Column | str, values: Mapping[str, str]) -> Column:
     last value counts, as it does for JSON readers.  NULL for non-objects.
     """
     text = _col(text)
+    added = F.create_map(*[part for k, v in values.items() for part in (F.lit(k), F.lit(v).cast("variant"))]) if values else F.create_map()
+    added = added.cast(VARIANT_MAP)
+
+    def written(parsed: Column) -> Column:
+        keys = F.map_keys(parsed)
+        plain = ~text.rlike(_INEXACT) & (F.size(F.array_distinct(keys)) == F.size(keys))
+        merged = F.map_zip_with(parsed, added, lambda k, old, new: F.coalesce(new, old))
+        return F.when(plain, F.to_json(merged, {"ignoreNullFields": "false"})).otherwise(_override_text(text, values))
+
+    return once(F.from_json(text, VARIANT_MAP), written)
+
+
+def _override_text(text: Column, values: Mapping[str, str]) -> Column:
+    """:func:`override_fields` for objects that variants can't hold exactly: values are copied as text."""
     quoted = lambda s: F.to_json(s.cast("variant"))
     fixed = F.array(*[F.lit(f"{json.dumps(k, ensure_ascii=False)}:{json.dumps(v, ensure_ascii=False)}") for k, v in values.items()]).cast("array<string>")
     is_string = F.transform(F.map_values(F.from_json(text, VARIANT_MAP)), lambda v: F.schema_of_variant(v) == "STRING")

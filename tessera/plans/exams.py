@@ -48,8 +48,11 @@ SEQUENCE_PARTS = {
     "attempt": "string",
     "counts": f"struct<{', '.join(f'{n} string' for n in COUNT_FIELDS)}>",
     "id": "string",
-    "questions": "array<variant>",
+    "questions": "array<struct<id string, user_result string, user_correct string, user_incomplete string, user_submitted string, "
+                 "options array<struct<id string, checked string, at string, submitted string, correct string>>>>",
 }
+# An array that holds an odd element is NULL when read as above, and is read again with these.
+ANY_QUESTIONS = "sequences struct<questions array<variant>>"
 
 OPTION_SCHEMA = T.StructType([_text(n) for n in ("id", "checked", "at", "submitted", "correct")])
 QUESTION_SCHEMA = T.StructType(
@@ -110,7 +113,8 @@ def _typed(parsed: Column, parts: Collection[str]) -> Column:
         "counts": lambda: F.when(seq["counts"].isNotNull(), F.struct(*[
             (seq["counts"][n] if n == "all_correct" else as_int(seq["counts"][n])).alias(n) for n in COUNT_FIELDS])),
         "id": lambda: seq["id"],
-        "questions": lambda: F.transform(seq["questions"], _question),
+        "questions": lambda: F.coalesce(seq["questions"], F.when(F.col("raw").contains('"questions"'), F.transform(
+            F.get(json_objects("raw", ANY_QUESTIONS), 0)["sequences"]["questions"], _question))),
     }
     kinds = ATTEMPT_SCHEMA["sequences"].dataType
     fields = [(read[f.name]() if f.name in parts else F.lit(None).cast(f.dataType)).alias(f.name) for f in kinds.fields]
@@ -298,7 +302,7 @@ def question_rows(messages: DataFrame) -> DataFrame:
         F.to_json(F.try_variant_get("question", f"$.{key}", "variant")) == "false", False).alias(key)
     options = F.try_variant_get("question", "$.options", "array<variant>")
     records = (messages.select(as_text("value").alias("raw"))
-               .select("raw", F.explode(json_objects("raw", record_fields(["questions"]))).alias("a")))
+               .select("raw", F.explode(json_objects("raw", f"{record_fields([])}, {ANY_QUESTIONS}")).alias("a")))
     asked = records.select(_attempt_key(), "a.user_exam_id", "a.base_exam_id", "a.exam_name", F.posexplode("a.sequences.questions").alias("no", "question"))
     asked = asked.withColumn("options", options)
     rows = asked.select(

@@ -83,7 +83,7 @@ def test_payloads_are_parsed_once(spark):
     """Every JSON parse in the optimised plan is one per message and topic branch."""
     game_messages, exam_messages = (spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir('odd')}/{n}_messages.parquet") for n in ("game", "exam"))
     parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
-    for report in (exams.distinct_pairs, exams.scores, exams.most_taken, exams.questions_preview, exams.flat_distinct_attempts):
+    for report in (exams.distinct_pairs, exams.scores, exams.most_taken, exams.outcomes, exams.flat_distinct_attempts):
         assert parses(report(exam_messages)) == 1
     assert parses(game.guild_joins(game_messages)) == parses(game.sword_purchases(game_messages)) == 1
     assert parses(game.bill_by_player(game_messages, game_messages)) == 3
