@@ -180,8 +180,8 @@ def _rooted(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     met = materialise(met.join(nodes.select("node", "n", "text"), "node"), "buckets")
 
     # An id can stand for several texts, so the name of the set decides after all.
-    with_text = texts.join(needed.select("doc").distinct(), "doc").mapInArrow(_name(shingle, "text"), "text string, node long")
-    whole = materialise(with_text.join(needed.select("node"), "node").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    with_text = texts.join(needed.withColumnRenamed("node", "wanted"), "doc").mapInArrow(_name(shingle, "text", "wanted"), "text string, wanted long, node long")
+    whole = materialise(with_text.where("node = wanted").select("node", "text"), "texts")
 
     def verified(rooted: DataFrame, every: bool) -> DataFrame:
         pairs = (rooted.repartition("key").sortWithinPartitions("key", "node")
