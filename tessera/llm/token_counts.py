@@ -39,15 +39,17 @@ def document_token_counts(blocks: DataFrame, separator: int, dtype: str = "uint1
 
     `blocks` has file, block (its number within the file) and tokens (binary,
     ids of type `dtype`; null counts as empty).  Its other columns come along,
-    with the block that holds the separator.  The separator is not counted, so
+    with the block that holds the separator, except any named place or n_tokens.  The separator is not counted, so
     two in a row hold an empty document between them.  Tokens after a file's
     last separator form a document whose block and place are null.
 
     The scan runs in two levels, over the blocks of a stretch and over the
     stretches of a file, so that a very long file is not one task's work.
     """
-    others = [f for f in blocks.schema if f.name != "tokens"]
-    schema = T.StructType([*others, T.StructField("n", T.LongType()), T.StructField("ends", T.ArrayType(T.LongType()))])
+    others = [c for c in blocks.columns if c not in ("file", "block", "tokens", "place", "n_tokens")]
+    # Packed away, columns of any name come along.
+    blocks = blocks.select("file", "block", F.struct(*others).alias("row") if others else F.lit(0).alias("row"), "tokens")
+    schema = T.StructType([*(f for f in blocks.schema if f.name != "tokens"), T.StructField("n", T.LongType()), T.StructField("ends", T.ArrayType(T.LongType()))])
     found = materialise(blocks.mapInArrow(_search(separator, dtype), schema), "separators")
 
     def before(*by: str, order: str) -> Window:
@@ -66,8 +68,8 @@ def document_token_counts(blocks: DataFrame, separator: int, dtype: str = "uint1
     ends = (found.join(stretches.select("file", "stretch", "offset", "open"), ["file", "stretch"])
             .withColumn("previous", F.coalesce("earlier", F.col("open") - F.col("offset")) - F.col("begin")))
     lengths = F.transform("ends", lambda e, i: e - F.when(i == 0, F.col("previous")).otherwise(F.get("ends", i - 1)) - 1)
-    kept = [f.name for f in others]
-    documents = ends.select(*kept, F.posexplode(lengths).alias("place", "n_tokens"))
+    documents = (ends.select("file", "block", "row", F.posexplode(lengths).alias("place", "n_tokens"))
+                 .select("file", "block", *[F.col("row")[c].alias(c) for c in others], "place", "n_tokens"))
     rest = (stretches.groupBy("file").agg(F.max(F.col("offset") + F.col("n")).alias("size"),
                                           F.coalesce(F.max(F.col("offset") + F.col("end")), F.lit(-1)).alias("last"))
             .select("file", (F.col("size") - F.col("last") - 1).alias("n_tokens")).where("n_tokens > 0"))
