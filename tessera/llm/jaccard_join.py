@@ -4,15 +4,16 @@ Two sets with a Jaccard similarity of at least the threshold differ in at most
 D members, a number that follows from their sizes.  Cut the range of hashes
 into D + q parts and let one global token order per part put that part's
 tokens first.  The two sets then share the whole prefix, all tokens of the
-part, under at least q of these orders.  A document drops the q - 1 orders
-with its shortest prefixes, which say least; the longest shared prefix is
-never among them, so no similar pair is lost.
-
-Documents that meet under some order are compared by a parity bitmap, which
-can only understate their difference, and the pairs that pass are verified on
-the whole sets.  Of a group of near copies only a spanning tree is verified;
-pairs that the tree leaves in different components follow in a second pass.
-Documents with equal sets are one node throughout.
+part, under at least q of these orders.  A document drops the q - 2 orders
+with its shortest prefixes, which say least; the two longest shared prefixes
+are never among them, so similar documents meet under two orders or more.
+
+Documents that meet others under a single order are left out.  The rest are
+compared by a parity bitmap, which can only understate their difference, and
+the pairs that pass are verified on the whole sets.  Of a group of near copies
+only a spanning tree is verified; pairs that the tree leaves in different
+components follow in a second pass, if they meet under two orders.  Documents
+with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -62,55 +63,76 @@ def bitmap(tokens: np.ndarray) -> bytes:
 
 
 class Orders:
-    """The prefixes by which sets of similar size find each other, for a threshold in percent."""
+    """The prefixes by which sets of similar size find each other, for a threshold in percent.
+
+    Sizes are cut into ranges, each twice as wide as the one before.  One family
+    of orders serves the pairs inside a range, another those across its upper
+    border, which only sets near that border need.
+    """
 
     def __init__(self, percent: int, spare: float = 0.35):
+        if not 67 <= percent <= 100:
+            raise ValueError("the similarity must lie between 67 and 100 percent")  # below, small sets have too few members for two orders
         self.percent, self.spare = percent, spare
-        sizes = [1]
-        while sizes[-1] < 1 << 40:
-            sizes.append(max(sizes[-1] + 1, sizes[-1] * 100 // percent))
-        self.sizes = np.array(sizes)  # a similar set's size lies in the same class or the next
 
     def most_different(self, both: np.ndarray | int):
         """Largest symmetric difference of two similar sets with so many members together."""
         return both * (100 - self.percent) // (100 + self.percent)
 
     def prefixes(self, tokens: np.ndarray) -> np.ndarray:
-        own = int(np.searchsorted(self.sizes, len(tokens)))
-        return np.concatenate([self._prefixes(tokens, c, 0) for c in range(max(0, own - 1), own + 1)])
-
-    def _prefixes(self, tokens: np.ndarray, size_class: int, attempt: int) -> np.ndarray:
-        largest = int(self.sizes[size_class])
-        differ = self.most_different(largest + largest * 100 // self.percent)
-        spare = 1 + int(self.spare * differ)
-        parts = differ + spare
+        size = len(tokens)
+        level = (size - 1).bit_length()
+        top, below = 1 << level, 1 << level >> 1
+        smallest, largest = -(-size * self.percent // 100), size * 100 // self.percent
+        across = lambda border: border + border * 100 // self.percent
+        keys = [self._prefixes(tokens, 2 * level, 2 * top, size + min(largest, top))]
+        if largest > top:
+            keys.append(self._prefixes(tokens, 2 * level + 1, across(top), size + largest))
+        if smallest <= below:
+            keys.append(self._prefixes(tokens, 2 * level - 1, across(below), size + below))
+        return np.concatenate(keys)
+
+    def _prefixes(self, tokens: np.ndarray, family: int, most: int, both: int, attempt: int = 0) -> np.ndarray:
+        """Prefixes under one family of orders, made for pairs with `most` members together; this set's pairs have `both`."""
+        differ, own = self.most_different(most), self.most_different(both)
+        if not own:  # only an equal set could be similar
+            return np.zeros(0, np.uint64)
+        parts = differ + 2 + int(self.spare * differ)
         mixed = ta.mix(tokens + np.uint64(attempt + 1))
         part = (((mixed >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(parts, dtype=np.uint64)
         np.add.at(sums, part, ta.mix(mixed))
         length = np.bincount(part, minlength=parts)
-        chosen = np.argsort(length, kind="stable")[spare - 1:]
+        chosen = np.argsort(length, kind="stable")[parts - own - 2:]
         some = chosen[length[chosen] > 0]
-        keys = ta.mix(sums[some] + ta.mix(some.astype(np.uint64) + np.uint64((size_class << 24) + (attempt << 16) + 1)))
-        if len(some) < len(chosen):  # two sets may share just an empty prefix, and then both come here
-            keys = np.concatenate([keys, self._prefixes(tokens, size_class, attempt + 1)])
+        keys = ta.mix(sums[some] + ta.mix(some.astype(np.uint64) + np.uint64((family << 48) + (attempt << 40) + 1)))
+        if len(some) < len(chosen):  # two sets may share just empty prefixes, and then both come here
+            keys = np.concatenate([keys, self._prefixes(tokens, family, most, both, attempt + 1)])
         return keys
 
 
-def _describe(n: int, percent: int):
+def _describe(n: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = Orders(percent)
         for batch in batches:
             for part in ta.slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), n)
-                keys = [orders.prefixes(s) if len(s) else s for s in sets]
-                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                listed = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
                 yield pa.record_batch([part.column("doc"), pa.array(map(set_name, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                                       pa.array(map(bitmap, sets), pa.binary()), listed], names=["doc", "node", "n", "bits", "keys"])
+                                       pa.array(map(bitmap, sets), pa.binary())], names=["doc", "node", "n", "bits"])
     return describe
 
 
+def _prefix_keys(n: int, percent: int):
+    def prefix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = Orders(percent)
+        for batch in batches:
+            for part in ta.slices(batch, "text"):
+                sets = {set_name(s): s for s in shingle_sets(part.column("text"), n) if len(s)}
+                keys = [orders.prefixes(s) for s in sets.values()]
+                yield pa.record_batch([np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64),
+                                       np.repeat(np.array(list(sets), np.int64), list(map(len, keys)))], names=["key", "node"])
+    return prefix_keys
+
+
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key and node, one of each that shares its key with another node."""
     keys = nodes = np.zeros(0, np.int64)
@@ -170,23 +192,24 @@ def _verify(n: int, percent: int):
 
 def _rooted(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Every row's document, node, set size and component: columns doc, node, n, root."""
-    described = materialise(texts.mapInArrow(_describe(shingle, percent), "doc long, node long, n long, bits binary, keys array<long>"), "sets")
-    nodes = materialise(described.where("node is not null").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("text")), "nodes")
-    met = (described.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key", "node")
-           .mapInArrow(_met, "key long, node long"))
-    met = materialise(met, "met")
-    needed = materialise(nodes.join(met.select("node").distinct(), "node").select("node", "doc"), "compared")
-    met = materialise(met.join(nodes.select("node", "n", "text"), "node"), "buckets")
+    described = materialise(texts.mapInArrow(_describe(shingle), "doc long, node long, n long, bits binary"), "sets")
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("bits").alias("text"))
+    # The keys are by far the largest table.  They go straight into their one exchange and are never stored.
+    met = materialise(texts.mapInArrow(_prefix_keys(shingle, percent), "key long, node long").repartition("key")
+                      .sortWithinPartitions("key", "node").mapInArrow(_met, "key long, node long"), "met")
+    needed = materialise(nodes.join(met.groupBy("node").count().where("count > 1").drop("count"), "node"), "compared")
+    met = materialise(met.join(needed.drop("doc"), "node"), "buckets")
 
     # An id can stand for several texts, so the name of the set decides after all.
-    with_text = texts.join(needed.withColumnRenamed("node", "wanted"), "doc").mapInArrow(_name(shingle, "text", "wanted"), "text string, wanted long, node long")
+    with_text = texts.join(needed.select("doc", F.col("node").alias("wanted")), "doc").mapInArrow(_name(shingle, "text", "wanted"), "text string, wanted long, node long")
     whole = materialise(with_text.where("node = wanted").select("node", "text"), "texts")
 
     def verified(rooted: DataFrame, every: bool) -> DataFrame:
         pairs = (rooted.repartition("key").sortWithinPartitions("key", "node")
-                 .mapInArrow(_candidates(percent, every), "a long, b long").distinct())
-        return (pairs.join(whole.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                 .mapInArrow(_candidates(percent, every), "a long, b long").groupBy("a", "b").count())
+        if every:  # a spanning tree may show a pair under one of its orders only
+            pairs = pairs.where("count > 1")
+        return (pairs.drop("count").join(whole.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(whole.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
                 .mapInArrow(_verify(shingle, percent), "a long, b long"))
 
