@@ -3,13 +3,13 @@
 Built from Spark's own functions alone.  Where a document shares a shingle
 with an item, a window of the item's size is laid over the document so that
 the shared shingles coincide; without any such shingle no window could pass
-the final test.  Each window gets a 64-bit SimHash of its words.  Cut into one
-block more than the search radius, two fingerprints within the radius agree in
-at least one block, so looking up the blocks finds every item in reach.  The
-items found are then compared exactly, by their weighted shingles.  The radius
-is wide, since a short item whose first or last words were replaced can keep
-four fifths of its shingles and yet differ in nearly half of the bits; beyond it
-lies about one in several thousand such items.
+the final test.  Each window gets a SimHash of its words, 126 bits long.  Cut
+into one block more than the search radius, two fingerprints within the radius
+agree in at least one block, so looking up the blocks finds every item in reach
+among those that gave the window its place.  The items found are then compared
+exactly, by their weighted shingles.  An item of which four fifths of the
+shingles are left differs in some 25 bits and hardly ever in more than the
+radius of 41; an unrelated one differs in about 63.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from tessera.llm.storage import materialise
 from tessera.sources.tables import read_table
 
 SHINGLE = 5
-BLOCKS = 32  # of 2 bits; the radius is one less
+#: Each of the two numbers of a fingerprint has so many blocks of 3 bits.
+BLOCKS = 21
+RADIUS = 2 * BLOCKS - 1
 #: Shingles of items that are broadcast at a time; longer benchmarks are searched in several passes.
 AT_ONCE = 500_000
 
@@ -40,19 +42,23 @@ def shingles_of(words: Column) -> Column:
 
 
 def simhash(words: Column) -> Column:
-    """64 bits, each the majority among the words' hashes."""
+    """Two numbers of 63 bits, each bit the majority among the words' hashes."""
     def of(hashes: Column) -> Column:
         def bit(b: Column) -> Column:
             ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
             return F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_, b: all_.bitwiseOR(bit(b)))
-    return once(F.transform(words, lambda w: F.xxhash64(w)), of)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(3 * BLOCKS - 1)), F.lit(0).cast("long"), lambda all_, b: all_.bitwiseOR(bit(b)))
+    return F.array(*[once(F.transform(words, lambda w: F.xxhash64(w, F.lit(half))), of) for half in range(2)])
+
+
+def distance(one: Column, two: Column) -> Column:
+    """In how many bits two fingerprints differ."""
+    return F.bit_count(one[0].bitwiseXOR(two[0])) + F.bit_count(one[1].bitwiseXOR(two[1]))
 
 
 def _blocks(print_: Column) -> Column:
-    width = 64 // BLOCKS
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda b: b * (1 << width) + F.call_function(
-        "shiftrightunsigned", print_, b * width).bitwiseAND((1 << width) - 1).cast("int"))
+    return F.transform(F.sequence(F.lit(0), F.lit(RADIUS)), lambda b: b * 8 + F.call_function(
+        "shiftrightunsigned", F.get(print_, (b / BLOCKS).cast("int")), b % BLOCKS * 3).bitwiseAND(7).cast("int"))
 
 
 def _row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
@@ -68,8 +74,8 @@ def _matches(docs: DataFrame, items: DataFrame, item_col: str, least: float) ->
     weights = places.groupBy("shingle").agg((1 / F.countDistinct("item")).alias("weight"))
     weighted = places.join(weights, "shingle").groupBy("item").agg(
         F.collect_set(F.struct("shingle", "weight")).alias("weighted"))
-    index = materialise(items.join(weighted, "item").select("item", "n", "weighted", simhash(F.col("words")).alias("print")), "items")
-    places = materialise(places.select("n", "offset", "shingle").distinct(), "item-shingles")
+    index = materialise(items.join(weighted, "item").select("item", "weighted", simhash(F.col("words")).alias("print")), "items")
+    places = materialise(places, "item-shingles")
     passes = places.count() // AT_ONCE + 1
 
     found = None
@@ -78,15 +84,15 @@ def _matches(docs: DataFrame, items: DataFrame, item_col: str, least: float) ->
         shared = (docs.select("id", "key", "words", F.posexplode(shingles_of(F.col("words"))).alias("at", "shingle"))
                   .join(F.broadcast(part), "shingle"))
         start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
-        laid = shared.select("id", "key", start.alias("start"), "n", F.slice("words", start + 1, F.col("n")).alias("window"))
+        laid = shared.select("id", "key", start.alias("start"), "item", F.slice("words", start + 1, F.col("n")).alias("window"))
         found = laid if found is None else found.union(laid)
-    windows = found.groupBy("id", "key", "start", "n").agg(F.first("window").alias("window"))
+    windows = found.groupBy("id", "key", "start", "item").agg(F.first("window").alias("window"))
     windows = windows.withColumn("print", simhash(F.col("window")))
 
     looked_up = windows.select("*", F.explode(_blocks(F.col("print"))).alias("block"))
-    reach = index.select("item", "n", F.col("print").alias("item_print"), F.explode(_blocks(F.col("print"))).alias("block"))
-    near = (looked_up.join(reach, ["n", "block"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < BLOCKS)
+    reach = index.select("item", F.col("print").alias("item_print"), F.explode(_blocks(F.col("print"))).alias("block"))
+    near = (looked_up.join(reach, ["item", "block"])
+            .where(distance(F.col("print"), F.col("item_print")) <= RADIUS)
             .groupBy("id", "key", "start", "item").agg(F.first("window").alias("window")))
     total = F.aggregate("weighted", F.lit(0.0), lambda sum_, s: sum_ + s["weight"])
     shared = once(shingles_of(F.col("window")), lambda own: F.aggregate(
