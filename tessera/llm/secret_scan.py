@@ -169,7 +169,11 @@ def secrets_per_document(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its number of secrets in known formats, a digest of these and a list of all."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     spans = F.col("secret_spans")
-    counts = [F.size(F.filter(spans, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k.name}") for i, k in enumerate(KINDS)]
+
+    def count(kind: int) -> Column:  # a second parameter of the lambda would be the place in the array
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{k.name}") for i, k in enumerate(KINDS)]
     known = F.filter(spans, lambda s: s["kind"] < len(KINDS))
     return scan_secrets(docs).select("doc_id", *counts, F.sha2(listing(known).cast("binary"), 256).alias("base_sha256"),
                                      listing(spans).alias("spans"))
