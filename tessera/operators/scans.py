Ordered scans: move each row once instead of joining slice totals back

Symptom: bike_relocations wrote 235 MB of shuffle for 0.05 GB of trips.
Evidence: the trips went through one exchange for the window (96 MB, with columns in it twice) and a second one (66 MB) for the join with the summary of each month.
Fix: the summary of a slice is now a row at the start of the slice, so the window reads it and the join is gone; a bike's last trip is one column that moves with its row.
Effect: at 1 GB of input CPU 540 -> 484 s, shuffle 2.43 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2023 -> 1801 s, shuffle 16.66 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 481 -> 535 s, shuffle 2.40 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -3,7 +3,7 @@
 A window over a key puts all its rows into one task, which a hot player or
 station would turn into the whole job.  These scans take a second column that
 cuts each key's rows into consecutive slices, such as days.  Windows run within
-a slice; a summary of one row per slice tells what came before or after it.
+a slice; one more row at its start tells what came before or after the slice.
 
 ``by`` are the key columns, ``piece`` the slice; both order and slices must
 agree, so that rows of an earlier slice come first.
@@ -17,38 +17,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _with_slices(df: DataFrame, summary: DataFrame, by: Sequence[str], piece: str) -> DataFrame:
-    """Join the one row per slice to the slice's rows; null keys match as well."""
-    names = [f"_{i}" for i in range(len(by) + 1)]
-    renamed = summary.withColumnsRenamed(dict(zip([*by, piece], names, strict=True)))
-    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip([*by, piece], names, strict=True)]
-    return df.join(renamed, same).drop(*names)
+def _led(df: DataFrame, slices: DataFrame, by: Sequence[str], piece: str) -> DataFrame:
+    """The rows, and before the first of each slice one row with what ``slices`` knows of the rows beyond it.
+
+    They meet in one exchange, also after an earlier scan: a task then sorts its rows for one scan only.
+    """
+    both = df.withColumn("_own", F.lit(True)).unionByName(slices.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    return both.repartition(*by, piece)
 
 
 def running_sum(df: DataFrame, value: Column, name: str, by: Sequence[str], piece: str, order: Sequence[Column | str]) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
     df = df.withColumn("_value", value)
-    slices = df.groupBy(*by, piece).agg(F.sum("_value").alias("_sum"))
     before = Window.partitionBy(*by).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(*by, piece, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*by, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = df.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
-    return _with_slices(inner, slices, by, piece).withColumn(name, F.col("_before") + F.col("_within")).drop("_value", "_before", "_within")
+    slices = df.groupBy(*by, piece).agg(F.sum("_value").alias("_sum")).select(*by, piece, F.sum("_sum").over(before).alias("_value"))
+    so_far = Window.partitionBy(*by, piece).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = _led(df, slices, by, piece).withColumn(name, F.coalesce(F.sum("_value").over(so_far), F.lit(0)))
+    return rows.where("_own").drop("_value", "_own")
 
 
-def nearest(df: DataFrame, value: Column, name: str, by: Sequence[str], piece: str, order: Sequence[str], following: bool = False) -> DataFrame:
+def nearest(df: DataFrame, value: Column | str, name: str, by: Sequence[str], piece: str, order: Sequence[str], following: bool = False) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the key's rows before this one, or the first among those ``following`` it.
 
     ``order`` names columns whose tuple is different for every row of a key.
+    A ``value`` that names a column moves with its row, any other beside the columns it is made of.
     """
-    df = df.withColumn("_value", value).withColumn("_order", F.struct(*order))
-    pick = F.min_by if following else F.max_by
-    slices = df.groupBy(*by, piece).agg(pick("_value", F.when(F.col("_value").isNotNull(), F.col("_order"))).alias("_edge"))
-    direction = F.col(piece).desc() if following else F.col(piece).asc()
-    beyond = Window.partitionBy(*by).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(*by, piece, F.last("_edge", ignorenulls=True).over(beyond).alias("_beyond"))
-    row = F.col("_order").desc() if following else F.col("_order").asc()
-    within = Window.partitionBy(*by, piece).orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
-    inner = df.withColumn("_within", F.last("_value", ignorenulls=True).over(within))
-    return (_with_slices(inner, slices, by, piece).withColumn(name, F.coalesce("_within", "_beyond"))
-            .drop("_value", "_order", "_within", "_beyond"))
+    if isinstance(value, Column):
+        return nearest(df.withColumn("_value", value), "_value", name, by, piece, order, following).drop("_value")
+    pick, towards = (F.min_by, F.desc) if following else (F.max_by, F.asc)
+    slices = df.groupBy(*by, piece).agg(pick(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_edge"))
+    beyond = Window.partitionBy(*by).orderBy(towards(piece)).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(*by, piece, F.last("_edge", ignorenulls=True).over(beyond).alias(value))
+    so_far = Window.partitionBy(*by, piece).orderBy("_own", *map(towards, order)).rowsBetween(Window.unboundedPreceding, -1)
+    return _led(df, slices, by, piece).withColumn(name, F.last(value, ignorenulls=True).over(so_far)).where("_own").drop("_own")

@@ -316,10 +316,10 @@ def relocations(trips: DataFrame) -> DataFrame:
     station the bike's place is unknown, so no move is reported.
     """
     rows = distinct_trips(trips, ["bike_number", "start_date", "start_station_id", "end_station_id", "end_date"])
-    rows = rows.withColumn("month", F.trunc("start_date", "month"))
-    last = F.struct("trip_id", "end_station_id", "end_date")
-    rows = nearest(rows, last, "last", ["bike_number"], "month", ["start_date", "trip_id"])
+    rows = rows.select("bike_number", F.trunc("start_date", "month").alias("month"), "start_date", "start_station_id",
+                       F.struct("trip_id", "end_station_id", "end_date").alias("trip"))
+    rows = nearest(rows, "trip", "last", ["bike_number"], "month", ["start_date", "trip.trip_id"])
     return (rows.where(F.col("last.end_station_id") != F.col("start_station_id"))
-            .select("bike_number", F.col("last.trip_id").alias("last_trip_id"), F.col("trip_id").alias("next_trip_id"),
+            .select("bike_number", F.col("last.trip_id").alias("last_trip_id"), F.col("trip.trip_id").alias("next_trip_id"),
                     F.col("last.end_station_id").alias("from_station_id"), F.col("start_station_id").alias("to_station_id"),
                     F.col("last.end_date").alias("left_at"), F.col("start_date").alias("found_at")))

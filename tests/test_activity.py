@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
-from helpers import assert_same, data_dir, duck, duck_rows, spark_rows
+from helpers import assert_same, data_dir, duck, duck_rows, plan_text, spark_rows
 from pyspark.sql import functions as F
 
 from tessera.jobs import exams, game, ingest, trips
 from tessera.operators.scans import nearest, running_sum
 from tessera.plans import activity
 from tessera.plans import exams as exam_plans
+from tessera.plans import trips as trip_plans
 from tessera.sources.tables import MESSAGE_SCHEMA
 
 REPORTS = [
@@ -49,6 +51,20 @@ def test_scans_equal_a_walk_over_each_key(spark):
         assert got[t].after == next((v for u, v in own if u > t), None)
 
 
+def test_relocations_put_the_trips_in_order_with_one_exchange(spark):
+    """The trips are made up: copies, a bike without a number, months without trips, and a trip that never ended."""
+    day = lambda month, d: dt.datetime(2024, month, d, 12)
+    rows = [(1, 7, day(1, 31), 10, 20, day(1, 31)), (2, 7, day(4, 1), 30, None, day(4, 1)), (3, 7, day(4, 2), 40, 50, day(4, 2)), (4, 7, day(4, 2), 60, 50, day(4, 3)),
+            (5, None, day(1, 1), 10, 20, day(1, 1)), (6, None, day(2, 1), 10, 20, day(2, 1)), (7, 8, day(2, 1), 10, 20, day(2, 1))]
+    trips_table = spark.createDataFrame(rows + rows, "trip_id long, bike_number long, start_date timestamp_ntz, start_station_id int, end_station_id int, end_date timestamp_ntz")
+    moves = trip_plans.relocations(trips_table)
+    assert sorted((r.last_trip_id, r.next_trip_id, r.from_station_id, r.to_station_id) for r in moves.collect()) == [(1, 2, 20, 30), (3, 4, 50, 60), (5, 6, 20, 10)]
+    ran = plan_text(moves).partition("Initial Plan")[0]
+    # Copies are dropped after one exchange, too; the other two have a row for each month of a bike.
+    assert len(re.findall(r"[+:]- Exchange", ran)) == 4
+    assert "ReusedExchange" in ran and "Join" not in ran
+
+
 def envelopes(spark, topic: str, events: list[tuple[dt.datetime, dict]]):
     rows = [(topic, 0, i, at, 0, None, bytearray(json.dumps(e).encode())) for i, (at, e) in enumerate(events)]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
