JSON arrays: read the files once and follow each block of text once more, not three times

Symptom: exams_from_json_file read the text of its JSON files three times and moved it through ten exchanges.
Evidence: each of three running sums computed its totals from the files again: 2.86 million rows read for 0.92 million pieces of text, and 655 MB of shuffle for 0.03 GB of input.
Fix: the pieces go through one exchange by file and block that all later steps share. Quotes and nesting are counted there for both ways a block can begin, so one summary of the blocks replaces two running sums, and a digest stands for the path of the file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1187 -> 763 s, shuffle 8.04 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 386 -> 269 MB; at 6 GB of input CPU 4545 -> 2979 s, shuffle 39.99 -> 15.24 GB, spill 0.36 -> 0.00 GB, read 24.08 -> 10.08 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1208 -> 303 MB; with hot keys, at 1 GB of input CPU 1079 -> 795 s, shuffle 6.65 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.68 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 386 -> 269 MB.

@@ -2,14 +2,14 @@
 
 A file that is one JSON array cannot be parsed from the middle, since a brace
 may stand inside a text.  So it is cut at every closing brace, which many tasks
-can do at once, and each piece is counted by itself: how many quotes it holds,
-and how far it changes the nesting.  Running sums over the pieces then tell
-which braces end an element.
+can do at once.  A block of the file is followed twice, as if it began outside
+a text and as if inside one, and the blocks before it tell which was right and
+how deep it began.  Then it is known which braces end an element.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.scans import running_sum
@@ -19,29 +19,42 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def _deeper(text: Column) -> Column:
+    return _count(text, "{[") - _count(text, "}]")
+
+
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """The text of each object in the JSON arrays of all files under ``path``, as column ``value``.
 
     Each file is one array; elements that are not objects are left out.  Files
     are split like any text, so reading scales with their size.
     """
+    # A digest tells files apart in far less room than a path, which every piece has to carry.
     pieces = (spark.read.option("lineSep", "}").text(path)
-              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("at")))
-    scan = {"by": ["file"], "piece": "block", "order": ["at"]}
-    # An escape never spans two pieces: a brace is not escaped.
-    plain = F.regexp_replace("value", r"(?s)\\.", "")
-    pieces = pieces.withColumn("plain", plain).withColumn("quotes", _count(F.col("plain"), '"'))
-    pieces = running_sum(pieces, F.col("quotes"), "quotes_after", **scan)
-    inside = lambda quotes: quotes % 2 == 1
-    opened = F.when(inside(F.col("quotes_after") - F.col("quotes")), F.lit('"')).otherwise(F.lit(""))
-    bare = F.regexp_replace(F.concat(opened, "plain"), '"[^"]*("|$)', "")
-    closes = ~inside(F.col("quotes_after"))
-    pieces = pieces.select("value", "file", "block", "at", closes.alias("closes"),
-                           (_count(bare, "{[") - _count(bare, "}]") - closes.cast("int")).alias("deeper"))
-    pieces = running_sum(pieces, F.col("deeper"), "depth", **scan)
-    pieces = pieces.withColumn("ends", (F.col("closes") & (F.col("depth") == 1)).cast("int"))
-    pieces = running_sum(pieces, F.col("ends"), "ended", **scan)
+              .select("value", F.md5(F.col("_metadata.file_path").cast("binary")).alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("at"))
+              .repartition("file", "block"))
+    # Only quotes and brackets are looked at.  An escape never spans two pieces: a brace is not escaped.
+    pieces = pieces.withColumn("marks", F.regexp_replace("value", r'(?s)\\.|[^"{}\[\]\\]++', "")).withColumn("quotes", _count(F.col("marks"), '"'))
+    so_far = Window.partitionBy("file", "block").orderBy("at")
+    pieces = pieces.withColumn("odd", F.sum("quotes").over(so_far) % 2 == 1)
+    # A block may begin outside or inside a text, which takes what lies between quotes for the other; so both are followed.
+    opened = F.when(F.col("odd") != (F.col("quotes") % 2 == 1), F.lit('"')).otherwise(F.lit(""))
+    bare = F.regexp_replace(F.concat(opened, "marks"), '"[^"]*("|$)', "")
+    pieces = pieces.select("value", "file", "block", "at", "quotes", "odd", _deeper(bare).alias("bare"), _deeper(F.col("marks")).alias("all"))
+    pieces = pieces.withColumns({"outside": F.col("bare") - (~F.col("odd")).cast("int"), "inside": F.col("all") - F.col("bare") - F.col("odd").cast("int")})
+
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begins_inside = F.coalesce(F.sum("quotes").over(earlier) % 2 == 1, F.lit(False))
+    blocks = (pieces.groupBy("file", "block").agg(*[F.sum(c).alias(c) for c in ("quotes", "outside", "inside")])
+              .withColumn("begins_inside", begins_inside).withColumn("deeper", F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside")))
+              .select("file", "block", "begins_inside", F.coalesce(F.sum("deeper").over(earlier), F.lit(0)).alias("begins_at")))
+
+    pieces = pieces.withColumns({c: F.sum(c).over(so_far) for c in ("outside", "inside")}).join(blocks, ["file", "block"])
+    depth = F.col("begins_at") + F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside"))
+    closes = F.col("odd") == F.col("begins_inside")
+    pieces = pieces.select("value", "file", "block", "at", (closes & (depth == 1)).cast("int").alias("ends"))
+    pieces = running_sum(pieces, F.col("ends"), "ended", by=["file"], piece="block", order=["at"])
     elements = (pieces.groupBy("file", (F.col("ended") - F.col("ends")).alias("element"))
                 .agg(F.sort_array(F.collect_list(F.struct("block", "at", "value"))).alias("parts"), F.max("ends").alias("whole"))
                 .where("whole = 1"))

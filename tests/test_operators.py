@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
+from helpers import plan_text
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,6 +128,15 @@ def test_one_large_json_array_is_read_by_several_tasks(spark, tmp_path):
     assert sorted(got, key=lambda r: r["n"]) == sorted(records + records[:3], key=lambda r: r["n"])
 
 
+def test_json_array_files_are_read_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"a": "}"}, {"a": {"b": 1}}]')
+    (tmp_path / "empty.json").write_text("")
+    elements = read_json_array(spark, str(tmp_path))
+    assert sorted(r.value for r in elements.collect()) == ['{"a": "}"}', '{"a": {"b": 1}}']
+    ran = plan_text(elements).partition("Initial Plan")[0]
+    assert len(re.findall("- Scan text", ran)) == 1
+
+
 def test_too_many_payload_keys_are_an_error(spark):
     df = spark.createDataFrame([("t", '{"a": 1, "B": 2}'), ("t", '{"b": 3}')], "topic string, s string")
     assert json_object_keys(df, "s", "topic", most=2) == {"t": ["a", "b"]}
